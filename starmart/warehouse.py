@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
 from starmart import schemas
+from starmart.sources.files import path_exists
 
 
 class Warehouse:
@@ -23,10 +24,12 @@ class Warehouse:
         return f"{self.root}/{table}.parquet"
 
     def _existing(self, path: str) -> DataFrame | None:
+        if not path_exists(self.spark, path):
+            return None
         try:
             return self.spark.read.parquet(path)
         except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            if "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
 
