@@ -1,0 +1,53 @@
+"""One-pass summaries with bounded error.
+
+``heavy_hitters`` finds the keys holding at least a share of all rows.  Each
+map task counts its own keys and keeps only those above ``rows/capacity``
+(a lossy-counting summary of at most ``capacity`` keys); the summaries are
+added up in one small shuffle.  A dropped count is at most ``rows/capacity``
+of its task, so every estimate is low by at most ``N/capacity`` overall.
+"""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+
+
+def _partition_summary(key: str, capacity: int):
+    def summarize(batches):
+        counts = None
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            vc = batch[key].value_counts(dropna=True)
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        if rows == 0:
+            return
+        kept = counts[counts > rows / capacity] if counts is not None else pd.Series(dtype="int64")
+        yield pd.DataFrame({"key": kept.index.astype(str), "cnt": kept.values.astype("int64"),
+                            "is_total": False})
+        yield pd.DataFrame({"key": [None], "cnt": [rows], "is_total": [True]})
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, key: str, share: float, error: float = 0.001) -> DataFrame:
+    """``(key, rows_est)`` for keys holding at least ``share`` of all rows.
+
+    Guarantees, with N all rows (null keys included): every key with at
+    least ``share * N`` rows is listed, no key with fewer than
+    ``0.9 * share * N`` rows is, and each estimate is at most ``error * N``
+    below the true count.
+    """
+    if not 0 < share <= 1:
+        raise ValueError("share must lie in (0, 1]")
+    capacity = math.ceil(max(1.0 / error, 10.0 / share)) + 1
+    summaries = (df.select(F.col(key).cast("string").alias(key))
+                 .mapInPandas(_partition_summary(key, capacity), "key string, cnt long, is_total boolean"))
+    totals = summaries.groupBy("key", "is_total").agg(F.sum("cnt").alias("cnt")).persist()
+    n_rows = totals.where(F.col("is_total")).agg(F.sum("cnt")).first()[0] or 0
+    threshold = share * n_rows - n_rows / capacity
+    out = (totals.where(~F.col("is_total") & (F.col("cnt") >= F.lit(threshold)))
+           .select(F.col("key").alias(key), F.col("cnt").cast("bigint").alias("rows_est")))
+    return out
