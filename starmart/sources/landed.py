@@ -28,16 +28,19 @@ def eligible_file(source_file: Column) -> Column:
 
 
 def scan_landed_lines(lines: DataFrame, require_rows: bool = False,
-                      null_tokens: list[str] | None = None) -> DataFrame:
+                      null_tokens: list[str] | None = None, only_eligible: bool = True) -> DataFrame:
     """The loadable rows of landed lines, with null tokens turned into nulls.
 
     Rows of ignored files are dropped; repeated rows stay.  Every text column
     except ``source_file`` has exact null tokens (see ``NULL_TOKENS``) replaced
     by null; nothing else is trimmed or parsed.  With ``require_rows`` an
     empty result raises ``NoEligibleFiles`` (this runs a small job).
+    ``only_eligible=False`` keeps rows of ignored files too (for monitoring).
     """
     tokens = NULL_TOKENS if null_tokens is None else null_tokens
-    scanned = schemas.conform(lines, schemas.LANDED_LINES).where(eligible_file(F.col("source_file")))
+    scanned = schemas.conform(lines, schemas.LANDED_LINES)
+    if only_eligible:
+        scanned = scanned.where(eligible_file(F.col("source_file")))
     scanned = scanned.select(
         *[null_if_token(F.col(c), tokens).alias(c) for c in TEXT_COLUMNS],
         "source_file", "source_line", "loaded_at",
