@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from starmart import schemas
 from starmart.plans import builders, generators, reports
-from starmart.plans.landing import SOURCE_ORDER, rejected_lines, valid_lines
+from starmart.plans.landing import rejected_lines, validate_lines, valid_lines
 from starmart.session import checkpoint_root, scratch_path
 from starmart.sources.files import path_exists, replace_table
 from starmart.sources.landed import scan_landed_lines
@@ -55,6 +55,30 @@ def _append_plain(wh: Warehouse, table: str, df: DataFrame) -> None:
     df.write.mode("append").parquet(wh.path(table))
 
 
+def _spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cores when it arrives in fewer splits than cores.
+
+    Validation is the costly row work of a load and its result is reused by
+    five builders; a batch stored as a single file would otherwise be parsed
+    by one task.  A large batch arrives in many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def observed_append(wh: Warehouse, table: str, df: DataFrame) -> tuple[str, str, int]:
+    """Append ``df`` to ``table``, counting rows while writing; ``failed`` on error."""
+    obs = Observation(f"rows_{table}")
+    try:
+        wh.append(table, df.observe(obs, F.count(F.lit(1)).alias("rows")))
+        rows = int(obs.get["rows"])
+        log.info("loaded %d rows into %s", rows, table)
+        return table, "loaded", rows
+    except Exception as exc:
+        log.error("loading %s failed: %s", table, exc)
+        return table, "failed", 0
+
+
 def csv_to_warehouse(spark: SparkSession, lines: DataFrame, target: Warehouse, n_stores: int = 10,
                      store_id: int | None = None, seed=builders.DEFAULT_SEED) -> DataFrame:
     """Load one batch of landed lines into the five tables of ``target``.
@@ -62,22 +86,34 @@ def csv_to_warehouse(spark: SparkSession, lines: DataFrame, target: Warehouse, n
     Raises before any write when no line comes from a loadable file.
     Rejected lines go to the ``order_lines_rejected`` quarantine table.
     Customer, product and sales rows carry one row per key of the batch.
+
+    Lines are validated once and kept in memory for the five builders.
+    Every table but the stores is empty exactly when no line is valid, so
+    one emptiness check decides which tables are skipped, and each written
+    table is counted while it is written.
     """
     scanned = scan_landed_lines(lines, require_rows=True)
-    scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
-    valid = valid_lines(scanned)
+    kept = ["order_id", "customer_id", "customer_name", "product_id", "product_name", "category",
+            "sub_category", "order_date", "source_file", "source_line", "loaded_at", "order_day",
+            "quantity_value", "sales_value", "reason"]
+    scanned = _spread_if_narrow(scanned)
+    validated = validate_lines(scanned).select(*kept).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = validated.where(F.col("reason").isNull()).drop("reason")
+    has_valid = not valid.isEmpty()
     tables = [
-        ("dim_customer", builders.build_dim_customer(valid, seed)),
-        ("dim_product", builders.build_dim_product(valid, seed)),
-        ("dim_store", builders.build_dim_store(spark, n_stores, seed)),
-        ("dim_time", builders.build_dim_time(valid)),
-        ("fact_sales", builders.build_fact_sales(valid, store_id, seed)),
+        ("dim_customer", builders.build_dim_customer(valid, seed), has_valid),
+        ("dim_product", builders.build_dim_product(valid, seed), has_valid),
+        ("dim_store", builders.build_dim_store(spark, n_stores, seed), n_stores > 0),
+        ("dim_time", builders.build_dim_time(valid), has_valid),
+        ("fact_sales", builders.build_fact_sales(valid, store_id, seed), has_valid),
     ]
-    statuses = [guarded_append(target, name, df) for name, df in tables]
-    rejected = rejected_lines(scanned)
+    statuses = [observed_append(target, name, df) if non_empty else (name, "skipped", 0)
+                for name, df, non_empty in tables]
+    rejected = (validated.where(F.col("reason").isNotNull())
+                .select("source_file", "source_line", "loaded_at", "order_id", "order_date", "reason"))
     if not rejected.isEmpty():
         _append_plain(target, QUARANTINE_TABLE, rejected)
-    scanned.unpersist()
+    validated.unpersist()
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
 
 
