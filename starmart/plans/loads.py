@@ -404,3 +404,17 @@ def run_jdbc_round_trip(spark: SparkSession, root: str) -> DataFrame:
     url = f"jdbc:derby:memory:starmart_{uuid.uuid4().hex[:10]};create=true"
     return jdbc_round_trip(spark, Warehouse(spark, root).read("dim_customer"), url, "DIM_CUSTOMER",
                            {"driver": DERBY_DRIVER}, key_expr='CAST("customer_id" AS VARCHAR(256))')
+
+
+def load_order_folder(spark: SparkSession, folder: str, target: Warehouse, n_stores: int = 10,
+                      store_id: int | None = None, seed=builders.DEFAULT_SEED, multi_line: bool = True) -> DataFrame:
+    """Read a folder of order CSV files and load it like ``csv_to_warehouse``.
+
+    Raises before any write when the folder holds no loadable file or when
+    a required column is missing from every file.
+    """
+    from starmart.sources.csv_files import check_required_columns, read_order_files
+
+    check_required_columns(spark, folder, multi_line=multi_line)
+    lines = read_order_files(spark, folder, multi_line=multi_line)
+    return csv_to_warehouse(spark, lines, target, n_stores, store_id, seed)
