@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from starmart.functions.sql import ident, literal
+
 # Accepted order-date layouts: month/day/year or year-month-day, one- or
 # two-digit month and day, optionally one space and a time H:mm or H:mm:ss.
 _TIME = r"( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?"
@@ -11,26 +13,29 @@ US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME + "$"
 ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + "$"
 
 
-def _iso_text(year: Column, month: Column, day: Column) -> Column:
-    return F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-
-
-def parse_order_day(text: Column) -> Column:
-    """The calendar day named by free-form order-date text, or null.
+def order_day_sql(column: str) -> str:
+    """SQL for the calendar day named by free-form order-date text, or null.
 
     The text is trimmed of spaces, then read as ``M/d/yyyy`` or
     ``yyyy-MM-dd`` (one or two digits for month and day) with an optional
     time, which is dropped.  Text in another layout, or naming no real day
     such as ``2021-02-30``, gives null.
     """
-    t = F.trim(text)
-    us = _iso_text(F.regexp_extract(t, US_DATE, 3), F.regexp_extract(t, US_DATE, 1),
-                   F.regexp_extract(t, US_DATE, 2))
-    iso = _iso_text(F.regexp_extract(t, ISO_DATE, 1), F.regexp_extract(t, ISO_DATE, 2),
-                    F.regexp_extract(t, ISO_DATE, 3))
-    iso_text = (F.when(t.rlike(US_DATE), us)
-                .when(t.rlike(ISO_DATE), iso))
-    return F.try_to_date(iso_text, "yyyy-MM-dd")
+    t = f"trim({ident(column)})"
+    us, iso = literal(US_DATE), literal(ISO_DATE)
+
+    def ymd(pattern: str, y: int, m: int, d: int) -> str:
+        return (f"concat_ws('-', regexp_extract({t}, {pattern}, {y}), "
+                f"lpad(regexp_extract({t}, {pattern}, {m}), 2, '0'), "
+                f"lpad(regexp_extract({t}, {pattern}, {d}), 2, '0'))")
+
+    return (f"try_to_date(CASE WHEN {t} RLIKE {us} THEN {ymd(us, 3, 1, 2)} "
+            f"WHEN {t} RLIKE {iso} THEN {ymd(iso, 1, 2, 3)} END, 'yyyy-MM-dd')")
+
+
+def parse_order_day(column: str) -> Column:
+    """The calendar day named by the order-date text in ``column`` (see ``order_day_sql``)."""
+    return F.expr(order_day_sql(column))
 
 
 def date_key(day: Column) -> Column:

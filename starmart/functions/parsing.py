@@ -4,20 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from starmart.functions.sql import ident, literal
+
 QUANTITY_TEXT = r"^[+-]?[0-9]+$"
 """A whole number with an optional sign."""
 
-SALES_TEXT = r"^-?[0-9]+(\.[0-9]{1,4})?$"
+SALES_TEXT = r"^-?[0-9]+([.][0-9]{1,4})?$"
 """An amount: optional minus, digits and at most four decimals."""
 
 
-def parse_quantity(text: Column) -> Column:
-    """Trimmed quantity text as an int; null when absent or not a 32-bit whole number."""
-    t = F.trim(text)
-    return F.when(t.rlike(QUANTITY_TEXT), t.try_cast("int"))
+def quantity_sql(column: str) -> str:
+    """SQL: trimmed quantity text as an int; null when absent or not a 32-bit whole number."""
+    t = f"trim({ident(column)})"
+    return f"CASE WHEN {t} RLIKE {literal(QUANTITY_TEXT)} THEN try_cast({t} AS INT) END"
+
+
+def sales_sql(column: str) -> str:
+    """SQL: trimmed sales text as ``decimal(18,4)``; null when absent or malformed."""
+    t = f"trim({ident(column)})"
+    return f"CASE WHEN {t} RLIKE {literal(SALES_TEXT)} THEN try_cast({t} AS DECIMAL(18,4)) END"
+
+
+def parse_quantity(column: str) -> Column:
+    return F.expr(quantity_sql(column))
 
 
-def parse_sales(text: Column) -> Column:
-    """Trimmed sales text as ``decimal(18,4)``; null when absent or malformed."""
-    t = F.trim(text)
-    return F.when(t.rlike(SALES_TEXT), t.try_cast("decimal(18,4)"))
+def parse_sales(column: str) -> Column:
+    return F.expr(sales_sql(column))

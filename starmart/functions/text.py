@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from starmart.functions.sql import ident, literal
+
 # Cell values that a CSV reader with pandas' defaults turns into a missing
 # value.  Matching is exact: case-sensitive and without trimming.
 NULL_TOKENS = [
@@ -13,9 +15,11 @@ NULL_TOKENS = [
 ]
 
 
-def null_if_token(col: Column, tokens: list[str] | None = None) -> Column:
-    """``col`` with every exact null token replaced by a real null."""
-    return F.when(col.isin(tokens if tokens is not None else NULL_TOKENS), F.lit(None).cast("string")).otherwise(col)
+def null_if_token(column: str, tokens: list[str] | None = None) -> Column:
+    """Column ``column`` with every exact null token replaced by a real null."""
+    listed = ", ".join(literal(t) for t in (tokens if tokens is not None else NULL_TOKENS))
+    c = ident(column)
+    return F.expr(f"CASE WHEN {c} IN ({listed}) THEN CAST(NULL AS STRING) ELSE {c} END")
 
 
 def normalized_name(col: Column) -> Column:

@@ -66,6 +66,6 @@ def draw_keys(rows: DataFrame, row_col: str, dimension: DataFrame, key: str, see
     numbered, k = numbered_keys(dimension, key)
     if k == 0:
         raise ValueError(f"cannot draw {key} from an empty dimension")
-    drawn = rows.withColumn("_key_index", F.pmod(seeded_hash(seed, tag, F.col(row_col)), F.lit(k)))
+    drawn = rows.withColumn("_key_index", F.pmod(seeded_hash(seed, tag, row_col), F.lit(k)))
     out = drawn.join(numbered.withColumnRenamed(key, alias or key), "_key_index").drop("_key_index")
     return out

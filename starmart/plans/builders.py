@@ -23,7 +23,7 @@ N_FILE_STORES = 10
 def build_dim_customer(valid: DataFrame, seed=DEFAULT_SEED) -> DataFrame:
     """One row per customer id, named as on its first line, with stand-in contacts."""
     firsts = first_by(valid, ["customer_id"], SOURCE_ORDER, ["customer_name"])
-    key = F.col("customer_id")
+    key = "customer_id"
     return firsts.select(
         "customer_id", "customer_name",
         draws.street_address(seed, key).alias("customer_address"),
@@ -38,7 +38,7 @@ def build_dim_product(valid: DataFrame, seed=DEFAULT_SEED) -> DataFrame:
                                                 "sub_category": "product_subcategory"}),
                       ["product_id"], SOURCE_ORDER,
                       ["product_name", "product_category", "product_subcategory"])
-    key = F.col("product_id")
+    key = "product_id"
     return firsts.select(
         "product_id", "product_name", "product_category", "product_subcategory",
         draws.uniform_cents(seed, "product_price", 1000, 50000, key).alias("product_price"),
@@ -50,7 +50,7 @@ def build_dim_store(spark: SparkSession, n_stores: int = N_FILE_STORES, seed=DEF
     """Stores numbered ``1..n_stores`` with stand-in company names and cities."""
     if n_stores < 0:
         raise ValueError("n_stores must not be negative")
-    key = F.col("store_id")
+    key = "store_id"
     return (spark.range(1, n_stores + 1, numPartitions=1).select(F.col("id").alias("store_id"))
             .select("store_id", draws.company(seed, key).alias("store_name"),
                     draws.city(seed, key).alias("store_location")))

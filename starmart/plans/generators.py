@@ -31,9 +31,9 @@ def generate_customers(spark: SparkSession, n: int = 100, lo: int = 1, hi: int =
                        seed=DEFAULT_SEED) -> DataFrame:
     """``n`` customers with distinct ids in ``lo..hi`` and stand-in contact details."""
     ids = unique_ids(spark, n, lo, hi, seed, "customer_id")
-    key = F.col("value")
+    key = "value"
     return ids.select(
-        key.cast("string").alias("customer_id"),
+        F.col(key).cast("string").alias("customer_id"),
         draws.person_name(seed, key).alias("customer_name"),
         draws.street_address(seed, key).alias("customer_address"),
         draws.email(seed, key).alias("customer_email"),
@@ -45,9 +45,9 @@ def generate_products(spark: SparkSession, n: int = 50, lo: int = 1, hi: int = 1
                       seed=DEFAULT_SEED) -> DataFrame:
     """``n`` products: distinct ids, independent one-word name and categories, prices in cents."""
     ids = unique_ids(spark, n, lo, hi, seed, "product_id")
-    key = F.col("value")
+    key = "value"
     return ids.select(
-        key.cast("string").alias("product_id"),
+        F.col(key).cast("string").alias("product_id"),
         draws.word(seed, "product_name", key).alias("product_name"),
         draws.word(seed, "product_category", key).alias("product_category"),
         draws.word(seed, "product_subcategory", key).alias("product_subcategory"),
@@ -60,9 +60,9 @@ def generate_stores(spark: SparkSession, n: int = 10, lo: int = 1, hi: int = 100
                     seed=DEFAULT_SEED) -> DataFrame:
     """``n`` stores with distinct ids in ``lo..hi``, company names and cities."""
     ids = unique_ids(spark, n, lo, hi, seed, "store_id")
-    key = F.col("value")
+    key = "value"
     return ids.select(
-        key.alias("store_id"),
+        F.col(key).alias("store_id"),
         draws.company(seed, key).alias("store_name"),
         draws.city(seed, key).alias("store_location"),
     )
@@ -90,7 +90,7 @@ def sample_calendar_days(spark: SparkSession, start=CALENDAR_START, end=CALENDAR
     if n < 0 or n > n_days:
         raise ValueError(f"cannot draw {n} distinct days from a range of {n_days}")
     days = _days(spark, start, end)
-    ranked = days.withColumn("_h", draws.seeded_hash(seed, "sample_day", F.col("d")))
+    ranked = days.withColumn("_h", draws.seeded_hash(seed, "sample_day", "d"))
     return ranked.orderBy("_h", "d").limit(n).select(F.col("d").alias("cal_date"))
 
 
@@ -101,9 +101,9 @@ def generate_sales(spark: SparkSession, customer: DataFrame, product: DataFrame,
     rows = unique_ids(spark, n, lo, hi, seed, "sale_id").withColumnRenamed("value", "sale_value")
     for dim, key in ((product, "product_id"), (store, "store_id"), (customer, "customer_id"), (time, "time_id")):
         rows = draw_keys(rows, "row", dim, key, seed, f"{key}_draw")
-    row = F.col("sale_value")
+    row = "sale_value"
     return rows.select(
-        row.cast("string").alias("sale_id"),
+        F.col(row).cast("string").alias("sale_id"),
         "product_id", F.col("store_id").cast("bigint"), "customer_id", F.col("time_id").cast("int"),
         draws.uniform_int(seed, "quantity_sold", 1, 10, row).cast("int").alias("quantity_sold"),
         draws.uniform_cents(seed, "total_sale_amount", 1000, 50000, row, scale=4).alias("total_sale_amount"),
@@ -120,9 +120,9 @@ def generate_inventory(spark: SparkSession, product: DataFrame, store: DataFrame
     rows = unique_ids(spark, n, lo, hi, seed, "inventory_id")
     for dim, key in ((product, "product_id"), (store, "store_id")):
         rows = draw_keys(rows, "row", dim, key, seed, f"inventory_{key}_draw")
-    row = F.col("value")
+    row = "value"
     return rows.select(
-        row.alias("inventory_id"), "product_id", F.col("store_id").cast("bigint"),
+        F.col(row).alias("inventory_id"), "product_id", F.col("store_id").cast("bigint"),
         draws.uniform_int(seed, "stock_level", min_stock, 500, row).cast("int").alias("stock_level"),
         F.date_add(F.lit(year_start), draws.uniform_int(seed, "last_updated", 0, span - 1, row).cast("int"))
         .alias("last_updated"),

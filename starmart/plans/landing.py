@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.functions.dates import parse_order_day
-from starmart.functions.parsing import QUANTITY_TEXT, SALES_TEXT, parse_quantity, parse_sales
+from starmart.functions.parsing import SALES_TEXT, parse_quantity, parse_sales
+from starmart.functions.sql import literal
 from starmart.operators.first import first_by
 from starmart.sources.landed import TEXT_COLUMNS, scan_landed_lines
 from starmart.warehouse import read_table
@@ -32,21 +33,16 @@ def validate_lines(scanned: DataFrame) -> DataFrame:
     * ``bad_quantity``: quantity present but not a signed 32-bit whole number;
     * ``bad_sales``: sales present but not ``-digits[.1-4 digits]``.
     """
-    quantity = F.trim(F.col("quantity"))
-    sales = F.trim(F.col("sales"))
     with_values = scanned.withColumns({
-        "order_day": parse_order_day(F.col("order_date")),
-        "quantity_value": parse_quantity(F.col("quantity")),
-        "sales_value": parse_sales(F.col("sales")),
+        "order_day": parse_order_day("order_date"),
+        "quantity_value": parse_quantity("quantity"),
+        "sales_value": parse_sales("sales"),
     })
-    reason = (
-        F.when(F.col("order_id").isNull() | F.col("customer_id").isNull() | F.col("product_id").isNull(),
-               F.lit("missing_key"))
-        .when(F.col("order_day").isNull(), F.lit("bad_date"))
-        .when(quantity.isNotNull() & (~quantity.rlike(QUANTITY_TEXT) | F.col("quantity_value").isNull()),
-              F.lit("bad_quantity"))
-        .when(sales.isNotNull() & ~sales.rlike(SALES_TEXT), F.lit("bad_sales"))
-    )
+    reason = F.expr(
+        "CASE WHEN order_id IS NULL OR customer_id IS NULL OR product_id IS NULL THEN 'missing_key' "
+        "WHEN order_day IS NULL THEN 'bad_date' "
+        "WHEN quantity IS NOT NULL AND quantity_value IS NULL THEN 'bad_quantity' "
+        f"WHEN sales IS NOT NULL AND NOT trim(sales) RLIKE {literal(SALES_TEXT)} THEN 'bad_sales' END")
     return with_values.withColumn("reason", reason)
 
 
@@ -64,7 +60,7 @@ def rejected_lines(scanned: DataFrame) -> DataFrame:
 def normalize_order_dates(scanned: DataFrame) -> DataFrame:
     """Each scanned line's position, raw order-date text and the day it names (or null)."""
     return scanned.select("source_file", "source_line", "order_date",
-                          parse_order_day(F.col("order_date")).alias("order_day"))
+                          parse_order_day("order_date").alias("order_day"))
 
 
 def dedupe_lines(scanned: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def scan_landed_lines(lines: DataFrame, require_rows: bool = False,
     if only_eligible:
         scanned = scanned.where(eligible_file(F.col("source_file")))
     scanned = scanned.select(
-        *[null_if_token(F.col(c), tokens).alias(c) for c in TEXT_COLUMNS],
+        *[null_if_token(c, tokens).alias(c) for c in TEXT_COLUMNS],
         "source_file", "source_line", "loaded_at",
     )
     if require_rows and scanned.isEmpty():

@@ -8,7 +8,6 @@ That lets a job extend a read-only snapshot without copying it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 
 from starmart import schemas
 from starmart.sources.files import path_exists
@@ -23,30 +22,19 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
-    def _existing(self, path: str) -> DataFrame | None:
-        if not path_exists(self.spark, path):
-            return None
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException as exc:
-            if "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-
     def read(self, table: str) -> DataFrame:
-        """All stored rows of ``table`` in its fixed schema; empty when none are stored."""
-        ddl = schemas.TABLES[table]
-        parts = []
-        for root in [*self.read_through, self.root]:
-            df = self._existing(f"{root}/{table}.parquet")
-            if df is not None:
-                parts.append(schemas.conform(df, ddl))
-        if not parts:
-            return self.spark.createDataFrame([], schemas.struct_type(ddl))
-        out = parts[0]
-        for df in parts[1:]:
-            out = out.unionByName(df)
-        return out
+        """All stored rows of ``table`` in its fixed schema; empty when none are stored.
+
+        Tables are read with their declared schema, so planning needs no
+        footer reads and the scan keeps Parquet's column pruning and filter
+        pushdown.
+        """
+        schema = schemas.struct_type(schemas.TABLES[table])
+        paths = [p for p in (f"{root}/{table}.parquet" for root in [*self.read_through, self.root])
+                 if path_exists(self.spark, p)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append ``df`` (conformed to the table's schema) to this root."""
