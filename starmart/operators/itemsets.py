@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from starmart.session import checkpoint_root
+
 
 def basket_items(baskets: DataFrame, basket: str, item: str) -> DataFrame:
     """Distinct ``(basket, item)`` pairs with non-null values."""
@@ -25,6 +27,7 @@ def frequent_itemsets(baskets: DataFrame, basket: str, item: str, min_support: i
     ``items`` is sorted ascending; ``orders`` counts the baskets holding all
     of them.
     """
+    checkpoint_root(baskets.sparkSession)
     pairs = basket_items(baskets, basket, item).persist()
     f1 = (pairs.groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
           .where(F.col("orders") >= F.lit(int(min_support))))
@@ -49,4 +52,9 @@ def frequent_itemsets(baskets: DataFrame, basket: str, item: str, min_support: i
     out = levels[0]
     for lvl in levels[1:]:
         out = out.unionByName(lvl)
-    return out.select("items", F.size("items").alias("size"), F.col("orders").cast("bigint"))
+    result = out.select("items", F.size("items").alias("size"), F.col("orders").cast("bigint"))
+    # Materialise the (small) result so the cached inputs can be released.
+    result = result.checkpoint(eager=True)
+    for cached in [pairs, frequent_pairs, *levels[1:]]:
+        cached.unpersist()
+    return result
