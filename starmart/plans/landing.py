@@ -121,6 +121,20 @@ def landed_id_name_conflicts(valid: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def rejected_lines_by_file(scanned: DataFrame) -> DataFrame:
+    """Per loadable file: its lines, how many fail validation, and how many for each reason.
+
+    A cheap quality report to read before loading a batch: one grouped
+    count per file, combined map-side.
+    """
+    checked = validate_lines(scanned)
+    return checked.groupBy("source_file").agg(
+        F.min("loaded_at").alias("loaded_at"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count("reason").alias("rejected"),
+        *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REASONS])
+
+
 def _scan(spark: SparkSession, root: str, require_rows: bool = False) -> DataFrame:
     return scan_landed_lines(read_table(spark, root, "order_lines"), require_rows=require_rows)
 
@@ -149,5 +163,9 @@ def run_order_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     return order_size_distribution(_scan(spark, root))
 
 
+def run_rejected_lines_by_file(spark: SparkSession, root: str) -> DataFrame:
+    return rejected_lines_by_file(_scan(spark, root))
+
+
 def run_landed_id_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return landed_id_name_conflicts(valid_lines(_scan(spark, root)))
