@@ -255,6 +255,13 @@ def extend_inventory(spark: SparkSession, wh: Warehouse, new_stores: int = 10, r
     return stock
 
 
+def empty_tables(wh: Warehouse, tables: list[str] | None = None) -> DataFrame:
+    """One ``(table_name, is_empty)`` row per table; each check reads at most one row."""
+    names = tables or ["dim_customer", "dim_product", "dim_store", "dim_time", "fact_sales", "fact_inventory"]
+    return wh.spark.createDataFrame([(t, wh.read(t).isEmpty()) for t in names],
+                                    "table_name string, is_empty boolean")
+
+
 def remove_duplicate_fact_rows(fact: DataFrame) -> DataFrame:
     """One copy of each exactly repeated sales row (nulls equal); other rows untouched."""
     return fact.distinct()

@@ -83,6 +83,18 @@ def sales_by_month(fact: DataFrame, time: DataFrame, year: int) -> DataFrame:
             .orderBy("month"))
 
 
+def sales_by_month_from_year_folders(spark: SparkSession, path: str, time: DataFrame, year: int) -> DataFrame:
+    """``sales_by_month`` over a fact stored by ``write_fact_sales_by_year``, reading one year's folder.
+
+    Calendar keys are ``yyyymmdd`` and a calendar row's year is its key's
+    year, so only sales in the ``sale_year`` folder of ``year`` can pair with
+    that year's days; filtering on the folder column prunes every other year
+    before any file is opened.
+    """
+    fact = spark.read.parquet(path).where(F.col("sale_year") == F.lit(int(year))).drop("sale_year")
+    return sales_by_month(fact, time, year)
+
+
 def sales_by_product_store(fact: DataFrame, product: DataFrame, store: DataFrame) -> DataFrame:
     """``(product_name, store_name, total_sales)``, largest first."""
     per_pair = sales_by_keys(fact, ["product_id", "store_id"])

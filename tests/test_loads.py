@@ -117,6 +117,11 @@ def test_jdbc_appends_twice(spark, data_dir):
     assert once == Counter(tuple(r) for r in customers.collect())
     twice = Counter(tuple(r) for r in loads.jdbc_round_trip(spark, customers, url, "C", props, key_expr=key).collect())
     assert twice == Counter({k: 2 * v for k, v in once.items()})
+    from starmart.sources.jdbc import read_jdbc_query, read_jdbc_table
+
+    keys = read_jdbc_query(spark, url, 'SELECT DISTINCT CAST("customer_id" AS VARCHAR(256)) AS K FROM C', props)
+    assert keys.count() == customers.select("customer_id").distinct().count()
+    assert read_jdbc_table(spark, url, "C", props).count() == 2 * customers.count()
 
 
 def test_seed_warehouse_keys_resolve(spark, tmp_path):
