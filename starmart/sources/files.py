@@ -25,6 +25,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created earlier in the same run (never a given path)."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def replace_table(df: DataFrame, path: str) -> str | None:
     """Write ``df`` as the new content of the Parquet table at ``path``.
 

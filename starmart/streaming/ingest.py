@@ -30,7 +30,7 @@ from starmart import schemas
 from starmart.functions.dates import date_key
 from starmart.plans.builders import DEFAULT_SEED, batch_store_id
 from starmart.plans.landing import validate_lines
-from starmart.sources.files import path_exists, replace_table
+from starmart.sources.files import delete_own, path_exists, replace_table
 from starmart.sources.landed import TEXT_COLUMNS, eligible_file, scan_landed_lines
 
 ARRIVAL_ORDER = ["loaded_at", "source_file", "source_line"]
@@ -109,9 +109,31 @@ def start_fact_stream(lines: DataFrame, fact_path: str, quarantine_path: str, ch
 
 # Running totals per product -------------------------------------------------
 
+class _Snapshots:
+    """Replaces a result table after each micro-batch.
+
+    Each replacement sets the previous version aside; the version set aside
+    by this writer in an earlier micro-batch of the same run is deleted once
+    the next replacement is in place, so only the current table and the
+    latest previous version remain.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+        self.set_aside = None
+
+    def replace(self, df: DataFrame) -> None:
+        previous = replace_table(df, self.path)
+        if self.set_aside is not None:
+            delete_own(df.sparkSession, self.set_aside)
+        self.set_aside = previous
+
+
 def _snapshot_writer(path: str):
+    snapshots = _Snapshots(path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, path)
+        snapshots.replace(batch)
     return write
 
 
@@ -301,12 +323,14 @@ def landing_flags(lines: DataFrame) -> DataFrame:
 
 
 def _monitor_writer(path: str):
+    snapshots = _Snapshots(path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         per_hour = batch.groupBy("hour").agg(
             F.count(F.lit(1)).alias("files"), F.sum("lines").cast("bigint").alias("lines"),
             F.sum("ignored").cast("bigint").alias("ignored"), F.sum("rejected").cast("bigint").alias("rejected"),
             F.sum("late").cast("bigint").alias("late"))
-        replace_table(per_hour, path)
+        snapshots.replace(per_hour)
     return write
 
 
