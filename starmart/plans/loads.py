@@ -27,30 +27,6 @@ QUARANTINE_TABLE = "order_lines_rejected"
 LEDGER_TABLE = "load_ledger"
 
 
-def guarded_append(wh: Warehouse, table: str, df: DataFrame) -> tuple[str, str, int]:
-    """Append ``df`` to ``table`` unless it is empty; never raise.
-
-    Returns ``(table, status, rows)`` with status ``loaded``, ``skipped`` (no
-    rows; nothing is created) or ``failed`` (the error is logged and later
-    tables still load).  The rows are persisted once so that counting and
-    writing do not compute them twice.
-    """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = cached.count()
-        if rows == 0:
-            log.warning("no rows to load into %s", table)
-            return table, "skipped", 0
-        wh.append(table, cached)
-        log.info("loaded %d rows into %s", rows, table)
-        return table, "loaded", rows
-    except Exception as exc:
-        log.error("loading %s failed: %s", table, exc)
-        return table, "failed", 0
-    finally:
-        cached.unpersist()
-
-
 def _append_plain(wh: Warehouse, table: str, df: DataFrame) -> None:
     df.write.mode("append").parquet(wh.path(table))
 
