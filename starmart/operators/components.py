@@ -3,8 +3,10 @@
 The graph is bipartite: nodes (e.g. customer ids) and the values that link
 them (e.g. an email).  Each round sends every node's label to its values
 (minimum per value) and back (minimum per node), so labels travel two hops
-per round and settle on the smallest node of each component.  Each round
-is two joins and two grouped minimums; no round ever pairs up the nodes of
+per round and settle on the smallest node of each component; after each
+round every node also takes its label's own label (pointer jumping), so a
+long chain needs a logarithmic number of rounds.  Each round is three joins
+and two grouped minimums; no round ever pairs up the nodes of
 a value, so a value shared by a third of all nodes costs a linear number
 of rows, not a quadratic one.  Labels are checkpointed every round to cut
 lineage.
@@ -32,10 +34,17 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str
     for _ in range(max_rounds):
         via_label = edges.join(labels, node).groupBy(via).agg(F.min("component").alias("_via_label"))
         offered = edges.join(via_label, via).groupBy(node).agg(F.min("_via_label").alias("_offered"))
-        updated = (labels.join(offered, node, "left")
-                   .withColumn("_moved", F.col("_offered") < F.col("component"))
-                   .withColumn("component", F.least("component", F.coalesce("_offered", "component")))
-                   .drop("_offered")
+        proposed = (labels.join(offered, node, "left")
+                    .withColumn("_moved", F.coalesce(F.col("_offered") < F.col("component"), F.lit(False)))
+                    .withColumn("component", F.least("component", F.coalesce("_offered", "component")))
+                    .drop("_offered"))
+        # Pointer jumping: a node also takes the label of its label, so long chains
+        # shorten geometrically instead of by two hops per round.
+        jumps = proposed.select(F.col(node).alias("component"), F.col("component").alias("_jump"))
+        updated = (proposed.join(jumps, "component", "left")
+                   .withColumn("_moved", F.col("_moved") | F.coalesce(F.col("_jump") < F.col("component"), F.lit(False)))
+                   .withColumn("component", F.least("component", F.coalesce("_jump", "component")))
+                   .select(node, "component", "_moved")
                    .checkpoint(eager=True))
         moved = updated.where(F.col("_moved")).count()
         labels = updated.drop("_moved")

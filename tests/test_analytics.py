@@ -68,6 +68,15 @@ def test_connected_components_brute_force(spark):
     assert got == {n: c for n, (c, _) in want.items()}
 
 
+def test_long_chain_settles(spark):
+    n = 300
+    pairs = [(f"n{i:04d}", f"v{i}") for i in range(n)] + [(f"n{i + 1:04d}", f"v{i}") for i in range(n - 1)]
+    links = spark.createDataFrame(pairs, "node string, via string")
+    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(n)], "node string")
+    comps = connected_components(nodes, links, "node", "via", max_rounds=40).collect()
+    assert len(comps) == n and {r.component for r in comps} == {"n0000"}
+
+
 def test_identity_resolution_matches_union_find(spark, data_dir):
     customer = Warehouse(spark, f"{data_dir}/odd").read("dim_customer")
     got = {r.customer_id: (r.cluster_id, r.cluster_size)
