@@ -63,6 +63,21 @@ def _first_row(rows: pd.DataFrame, values: list[str]) -> pd.DataFrame:
     return rows.sort_values(ARRIVAL_ORDER + values, kind="mergesort", na_position="first").iloc[[0]]
 
 
+def _first_of_batches(batches, values: list[str]) -> pd.DataFrame | None:
+    """The first row over a key's Arrow batches, holding one batch at a time.
+
+    A key with very many rows in a micro-batch (a wholesale customer) is thus
+    reduced batch by batch instead of being gathered whole in memory.
+    """
+    best = None
+    for batch in batches:
+        if len(batch) == 0:
+            continue
+        candidate = _first_row(batch, values)
+        best = candidate if best is None else _first_row(pd.concat([best, candidate], ignore_index=True), values)
+    return best
+
+
 # One sale per order ---------------------------------------------------------
 
 FACT_SCHEMA = schemas.struct_type(schemas.FACT_SALES)
@@ -70,11 +85,14 @@ FACT_SCHEMA = schemas.struct_type(schemas.FACT_SALES)
 
 def _first_line_of_new_order(store_id: int):
     def emit(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True)
         if state.exists:
+            for _ in batches:
+                pass
+            return
+        first = _first_of_batches(batches, ["product_id", "customer_id", "time_id", "quantity_value", "sales_value"])
+        if first is None:
             return
         state.update((True,))
-        first = _first_row(rows, ["product_id", "customer_id", "time_id", "quantity_value", "sales_value"])
         yield pd.DataFrame({
             "sale_id": first["order_id"].values, "product_id": first["product_id"].values,
             "store_id": [store_id], "customer_id": first["customer_id"].values,
@@ -250,17 +268,25 @@ def _copy_filter(window_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL_ORDER, kind="mergesort")
+        # Copies share every business column (the key); only their positions differ,
+        # so only the positions of a key's copies are gathered and sorted.
+        positions = pd.concat([b[ARRIVAL_ORDER] for b in batches], ignore_index=True)
+        if positions.empty:
+            return
+        positions = positions.sort_values(ARRIVAL_ORDER, kind="mergesort").reset_index(drop=True)
         last = state.get[0] if state.exists else None
         keep_rows = []
-        for i, t in enumerate(_epoch_ms(rows["loaded_at"])):
+        for i, t in enumerate(_epoch_ms(positions["loaded_at"])):
             if last is None or t - last > window_ms:
                 keep_rows.append(i)
                 last = t
         state.update((int(last),))
         state.setTimeoutTimestamp(int(last) + window_ms + 1)
         if keep_rows:
-            yield rows.iloc[keep_rows][LINE_COLUMNS]
+            kept = positions.iloc[keep_rows].reset_index(drop=True)
+            for column, value in zip(TEXT_COLUMNS, key):
+                kept[column] = value
+            yield kept[LINE_COLUMNS]
     return keep
 
 
@@ -284,11 +310,14 @@ def start_line_dedupe(lines: DataFrame, out: str, checkpoint: str, window_days:
 # First sighting of each customer --------------------------------------------
 
 def _first_sighting(key, batches, state):
-    rows = pd.concat(list(batches), ignore_index=True)
     if state.exists:
+        for _ in batches:
+            pass
+        return
+    first = _first_of_batches(batches, ["customer_name"])
+    if first is None:
         return
     state.update((True,))
-    first = _first_row(rows, ["customer_name"])
     yield first[["customer_id", "loaded_at", "customer_name"]].rename(columns={"loaded_at": "first_seen"})
 
 
