@@ -270,17 +270,20 @@ def repair_table(wh: Warehouse, table: str, repair) -> DataFrame:
     return wh.spark.read.parquet(wh.path(table))
 
 
-def write_fact_sales_by_year(fact: DataFrame, path: str, files_per_year: int = 4) -> DataFrame:
+def write_fact_sales_by_year(fact: DataFrame, path: str, writers_per_year: int | None = None) -> DataFrame:
     """Write the sales fact in one folder per sale year; rows per year written.
 
     ``sale_year`` is ``time_id`` div 10000 (null folder for null keys) and
-    lives only in the folder name.  Rows are spread over ``files_per_year``
-    writers per year by a hash of the row, so one large year is written by
-    several tasks, and sorted by day so month filters can skip row groups.
+    lives only in the folder name.  Each year's rows are spread over
+    ``writers_per_year`` writers by a hash of the whole row -- by default as
+    many as the input has partitions, so a year holding most of the data is
+    written by as many tasks as it was read with -- and sorted by day, so
+    month filters can skip row groups.
     """
     cols = reports.all_fact_sales(fact).columns
+    spread_over = writers_per_year or max(1, fact.rdd.getNumPartitions())
     with_year = fact.withColumn("sale_year", F.floor(F.col("time_id") / 10000).cast("int"))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(files_per_year))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(spread_over))
     (with_year.repartition("sale_year", spread).sortWithinPartitions("sale_year", "time_id")
      .write.partitionBy("sale_year").parquet(path))
     stored = fact.sparkSession.read.parquet(path)
