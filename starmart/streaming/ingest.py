@@ -264,29 +264,32 @@ def late_lines(spark: SparkSession, out: str) -> DataFrame:
 # Re-delivered copies --------------------------------------------------------
 
 def _copy_filter(window_ms: int):
+    window = pd.Timedelta(milliseconds=window_ms)
+
     def keep(key, batches, state):
         if state.hasTimedOut:
             state.remove()
             return
-        # Copies share every business column (the key); only their positions differ,
-        # so only the positions of a key's copies are gathered and sorted.
-        positions = pd.concat([b[ARRIVAL_ORDER] for b in batches], ignore_index=True)
-        if positions.empty:
+        # Copies share every business column (the key); only their positions
+        # differ, so just the positions of a key's copies are gathered and sorted.
+        positions = sorted(p for b in batches for p in b[ARRIVAL_ORDER].itertuples(index=False, name=None))
+        if not positions:
             return
-        positions = positions.sort_values(ARRIVAL_ORDER, kind="mergesort").reset_index(drop=True)
-        last = state.get[0] if state.exists else None
-        keep_rows = []
-        for i, t in enumerate(_epoch_ms(positions["loaded_at"])):
-            if last is None or t - last > window_ms:
-                keep_rows.append(i)
-                last = t
-        state.update((int(last),))
-        state.setTimeoutTimestamp(int(last) + window_ms + 1)
-        if keep_rows:
-            kept = positions.iloc[keep_rows].reset_index(drop=True)
-            for column, value in zip(TEXT_COLUMNS, key):
-                kept[column] = value
-            yield kept[LINE_COLUMNS]
+        last = pd.Timestamp(state.get[0], unit="ms") if state.exists else None
+        kept = []
+        for loaded_at, source_file, source_line in positions:
+            if last is None or loaded_at - last > window:
+                kept.append((loaded_at, source_file, source_line))
+                last = loaded_at
+        last_ms = int((last - pd.Timestamp(0)) // pd.Timedelta(milliseconds=1))
+        state.update((last_ms,))
+        state.setTimeoutTimestamp(last_ms + window_ms + 1)
+        if kept:
+            out = {column: [value] * len(kept) for column, value in zip(TEXT_COLUMNS, key)}
+            out["source_file"] = [k[1] for k in kept]
+            out["source_line"] = [k[2] for k in kept]
+            out["loaded_at"] = [k[0] for k in kept]
+            yield pd.DataFrame(out, columns=LINE_COLUMNS)
     return keep
 
 
