@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.functions import draws
-from starmart.functions.dates import calendar_columns, date_key
+from starmart.functions.dates import calendar_columns
 from starmart.operators.keys import draw_keys, unique_ids
 from starmart.warehouse import Warehouse
 

@@ -6,7 +6,6 @@ writes dimensions before facts, and reports one status row per table.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
 from pyspark import StorageLevel

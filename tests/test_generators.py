@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.plans import generators as g
 from starmart.warehouse import Warehouse

@@ -11,7 +11,6 @@ from starmart.plans import builders, landing, loads
 from starmart.sources.landed import scan_landed_lines
 from starmart.warehouse import Warehouse
 
-from golden import golden_lines
 
 
 def facts(df):
