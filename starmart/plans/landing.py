@@ -114,8 +114,8 @@ def landed_id_name_conflicts(valid: DataFrame) -> DataFrame:
         named = valid.select(F.col(id_col).alias("id"), F.col(name_col).alias("name"), *SOURCE_ORDER)
         counts = (named.groupBy("id").agg(F.countDistinct("name").alias("names"))
                   .where(F.col("names") >= 2))
-        kept = first_by(named.join(counts.select("id"), "id", "left_semi"), ["id"], SOURCE_ORDER,
-                        ["name"])
+        # Both sides are one row per id, combined map-side; no line is joined back by id.
+        kept = first_by(named, ["id"], SOURCE_ORDER, ["name"])
         parts.append(counts.join(kept, "id")
                      .select(F.lit(kind).alias("kind"), "id", "names", F.col("name").alias("kept_name")))
     return parts[0].unionByName(parts[1])

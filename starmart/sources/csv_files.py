@@ -55,7 +55,7 @@ def _positions(max_columns: int) -> list[str]:
 
 
 def read_order_files(spark: SparkSession, folder: str, max_columns: int = 32, multi_line: bool = True,
-                     encoding: str = "UTF-8") -> DataFrame:
+                     encoding: str = "UTF-8", broadcast_rows: int = 100_000) -> DataFrame:
     """The rows of the order files directly in ``folder``, as landed lines (14 columns)."""
     folder = folder.rstrip("/")
     positions = _positions(max_columns)
@@ -86,11 +86,16 @@ def read_order_files(spark: SparkSession, folder: str, max_columns: int = 32, mu
                                                   F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    numbered = (tagged.join(chunks.drop("_rows"), ["_path", "_block"])
+    chunks = chunks.drop("_rows").checkpoint(eager=True)
+    # One row per file split and one header per file: broadcast them when their
+    # counted size is small, so a file holding most rows is not joined in one task;
+    # beyond the bound the joins shuffle and adaptive execution splits skewed files.
+    small = chunks.count() <= broadcast_rows
+    numbered = (tagged.join(F.broadcast(chunks) if small else chunks, ["_path", "_block"])
                 .withColumn("_record", F.col("_offset") + F.col("_pos") - F.col("_first")))
     headers = numbered.where(F.col("_record") == 0).select(
         "_path", *[F.col(c).alias(f"h{c}") for c in positions])
-    body = numbered.where(F.col("_record") > 0).join(headers, "_path")
+    body = numbered.where(F.col("_record") > 0).join(F.broadcast(headers) if small else headers, "_path")
 
     def column_named(header: str):
         return F.coalesce(*[F.when(F.col(f"h{c}") == header, F.col(c)) for c in positions])
