@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from starmart.operators.broadcast import broadcast_if_small
 from starmart.session import checkpoint_root
 
 
@@ -30,19 +31,19 @@ def frequent_itemsets(baskets: DataFrame, basket: str, item: str, min_support: i
     checkpoint_root(baskets.sparkSession)
     pairs = basket_items(baskets, basket, item).persist()
     f1 = (pairs.groupBy("item").agg(F.count(F.lit(1)).alias("orders"))
-          .where(F.col("orders") >= F.lit(int(min_support))))
-    frequent_pairs = pairs.join(f1.select("item"), "item", "left_semi").persist()
+          .where(F.col("orders") >= F.lit(int(min_support)))).persist()
+    frequent_pairs = pairs.join(broadcast_if_small(f1.select("item")), "item", "left_semi").persist()
     levels = [f1.select(F.array("item").alias("items"), "orders")]
     found = frequent_pairs.select("basket", F.array("item").alias("items"))
     current = levels[0]
     for size in range(2, max_size + 1):
-        occurrences = found.join(current.select("items"), "items", "left_semi")
+        occurrences = found.join(broadcast_if_small(current.select("items")), "items", "left_semi")
         extended = (occurrences.join(frequent_pairs, "basket")
                     .where(F.col("item") > F.element_at("items", -1))
                     .select("basket", F.concat("items", F.array("item")).alias("items")))
         if size > 2:
             # The subset without the first item must be frequent as well.
-            known = current.select(F.col("items").alias("_tail"))
+            known = broadcast_if_small(current.select(F.col("items").alias("_tail")))
             extended = extended.join(known, F.slice("items", 2, size - 1) == F.col("_tail"), "left_semi")
         counted = (extended.groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
                    .where(F.col("orders") >= F.lit(int(min_support))))
@@ -55,6 +56,6 @@ def frequent_itemsets(baskets: DataFrame, basket: str, item: str, min_support: i
     result = out.select("items", F.size("items").alias("size"), F.col("orders").cast("bigint"))
     # Materialise the (small) result so the cached inputs can be released.
     result = result.checkpoint(eager=True)
-    for cached in [pairs, frequent_pairs, *levels[1:]]:
+    for cached in [pairs, f1, frequent_pairs, *levels[1:]]:
         cached.unpersist()
     return result

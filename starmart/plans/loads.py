@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from starmart import schemas
+from starmart.operators.broadcast import broadcast_if_small
 from starmart.plans import builders, generators, reports
 from starmart.plans.landing import rejected_lines, validate_lines, valid_lines
 from starmart.session import checkpoint_root, scratch_path
@@ -167,7 +168,7 @@ def incremental_load(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_i
         chosen = pending.orderBy("loaded_at", "source_file").limit(int(max_files)).collect()
         pending = spark.createDataFrame([tuple(r) for r in chosen], "source_file string, loaded_at timestamp_ntz")
     pending = pending.checkpoint(eager=True)
-    batch = scanned.join(pending.select("source_file"), "source_file", "left_semi")
+    batch = scanned.join(broadcast_if_small(pending.select("source_file")), "source_file", "left_semi")
     valid = valid_lines(batch)
     store = builders.batch_store_id(seed, run_id) if store_id is None else store_id
     firsts = builders.first_lines_per_order(valid, ["loaded_at", "source_file", "source_line"])
