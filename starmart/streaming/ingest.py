@@ -179,18 +179,28 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows written for earlier micro-batches (all, or those with id below ``before``)."""
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows written for all micro-batches so far."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schemas.struct_type(schema))
-    df = spark.read.parquet(path)
-    if before is not None:
-        df = df.where(F.col("batch_id") < F.lit(before))
-    return df.select(*schemas.column_names(schema))
+    return spark.read.parquet(path).select(*schemas.column_names(schema))
 
 
 REGION_SCHEMA = "order_day date, region string, revenue decimal(28,4), lines bigint"
-PARTIAL_SCHEMA = "order_day date, region string, revenue decimal(18,4), lines bigint"
+
+
+def _latest_batch_before(spark: SparkSession, out: str, batch_id: int) -> int | None:
+    progress = f"{out}/_progress"
+    if not path_exists(spark, progress):
+        return None
+    return (spark.read.parquet(progress).where(F.col("batch_id") < F.lit(batch_id))
+            .agg(F.max("batch_id")).first()[0])
+
+
+def _state_after(spark: SparkSession, out: str, batch_id: int | None, schema: str) -> DataFrame:
+    if batch_id is None:
+        return spark.createDataFrame([], schemas.struct_type(schema))
+    return spark.read.schema(schemas.struct_type(schema)).parquet(_batch_folder(f"{out}/_open_days", batch_id))
 
 
 def daily_region_batch(out: str, late_after_days: int = LATE_AFTER_DAYS):
@@ -200,8 +210,11 @@ def daily_region_batch(out: str, late_after_days: int = LATE_AFTER_DAYS):
         spark = batch.sparkSession
         valid = (validate_lines(scan_landed_lines(batch)).where(F.col("reason").isNull())
                  .select(*LINE_COLUMNS, "order_day", "sales_value"))
-        seen = _read_batches(spark, f"{out}/_progress", "max_day date", before=batch_id)
-        prior = seen.agg(F.max("max_day")).first()[0]
+        previous = _latest_batch_before(spark, out, batch_id)
+        prior = None
+        if previous is not None:
+            prior = (spark.read.parquet(_batch_folder(f"{out}/_progress", previous))
+                     .agg(F.max("max_day")).first()[0])
         # One row per arrival of this micro-batch: the latest order day of all earlier arrivals.
         arrivals = valid.groupBy("loaded_at").agg(F.max("order_day").alias("_arrival_max"))
         earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
@@ -213,24 +226,25 @@ def daily_region_batch(out: str, late_after_days: int = LATE_AFTER_DAYS):
             "_late", F.coalesce(F.col("order_day") < F.col("_watermark"), F.lit(False))).persist()
         tagged.where("_late").select(*LINE_COLUMNS, "order_day") \
             .write.mode("overwrite").parquet(_batch_folder(f"{out}/late_lines", batch_id))
-        (tagged.where(~F.col("_late")).groupBy("order_day", "region")
-         .agg(F.sum("sales_value").alias("revenue"), F.count(F.lit(1)).alias("lines"))
-         .write.mode("overwrite").parquet(_batch_folder(f"{out}/_partials", batch_id)))
+        counted = (tagged.where(~F.col("_late")).groupBy("order_day", "region")
+                   .agg(F.sum("sales_value").alias("revenue"), F.count(F.lit(1)).alias("lines")))
         newest = tagged.agg(F.max("order_day")).first()[0]
-        tagged.unpersist()
         latest = max([d for d in (prior, newest) if d is not None], default=None)
+        # Open days so far plus this batch's counts; days before the new watermark
+        # can receive no more lines, so they are emitted once and leave the state.
+        merged = (_state_after(spark, out, previous, REGION_SCHEMA).unionByName(counted)
+                  .groupBy("order_day", "region")
+                  .agg(F.sum("revenue").cast("decimal(28,4)").alias("revenue"),
+                       F.sum("lines").cast("bigint").alias("lines"))).persist()
+        closing = (F.col("order_day") < F.date_sub(F.lit(latest), late_after_days)) if latest is not None \
+            else F.lit(False)
+        merged.where(closing).write.mode("overwrite").parquet(_batch_folder(f"{out}/closed_days", batch_id))
+        merged.where(~closing).write.mode("overwrite").parquet(_batch_folder(f"{out}/_open_days", batch_id))
+        merged.unpersist()
+        tagged.unpersist()
+        # Written last: a replayed batch finds the progress of the batch before it.
         spark.createDataFrame([(latest,)], "max_day date").write.mode("overwrite") \
             .parquet(_batch_folder(f"{out}/_progress", batch_id))
-        if latest is None:
-            return
-        # Days before the new watermark can receive no more lines: emit them once.
-        closed = F.col("order_day") < F.date_sub(F.lit(latest), late_after_days)
-        if prior is not None:
-            closed = closed & (F.col("order_day") >= F.date_sub(F.lit(prior), late_after_days))
-        partials = _read_batches(spark, f"{out}/_partials", PARTIAL_SCHEMA)
-        (partials.where(closed).groupBy("order_day", "region")
-         .agg(F.sum("revenue").cast("decimal(28,4)").alias("revenue"), F.sum("lines").alias("lines"))
-         .write.mode("overwrite").parquet(_batch_folder(f"{out}/closed_days", batch_id)))
 
     return step
 
@@ -242,19 +256,21 @@ def start_daily_region_sales(lines: DataFrame, out: str, checkpoint: str,
     An arrival's watermark is the latest order day of all earlier arrivals
     minus 7 days; its lines dated before the watermark are late and go to
     ``late_lines``.  Spark's own watermark advances per micro-batch and drops
-    late rows without a trace, so the watermark is kept explicitly: each
-    micro-batch writes its late lines, its partial sums and its progress
-    under its batch id (rewritten identically if the batch is replayed) and
-    emits every day the watermark has just closed to ``closed_days``.
+    late rows without a trace, so the watermark is kept explicitly.  The
+    state is the table of still-open days only (days at or after the
+    watermark), so each micro-batch touches its own lines and the few open
+    days, never the history; closed days are emitted once to
+    ``closed_days``.  Every output is written under the batch id, so a
+    replayed micro-batch rewrites the same folders.
     """
     return _writer(lines, checkpoint, trigger).foreachBatch(daily_region_batch(out)).start()
 
 
 def daily_region_sales(spark: SparkSession, out: str) -> DataFrame:
     """Current totals of ``start_daily_region_sales``: closed days and still-open ones."""
-    partials = _read_batches(spark, f"{out}/_partials", PARTIAL_SCHEMA)
-    return (partials.groupBy("order_day", "region")
-            .agg(F.sum("revenue").cast("decimal(28,4)").alias("revenue"), F.sum("lines").cast("bigint").alias("lines")))
+    closed = _read_batches(spark, f"{out}/closed_days", REGION_SCHEMA)
+    last = _latest_batch_before(spark, out, 1 << 62)
+    return closed.unionByName(_state_after(spark, out, last, REGION_SCHEMA))
 
 
 def late_lines(spark: SparkSession, out: str) -> DataFrame:
