@@ -325,9 +325,13 @@ def run_csv_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return csv_to_warehouse(spark, Warehouse(spark, root).read("order_lines"), target)
 
 
-def run_incremental_csv_load(spark: SparkSession, root: str, max_files: int = 8) -> DataFrame:
+def run_incremental_csv_load(spark: SparkSession, root: str, first_files: int = 8,
+                             max_files: int = 64) -> DataFrame:
+    """A first run over the earliest ``first_files`` landed files, then runs of
+    up to ``max_files`` files until the landing is loaded; the appended sales."""
     wh = _scratch(spark, root, "incremental")
     lines = Warehouse(spark, root).read("order_lines")
+    incremental_load(spark, lines, wh, run_id="run-first", max_files=first_files)
     load_all_pending(spark, lines, wh, max_files=max_files)
     return Warehouse(spark, wh.root).read("fact_sales")
 

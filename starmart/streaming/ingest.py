@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starmart import schemas
 from starmart.functions.dates import date_key
+from starmart.operators.broadcast import broadcast_if_small
 from starmart.plans.builders import DEFAULT_SEED, batch_store_id
 from starmart.plans.landing import validate_lines
 from starmart.sources.files import delete_own, path_exists, replace_table
@@ -221,8 +222,8 @@ def daily_region_batch(out: str, late_after_days: int = LATE_AFTER_DAYS):
         marks = arrivals.select(
             "loaded_at",
             F.date_sub(F.greatest(F.max("_arrival_max").over(earlier), F.lit(prior).cast("date")),
-                       late_after_days).alias("_watermark"))
-        tagged = valid.join(F.broadcast(marks), "loaded_at").withColumn(
+                       late_after_days).alias("_watermark")).persist()
+        tagged = valid.join(broadcast_if_small(marks), "loaded_at").withColumn(
             "_late", F.coalesce(F.col("order_day") < F.col("_watermark"), F.lit(False))).persist()
         tagged.where("_late").select(*LINE_COLUMNS, "order_day") \
             .write.mode("overwrite").parquet(_batch_folder(f"{out}/late_lines", batch_id))
@@ -242,6 +243,7 @@ def daily_region_batch(out: str, late_after_days: int = LATE_AFTER_DAYS):
         merged.where(~closing).write.mode("overwrite").parquet(_batch_folder(f"{out}/_open_days", batch_id))
         merged.unpersist()
         tagged.unpersist()
+        marks.unpersist()
         # Written last: a replayed batch finds the progress of the batch before it.
         spark.createDataFrame([(latest,)], "max_day date").write.mode("overwrite") \
             .parquet(_batch_folder(f"{out}/_progress", batch_id))
