@@ -7,6 +7,7 @@ writes dimensions before facts, and reports one status row per table.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
@@ -83,8 +84,16 @@ def csv_to_warehouse(spark: SparkSession, lines: DataFrame, target: Warehouse, n
         ("dim_time", builders.build_dim_time(valid), has_valid),
         ("fact_sales", builders.build_fact_sales(valid, store_id, seed), has_valid),
     ]
-    statuses = [observed_append(target, name, df) if non_empty else (name, "skipped", 0)
-                for name, df, non_empty in tables]
+    def load(table):
+        name, df, non_empty = table
+        return observed_append(target, name, df) if non_empty else (name, "skipped", 0)
+
+    # The four dimension writes are independent Spark jobs over the cached
+    # lines: submitted together they share the executors instead of queueing.
+    # The fact table is written after all of them.
+    with ThreadPoolExecutor(max_workers=len(tables) - 1) as pool:
+        statuses = list(pool.map(load, tables[:-1]))
+    statuses.append(load(tables[-1]))
     rejected = (validated.where(F.col("reason").isNotNull())
                 .select("source_file", "source_line", "loaded_at", "order_id", "order_date", "reason"))
     if not rejected.isEmpty():
