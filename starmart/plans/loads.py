@@ -223,12 +223,18 @@ def seed_warehouse(spark: SparkSession, target: Warehouse, customers: int = 100,
     time = generators.generate_calendar(spark, start, end)
     sale = generators.generate_sales(spark, customer, product, store, time, sales, seed=seed)
     stock = generators.generate_inventory(spark, product, store, stock_rows, as_of=as_of, seed=seed)
-    written = []
-    for table, df in (("dim_customer", customer), ("dim_product", product), ("dim_store", store),
-                      ("dim_time", time), ("fact_sales", sale), ("fact_inventory", stock)):
+    def write(item):
+        table, df = item
         obs = Observation(f"rows_{table}")
         target.append(table, df.observe(obs, F.count(F.lit(1)).alias("rows")))
-        written.append((table, int(obs.get["rows"])))
+        return table, int(obs.get["rows"])
+
+    dimensions = [("dim_customer", customer), ("dim_product", product), ("dim_store", store), ("dim_time", time)]
+    facts = [("fact_sales", sale), ("fact_inventory", stock)]
+    # Independent writes go out together; facts only after every dimension is written.
+    with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
+        written = list(pool.map(write, dimensions))
+        written += list(pool.map(write, facts))
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 
