@@ -191,7 +191,12 @@ REGION_SCHEMA = "order_day date, region string, revenue decimal(28,4), lines big
 
 
 def _latest_batch_before(spark: SparkSession, out: str, batch_id: int) -> int | None:
+    """Id of the latest micro-batch below ``batch_id`` whose progress was committed."""
     progress = f"{out}/_progress"
+    # Usually the batch just before: checked directly, so a long-running stream
+    # does not list every earlier batch's folder at each micro-batch.
+    if batch_id > 0 and path_exists(spark, f"{_batch_folder(progress, batch_id - 1)}/_SUCCESS"):
+        return batch_id - 1
     if not path_exists(spark, progress):
         return None
     return (spark.read.parquet(progress).where(F.col("batch_id") < F.lit(batch_id))
