@@ -1,0 +1,25 @@
+"""Input tables of a folder, and intermediate tables in the shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.session import scratch_path
+
+
+def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/{table}.parquet")
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to the session's shared folder and read back.
+
+    This computes ``df`` once and cuts its lineage: what follows can be
+    recomputed from the files when an executor is lost.  A join of two staged
+    tables shuffles both sides as they are, so adaptive execution can split a
+    key that holds a large share of the rows.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
