@@ -2,52 +2,50 @@
 
 The graph is bipartite: nodes (e.g. customer ids) and the values that link
 them (e.g. an email).  Each round sends every node's label to its values
-(minimum per value) and back (minimum per node), so labels travel two hops
-per round and settle on the smallest node of each component; after each
-round every node also takes its label's own label (pointer jumping), so a
-long chain needs a logarithmic number of rounds.  Each round is three joins
-and two grouped minimums; no round ever pairs up the nodes of
-a value, so a value shared by a third of all nodes costs a linear number
-of rows, not a quadratic one.  Labels are checkpointed every round to cut
-lineage.
+(minimum per value) and back (minimum per node); every node then also takes
+its label's own label, so a long chain needs a logarithmic number of rounds.
+Labels settle on the smallest node of each component.  No round ever pairs up
+the nodes of a value, so a value shared by a third of all nodes costs a linear
+number of rows, and as every join is between two staged tables, adaptive
+execution can split that value over several tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from starmart.session import checkpoint_root
+from starmart.session import stage
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str,
-                         max_rounds: int = 200) -> DataFrame:
+def _linked_labels(links: DataFrame) -> DataFrame | None:
+    """``(_node, _label)`` for the nodes of ``(_node, _via)`` links that share a value with another node."""
+    edges = stage(links.where("_node is not null and _via is not null").distinct(), "links")
+    shared = stage(edges.groupBy("_via").agg(F.min("_node").alias("_label"), F.max("_node").alias("_last"))
+                   .where("_label < _last").drop("_last"), "shared-values")
+    if shared.isEmpty():
+        return None
+    edges = stage(edges.join(shared.select("_via"), "_via"), "shared-links")
+    while True:
+        labels = stage(edges.join(shared, "_via").groupBy("_node").agg(F.min("_label").alias("_label")), "labels")
+        jumps = labels.select(F.col("_node").alias("_label"), F.col("_label").alias("_jump"))
+        labels = stage(labels.join(jumps, "_label").select("_node", F.col("_jump").alias("_label")), "labels")
+        shared = stage(edges.join(labels, "_node").groupBy("_via")
+                       .agg(F.min("_label").alias("_label"), F.max("_label").alias("_last")), "shared-values")
+        if shared.where("_label < _last").isEmpty():
+            return labels
+        shared = shared.drop("_last")
+
+
+def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str) -> DataFrame:
     """``(node, component)`` for every node: the smallest node of its component.
 
-    ``links`` holds ``(node, via)`` rows; nodes sharing a ``via`` value are
-    connected, transitively.  Nodes without links are their own component.
+    ``links`` holds ``(node, via)`` rows, whose nodes must be among ``nodes``;
+    nodes sharing a ``via`` value are connected, transitively.  Nodes without
+    links are their own component; null nodes are left out.
     """
-    checkpoint_root(nodes.sparkSession)
-    edges = links.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.select(node).where(F.col(node).isNotNull()).distinct().withColumn("component", F.col(node))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        via_label = edges.join(labels, node).groupBy(via).agg(F.min("component").alias("_via_label"))
-        offered = edges.join(via_label, via).groupBy(node).agg(F.min("_via_label").alias("_offered"))
-        proposed = (labels.join(offered, node, "left")
-                    .withColumn("_moved", F.coalesce(F.col("_offered") < F.col("component"), F.lit(False)))
-                    .withColumn("component", F.least("component", F.coalesce("_offered", "component")))
-                    .drop("_offered"))
-        # Pointer jumping: a node also takes the label of its label, so long chains
-        # shorten geometrically instead of by two hops per round.
-        jumps = proposed.select(F.col(node).alias("component"), F.col("component").alias("_jump"))
-        updated = (proposed.join(jumps, "component", "left")
-                   .withColumn("_moved", F.col("_moved") | F.coalesce(F.col("_jump") < F.col("component"), F.lit(False)))
-                   .withColumn("component", F.least("component", F.coalesce("_jump", "component")))
-                   .select(node, "component", "_moved")
-                   .checkpoint(eager=True))
-        moved = updated.where(F.col("_moved")).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    labels = _linked_labels(links.select(F.col(node).alias("_node"), F.col(via).alias("_via")))
+    distinct = nodes.select(node).where(F.col(node).isNotNull()).distinct()
+    if labels is None:
+        return distinct.withColumn("component", F.col(node))
+    return (distinct.join(labels.withColumnRenamed("_node", node), node, "left")
+            .select(node, F.coalesce("_label", node).alias("component")))
