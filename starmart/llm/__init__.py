@@ -14,5 +14,5 @@ Each module holds one operator with its own general interface, and a
 * ``byte_pairs``     - encodes and decodes text with a byte-pair vocabulary;
 * ``toxicity``       - a classifier that doesn't react to the mere mention of a group.
 
-``words`` and ``staging`` hold what several of them share.
+``words`` and ``tables`` hold what several of them share.
 """

@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starmart.llm.staging import read_table
+from starmart.llm.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 MAX_CACHED_PIECES = 300_000

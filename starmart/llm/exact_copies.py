@@ -19,9 +19,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starmart.llm.staging import read_table, stage
+from starmart.llm.tables import read_table
 from starmart.llm.words import mix
 from starmart.operators.broadcast import broadcast_if_small
+from starmart.session import stage
 
 DIGESTS_PER_SHARD = 100_000
 _SLOTS_PER_KEY = 2

@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starmart.llm.staging import read_table
+from starmart.llm.tables import read_table
 
 ROUNDS = 8
 DEFAULT_KEY = "change-this-key"

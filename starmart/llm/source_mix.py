@@ -17,9 +17,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from starmart.llm.staging import read_table, stage
+from starmart.llm.tables import read_table
 from starmart.operators.broadcast import broadcast_if_small
 from starmart.operators.numbering import global_row_index
+from starmart.session import stage
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SEEDS = 16

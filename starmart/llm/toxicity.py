@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starmart.llm.staging import read_table
+from starmart.llm.tables import read_table
 from starmart.llm.words import Words, mix, texts
 
 LABELLED_PER_CLASS = 4000

@@ -30,8 +30,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starmart.llm.staging import read_table, stage
-from starmart.session import scratch_path
+from starmart.llm.tables import read_table
+from starmart.session import scratch_path, stage
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 PACKAGE_BYTES = 1 << 30
