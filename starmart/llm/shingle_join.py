@@ -10,8 +10,9 @@ are one set from the start; the others are compared in two ways, by size:
 * **Large sets** would have too many subsets.  A link allows only so many elements
   to differ, so when both sets are cut by hash into one part more than that, one
   part at least is the same in both.  Inverted lists, from the content of a part to
-  the sets that have it, give groups of candidates.  Within a group, the lists from
-  elements to sets are scanned and the common elements of each two sets counted.
+  the sets that have it, give groups of candidates.  Within a group, the shortest
+  lists from a set's elements to other sets are scanned, and the elements in common
+  with each set found are counted.
 
 The boundary is where listing subsets starts to cost more than scanning lists.
 Groups with many sets are compared in blocks, spread over tasks, and a task
@@ -36,7 +37,7 @@ from starmart.operators.components import connected_components
 from starmart.session import stage
 
 POSTINGS_PER_BUCKET = 1_000_000
-SETS_PER_BLOCK, ELEMENTS_PER_BLOCK = 400, 400_000
+SETS_PER_BLOCK, ELEMENTS_PER_BLOCK = 2000, 1_000_000
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -201,36 +202,42 @@ def linked_groups(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.
     With two values in ``side``, only sets of different sides are compared.
     """
     sizes = np.array([len(s) for s in sets])
-    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(values, kind="stable")
-    values, owner = values[order], owner[order]
-    starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
-    lengths = np.diff(np.r_[starts, len(values)])
-    nth = np.repeat(np.arange(len(starts)), lengths)
-    # Where each element of each set finds its list; lists of one set hold no other.
-    by_set = np.argsort(owner, kind="stable")
-    nth = nth[by_set]
     ends = np.cumsum(sizes)
+    values, lists, lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # The list of each element holds the sets that have it; lists lie behind each other in owners.
+    owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(lists, kind="stable")]
+    starts = np.cumsum(lengths) - lengths
     group, both = np.arange(len(sets)), len(np.unique(side)) > 1
-    for i in range(len(sets)):
+    mine = np.zeros(len(values), dtype=bool)
+    for i, n in enumerate(sizes):
         if both and side[i] != side[0]:
             continue
-        lists = nth[ends[i] - sizes[i]: ends[i]]
-        lists = lists[lengths[lists] > 1]
-        n = lengths[lists]
-        places = np.repeat(starts[lists] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        common = np.bincount(owner[places], minlength=len(sets))
-        linked = 100 * common >= percent * (sizes + sizes[i] - common)
-        linked &= common > 0
+        own = lists[ends[i] - n: ends[i]]
+        # A linked set lacks so few elements that it has one of any so many; the shortest lists tell soonest.
+        enough = n - -(-percent * n // 100) + 1
+        rare = own[np.argpartition(lengths[own], enough - 1)[:enough]]
+        near = np.unique(owners[_ranges(starts[rare], lengths[rare])])
+        near = near[(group[near] != group[i]) & (100 * sizes[near] >= percent * n) & (100 * n >= percent * sizes[near])]
         if both:
-            linked &= side != side[i]
-        linked[i] = True
-        if linked.sum() > 1:
-            joined = np.unique(group[linked])
+            near = near[side[near] != side[i]]
+        if not len(near):
+            continue
+        mine[own] = True
+        found = mine[lists[_ranges(ends[near] - sizes[near], sizes[near])]]
+        common = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+        mine[own] = False
+        linked = near[100 * common >= percent * (sizes[near] + n - common)]
+        if len(linked):
+            joined = np.unique(np.append(group[linked], group[i]))
             group[np.isin(group, joined)] = joined[0]
     return group
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length says."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
 def _large_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """``node, via``: large sets and the first set of those they are linked with."""
     elements = sets.agg(F.sum("n_shingles")).first()[0] or 0
