@@ -37,7 +37,7 @@ from starmart.operators.components import connected_components
 from starmart.session import stage
 
 POSTINGS_PER_BUCKET = 1_000_000
-SETS_PER_BLOCK, ELEMENTS_PER_BLOCK = 2000, 1_000_000
+SETS_PER_BLOCK, ELEMENTS_PER_BLOCK = 1000, 1_000_000
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -156,6 +156,29 @@ def _small_links(sets: DataFrame) -> DataFrame:
         F.col("set_key").alias("node"), F.col("subset").alias("via"))
 
 
+PACKED = "bucket int, keys binary, sets binary"
+
+
+def _packed(keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Inverted-list entries as one row per bucket of keys; 32 bits of a key tell it apart within its bucket."""
+    bucket = (keys % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    keys, owners = (keys[order] >> np.uint64(32)).astype(np.uint32), owners[order].astype(np.uint64)
+    ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    filled = np.flatnonzero(np.diff(ends))
+    pieces = [pa.array([a[ends[b]: ends[b + 1]].tobytes() for b in filled], pa.binary()) for a in (keys, owners)]
+    return pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), *pieces], ["bucket", "keys", "sets"])
+
+
+def _lists(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries of a bucket in the order of their keys and sets, and where each list starts."""
+    keys = np.frombuffer(b"".join(rows["keys"]), dtype=np.uint32)
+    owners = np.frombuffer(b"".join(rows["sets"]), dtype=np.int64)
+    order = np.lexsort((owners, keys))
+    keys, owners = keys[order], owners[order]
+    return keys, owners, np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+
+
 def _postings(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
     """The inverted lists of parts, in packed pieces: ``bucket, parts, sets``."""
     least = partner_sizes(largest_small_set(percent) + 1, percent).start
@@ -168,34 +191,30 @@ def _postings(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFr
                 if len(elements) >= least:
                     parts.append(part_keys(elements, percent))
                     owners.append(np.full(len(parts[-1]), set_key(elements)))
-            part, owner = np.concatenate(parts), np.concatenate(owners)
-            bucket = (part % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            part, owner = (part[order] >> np.uint64(32)).astype(np.uint32), owner[order]
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            filled = np.flatnonzero(np.diff(ends))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(filled.astype(np.int32)), pa.array([part[ends[b]: ends[b + 1]].tobytes() for b in filled], pa.binary()),
-                 pa.array([owner[ends[b]: ends[b + 1]].tobytes() for b in filled], pa.binary())],
-                ["bucket", "parts", "sets"])
+            yield _packed(np.concatenate(parts), np.concatenate(owners), buckets)
 
-    return _texts(docs).select("text").mapInArrow(post, "bucket int, parts binary, sets binary")
+    return _texts(docs).select("text").mapInArrow(post, PACKED)
 
 
 def _scan_lists(rows: pd.DataFrame) -> pd.DataFrame:
     """Sets in one list with others, each with the first of its list."""
-    part = np.frombuffer(b"".join(rows["parts"]), dtype=np.uint32)
-    owner = np.frombuffer(b"".join(rows["sets"]), dtype=np.int64)
-    order = np.lexsort((owner, part))
-    part, owner = part[order], owner[order]
-    starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-    first = np.repeat(owner[starts], np.diff(np.r_[starts, len(part)]))
+    _, owner, starts = _lists(rows)
+    first = np.repeat(owner[starts], np.diff(np.r_[starts, len(owner)]))
     other = first != owner
     pairs = np.unique(np.stack([owner[other], first[other]], axis=1), axis=0)
     heads = np.unique(pairs[:, 1])
     return pd.DataFrame({"node": np.r_[pairs[:, 0], heads], "via": np.r_[pairs[:, 1], heads]})
 
 
+def _count_shared(rows: pd.DataFrame) -> pd.DataFrame:
+    """How many of a set's elements in this bucket other sets have too."""
+    _, owner, starts = _lists(rows)
+    lengths = np.diff(np.r_[starts, len(owner)])
+    several = np.repeat(np.maximum.reduceat(owner, starts) != np.minimum.reduceat(owner, starts), lengths)
+    node, shared = np.unique(owner[several], return_counts=True)
+    return pd.DataFrame({"node": node, "shared": shared})
+
+
 def linked_groups(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the index of the first set it is linked to, directly or through others.
 
@@ -249,19 +268,34 @@ def _large_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
     first = sets.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     members = stage(clusters.join(first, clusters["node"] == first["set_key"]).select("doc_id", "node", "component", "n"),
                     "members")
+
+    def elements_of(nodes: DataFrame) -> DataFrame:
+        def collect(batches):
+            for batch in batches:
+                found = [shingles(Words(data).hashes(), words).tobytes() for data in texts(batch.column(0))]
+                yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.binary())],
+                                                 ["node", "component", "blocks", "elements"])
+
+        return (_texts(docs).join(broadcast_if_small(nodes), "doc_id").select("text", "node", "component", "blocks")
+                .mapInArrow(collect, "node bigint, component bigint, blocks int, elements binary"))
+
+    def spread(batches):
+        for batch in batches:
+            sets_ = [np.frombuffer(e, dtype=np.uint64) for e in batch.column(1).to_pylist()]
+            nodes = np.array(batch.column(0).to_pylist(), dtype=np.int64)
+            yield _packed(np.concatenate(sets_), np.repeat(nodes, [len(e) for e in sets_]), buckets)
+
+    # A set links only if other candidates have nearly all of its elements; documents that merely
+    # quote the same passage drop out here.
+    shared = (elements_of(members.withColumn("blocks", F.lit(1))).select("node", "elements").mapInArrow(spread, PACKED)
+              .groupBy("bucket").applyInPandas(_count_shared, "node bigint, shared bigint")
+              .groupBy("node").agg(F.sum("shared").alias("shared")))
+    members = stage(members.join(shared, "node").where(F.col("shared") * 100 >= F.col("n") * percent).drop("shared"),
+                    "members")
     blocks = stage(members.groupBy("component").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / SETS_PER_BLOCK), F.ceil(F.sum("n") / ELEMENTS_PER_BLOCK)).cast("int").alias("blocks")),
         "blocks")
-    members = stage(members.join(blocks, "component"), "members")
-
-    def collect(batches):
-        for batch in batches:
-            found = [shingles(Words(data).hashes(), words).tobytes() for data in texts(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.binary())],
-                                             ["node", "component", "blocks", "elements"])
-
-    full = (_texts(docs).join(broadcast_if_small(members), "doc_id").select("text", "node", "component", "blocks")
-            .mapInArrow(collect, "node bigint, component bigint, blocks int, elements binary"))
+    full = elements_of(stage(members.join(blocks, "component"), "members"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     paired = (full.withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
