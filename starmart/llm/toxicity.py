@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from starmart.llm.tables import read_table
 from starmart.llm.words import Words, mix, texts
 
-LABELLED_PER_CLASS = 4000
+LABELLED_PER_CLASS = 2000
 """Labelled documents used for fitting, for each of the two labels."""
 THRESHOLD = 0.7
 FEATURES = 1 << 20
@@ -92,7 +92,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, changes: list[tuple[np.ndarr
         return Classifier(np.zeros(FEATURES, dtype=np.float32), float(np.log(share / (1 - share))))
     # Rows of the rarer label weigh more, so that both labels count alike.
     weight = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum()).astype(np.float32)
-    flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
     present = np.bincount(flat, minlength=FEATURES)
     toxic = np.bincount(flat, weights=(weight * (labels == 1))[owner], minlength=FEATURES)
     clean = np.bincount(flat, weights=(weight * (labels == 0))[owner], minlength=FEATURES)
