@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from starmart.functions.sql import ident, literal
+from starmart.functions.sql import TEXT_END, ident, literal
 
 # Accepted order-date layouts: month/day/year or year-month-day, one- or
 # two-digit month and day, optionally one space and a time H:mm or H:mm:ss.
 _TIME = r"( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?"
-US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME + "$"
-ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + "$"
+US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME + TEXT_END
+ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + TEXT_END
 
 
 def order_day_sql(column: str) -> str:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from starmart.functions.sql import ident, literal
+from starmart.functions.sql import TEXT_END, ident, literal
 
-QUANTITY_TEXT = r"^[+-]?[0-9]+$"
+QUANTITY_TEXT = r"^[+-]?[0-9]+" + TEXT_END
 """A whole number with an optional sign."""
 
-SALES_TEXT = r"^-?[0-9]+([.][0-9]{1,4})?$"
+SALES_TEXT = r"^-?[0-9]+([.][0-9]{1,4})?" + TEXT_END
 """An amount: optional minus, digits and at most four decimals."""
 
 

@@ -7,6 +7,9 @@ SQL text they cost one call in total and plan to the same expressions.
 
 from __future__ import annotations
 
+TEXT_END = "(?![^x]|x)"
+"""Regular expression for the very end of a text; ``$`` would also match before a final line break."""
+
 
 def literal(value: str) -> str:
     """A Spark SQL string literal of ``value``."""

@@ -77,6 +77,8 @@ def csv_to_warehouse(spark: SparkSession, lines: DataFrame, target: Warehouse, n
     validated = validate_lines(scanned).select(*kept).persist(StorageLevel.MEMORY_AND_DISK)
     valid = validated.where(F.col("reason").isNull()).drop("reason")
     has_valid = not valid.isEmpty()
+    if store_id is None:
+        store_id = builders.batch_store_id(seed, n_stores=max(1, n_stores))
     tables = [
         ("dim_customer", builders.build_dim_customer(valid, seed), has_valid),
         ("dim_product", builders.build_dim_product(valid, seed), has_valid),
@@ -138,24 +140,16 @@ def _ledger(wh: Warehouse) -> DataFrame:
     return spark.createDataFrame([], schemas.struct_type(schema))
 
 
-def _pending_files(lines: DataFrame, wh: Warehouse, landing_order_only: bool) -> tuple[DataFrame, DataFrame]:
-    """Scanned lines worth reading, and ``(source_file, loaded_at)`` of files not in the ledger."""
+def _pending_files(lines: DataFrame, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The scanned lines, and ``(source_file, loaded_at)`` of files not in the ledger."""
     scanned = scan_landed_lines(lines)
-    ledger = _ledger(wh)
-    if landing_order_only:
-        # Files are loaded in landing order, so every file that landed before the
-        # latest loaded one is already in the ledger; the filter lets Parquet skip
-        # the row groups of old landings instead of rescanning all lines each run.
-        latest = ledger.agg(F.max("loaded_at")).first()[0]
-        if latest is not None:
-            scanned = scanned.where(F.col("loaded_at") >= F.lit(latest))
     files = scanned.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
-    return scanned, files.join(ledger.select("source_file"), "source_file", "left_anti")
+    return scanned, files.join(_ledger(wh).select("source_file"), "source_file", "left_anti")
 
 
 def incremental_load(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str,
                      max_files: int | None = None, store_id: int | None = None,
-                     seed=builders.DEFAULT_SEED, landing_order_only: bool = True) -> DataFrame:
+                     seed=builders.DEFAULT_SEED) -> DataFrame:
     """Load the landed files not yet in the load ledger; return the appended sales.
 
     Files are taken in order of ``loaded_at`` then name, at most
@@ -166,13 +160,11 @@ def incremental_load(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_i
     write is simply redone, and the sale-id check keeps the redo from
     appending twice.  Rejected lines go to the quarantine table.
 
-    ``landing_order_only`` assumes a file never lands with an earlier
-    ``loaded_at`` than one already loaded (landing times only grow), and then
-    reads only lines landed since the latest loaded file.  Turn it off to
-    rescan every landed line.
+    The ledger alone decides what is new, so a file that shows up late, with an
+    earlier ``loaded_at`` than others already loaded, is loaded too.
     """
     checkpoint_root(spark)
-    scanned, pending = _pending_files(lines, wh, landing_order_only)
+    scanned, pending = _pending_files(lines, wh)
     if max_files is not None:
         chosen = pending.orderBy("loaded_at", "source_file").limit(int(max_files)).collect()
         pending = spark.createDataFrame([tuple(r) for r in chosen], "source_file string, loaded_at timestamp_ntz")
@@ -202,7 +194,7 @@ def load_all_pending(spark: SparkSession, lines: DataFrame, wh: Warehouse, max_f
     """Run ``incremental_load`` until no landed file is left; returns the number of runs."""
     runs = 0
     while True:
-        if _pending_files(lines, wh, landing_order_only=True)[1].isEmpty():
+        if _pending_files(lines, wh)[1].isEmpty():
             return runs
         incremental_load(spark, lines, wh, run_id=f"run-{runs:05d}", max_files=max_files, seed=seed)
         runs += 1

@@ -50,15 +50,18 @@ class MissingColumns(ValueError):
     """Raised when no order file of a folder carries a required column."""
 
 
-def _positions(max_columns: int) -> list[str]:
-    return [f"_c{i}" for i in range(max_columns)]
+def _positions(spark: SparkSession, folder: str) -> list[str]:
+    """A column name for each position that some file's header may use."""
+    lines = spark.read.option("pathGlobFilter", "*.csv").text(folder).where(F.col("value").contains("Order ID"))
+    widest = lines.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    return [f"_c{i}" for i in range(widest)]
 
 
-def read_order_files(spark: SparkSession, folder: str, max_columns: int = 32, multi_line: bool = True,
+def read_order_files(spark: SparkSession, folder: str, multi_line: bool = True,
                      encoding: str = "UTF-8", broadcast_rows: int = 100_000) -> DataFrame:
     """The rows of the order files directly in ``folder``, as landed lines (14 columns)."""
     folder = folder.rstrip("/")
-    positions = _positions(max_columns)
+    positions = _positions(spark, folder)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in positions])
     raw = (spark.read.schema(schema)
            .options(header=False, multiLine=multi_line, escape='"', quote='"', encoding=encoding,
@@ -105,10 +108,9 @@ def read_order_files(spark: SparkSession, folder: str, max_columns: int = 32, mu
         "source_file", (F.col("_record") + 1).cast("bigint").alias("source_line"), "loaded_at")
 
 
-def check_required_columns(spark: SparkSession, folder: str, max_columns: int = 32,
-                           multi_line: bool = True) -> None:
+def check_required_columns(spark: SparkSession, folder: str, multi_line: bool = True) -> None:
     """Raise unless every required header name appears in at least one file's header."""
-    lines = read_order_files(spark, folder, max_columns, multi_line)
+    lines = read_order_files(spark, folder, multi_line)
     present = lines.select(*[F.max(F.col(c).isNotNull()).alias(c) for c in
                              (HEADER_NAMES[h] for h in REQUIRED)]).first()
     if present is None or not all(present):

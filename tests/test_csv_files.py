@@ -68,3 +68,9 @@ def test_missing_required_column_fails_before_writing(spark, tmp_path):
     with pytest.raises(MissingColumns):
         loads.load_order_folder(spark, str(tmp_path / "in"), Warehouse(spark, str(target)))
     assert not target.exists()
+
+
+def test_reads_a_column_in_position_40(spark, tmp_path):
+    names = ["Order ID", *[f"Extra {i}" for i in range(38)], "Sales"]
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + ",".join(["O-1", *["x"] * 38, "12.5"]) + "\n")
+    assert [(r.order_id, r.sales) for r in read_order_files(spark, str(tmp_path)).collect()] == [("O-1", "12.5")]

@@ -86,3 +86,10 @@ def test_dedupe_keeps_earliest_copy(spark):
     df = spark.createDataFrame(rows, schemas.struct_type(schemas.LANDED_LINES))
     got = sorted((r.sales, r.source_file, r.source_line) for r in landing.dedupe_lines(scan_landed_lines(df)).collect())
     assert got == [("2", "b.csv", 5), ("3", "c.csv", 2)]
+
+
+def test_text_ending_in_a_line_break_is_not_a_value(spark):
+    from starmart.functions.parsing import parse_quantity, parse_sales
+
+    row = spark.createDataFrame([("13\n", "2.5\n")], "q string, s string").select(parse_quantity("q"), parse_sales("s"))
+    assert tuple(row.first()) == (None, None)
