@@ -21,6 +21,7 @@ returns the groups it finds linked, never the pairs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
 from math import comb
@@ -37,7 +38,9 @@ from starmart.operators.components import connected_components
 from starmart.session import stage
 
 POSTINGS_PER_BUCKET = 1_000_000
+POSTINGS_PER_PIECE = 1_000_000
 SETS_PER_BLOCK, ELEMENTS_PER_BLOCK = 1000, 1_000_000
+TEXTS_PER_PIECE = 1000
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -170,6 +173,20 @@ def _packed(keys: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), *pieces], ["bucket", "keys", "sets"])
 
 
+def _pieces(entries: Iterator[tuple[np.ndarray, int]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Keys and the set that has them, packed so many at a time that a task's memory stays small."""
+    keys, owners, waiting = [], [], 0
+    for found, owner in entries:
+        keys.append(found)
+        owners.append(np.full(len(found), owner))
+        waiting += len(found)
+        if waiting >= POSTINGS_PER_PIECE:
+            yield _packed(np.concatenate(keys), np.concatenate(owners), buckets)
+            keys, owners, waiting = [], [], 0
+    if waiting:
+        yield _packed(np.concatenate(keys), np.concatenate(owners), buckets)
+
+
 def _lists(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The entries of a bucket in the order of their keys and sets, and where each list starts."""
     keys = np.frombuffer(b"".join(rows["keys"]), dtype=np.uint32)
@@ -183,17 +200,14 @@ def _postings(docs: DataFrame, words: int, percent: int, buckets: int) -> DataFr
     """The inverted lists of parts, in packed pieces: ``bucket, parts, sets``."""
     least = partner_sizes(largest_small_set(percent) + 1, percent).start
 
-    def post(batches):
+    def parts(batches):
         for batch in batches:
-            parts, owners = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.uint64)]
             for data in texts(batch.column(0)):
                 elements = shingles(Words(data).hashes(), words)
                 if len(elements) >= least:
-                    parts.append(part_keys(elements, percent))
-                    owners.append(np.full(len(parts[-1]), set_key(elements)))
-            yield _packed(np.concatenate(parts), np.concatenate(owners), buckets)
+                    yield part_keys(elements, percent), set_key(elements)
 
-    return _texts(docs).select("text").mapInArrow(post, PACKED)
+    return _texts(docs).select("text").mapInArrow(lambda batches: _pieces(parts(batches), buckets), PACKED)
 
 
 def _scan_lists(rows: pd.DataFrame) -> pd.DataFrame:
@@ -269,25 +283,26 @@ def _large_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
     members = stage(clusters.join(first, clusters["node"] == first["set_key"]).select("doc_id", "node", "component", "n"),
                     "members")
 
-    def elements_of(nodes: DataFrame) -> DataFrame:
-        def collect(batches):
-            for batch in batches:
-                found = [shingles(Words(data).hashes(), words).tobytes() for data in texts(batch.column(0))]
-                yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.binary())],
-                                                 ["node", "component", "blocks", "elements"])
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        return _texts(docs).join(broadcast_if_small(nodes), "doc_id")
 
-        return (_texts(docs).join(broadcast_if_small(nodes), "doc_id").select("text", "node", "component", "blocks")
-                .mapInArrow(collect, "node bigint, component bigint, blocks int, elements binary"))
+    def members_elements(batches):
+        for batch in batches:
+            for data, node in zip(texts(batch.column(0)), batch.column(1).to_pylist()):
+                yield shingles(Words(data).hashes(), words), node
 
-    def spread(batches):
+    def collect(batches):
         for batch in batches:
-            sets_ = [np.frombuffer(e, dtype=np.uint64) for e in batch.column(1).to_pylist()]
-            nodes = np.array(batch.column(0).to_pylist(), dtype=np.int64)
-            yield _packed(np.concatenate(sets_), np.repeat(nodes, [len(e) for e in sets_]), buckets)
+            for start in range(0, len(batch), TEXTS_PER_PIECE):
+                piece = batch.slice(start, TEXTS_PER_PIECE)
+                found = [shingles(Words(data).hashes(), words).tobytes() for data in texts(piece.column(0))]
+                yield pa.RecordBatch.from_arrays([*piece.columns[1:], pa.array(found, pa.binary())],
+                                                 ["node", "component", "blocks", "elements"])
 
     # A set links only if other candidates have nearly all of its elements; documents that merely
     # quote the same passage drop out here.
-    shared = (elements_of(members.withColumn("blocks", F.lit(1))).select("node", "elements").mapInArrow(spread, PACKED)
+    shared = (texts_of(members).select("text", "node")
+              .mapInArrow(lambda batches: _pieces(members_elements(batches), buckets), PACKED)
               .groupBy("bucket").applyInPandas(_count_shared, "node bigint, shared bigint")
               .groupBy("node").agg(F.sum("shared").alias("shared")))
     members = stage(members.join(shared, "node").where(F.col("shared") * 100 >= F.col("n") * percent).drop("shared"),
@@ -295,7 +310,8 @@ def _large_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
     blocks = stage(members.groupBy("component").agg(F.greatest(
         F.ceil(F.count(F.lit(1)) / SETS_PER_BLOCK), F.ceil(F.sum("n") / ELEMENTS_PER_BLOCK)).cast("int").alias("blocks")),
         "blocks")
-    full = elements_of(stage(members.join(blocks, "component"), "members"))
+    full = (texts_of(stage(members.join(blocks, "component"), "members")).select("text", "node", "component", "blocks")
+            .mapInArrow(collect, "node bigint, component bigint, blocks int, elements binary"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     paired = (full.withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
