@@ -18,6 +18,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in the folder ``path``."""
+    fs, p = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     fs, src = _fs_path(spark, source)
     _, dst = _fs_path(spark, target)

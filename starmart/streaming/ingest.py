@@ -14,13 +14,16 @@ repeating rows:
 * ``start_landing_monitor``    - hourly counts of files, lines and problems.
 
 Jobs whose outcome depends on the order of lines *within* an arrival (first
-line of an order, first sighting of a customer, which copy of a line is kept)
+line of an order, first sighting of a customer)
 use ``applyInPandasWithState``: the rows of one key in one micro-batch are
 sorted by landing time, file and line before the state is consulted.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,16 +32,16 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from starmart import schemas
 from starmart.functions.dates import date_key
 from starmart.operators.broadcast import broadcast_if_small
+from starmart.operators.first import first_by
 from starmart.plans.builders import DEFAULT_SEED, batch_store_id
 from starmart.plans.landing import validate_lines
-from starmart.sources.files import delete_own, path_exists, replace_table
+from starmart.sources.files import delete_own, folder_names, path_exists, replace_table
 from starmart.sources.landed import TEXT_COLUMNS, eligible_file, scan_landed_lines
 
 ARRIVAL_ORDER = ["loaded_at", "source_file", "source_line"]
 LINE_COLUMNS = schemas.column_names(schemas.LANDED_LINES)
 DEDUPE_WINDOW_DAYS = 30
 LATE_AFTER_DAYS = 7
-_MS_PER_DAY = 86_400_000
 
 
 def landed_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -54,10 +57,6 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
     return w.trigger(**(trigger or {"availableNow": True}))
 
 
-def _epoch_ms(series: pd.Series) -> pd.Series:
-    return (series - pd.Timestamp(0)) // pd.Timedelta(milliseconds=1)
-
-
 def _first_row(rows: pd.DataFrame, values: list[str]) -> pd.DataFrame:
     """The first row by landing time, file and line; rows tied there are ordered by
     ``values`` with nulls first, as the batch builders break such ties."""
@@ -188,6 +187,7 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 REGION_SCHEMA = "order_day date, region string, revenue decimal(28,4), lines bigint"
+PROGRESS_SCHEMA = "loaded_at timestamp_ntz, max_day date"
 
 
 def _latest_batch_before(spark: SparkSession, out: str, batch_id: int) -> int | None:
@@ -199,8 +199,9 @@ def _latest_batch_before(spark: SparkSession, out: str, batch_id: int) -> int |
         return batch_id - 1
     if not path_exists(spark, progress):
         return None
-    return (spark.read.parquet(progress).where(F.col("batch_id") < F.lit(batch_id))
-            .agg(F.max("batch_id")).first()[0])
+    started = [int(name.split("=", 1)[1]) for name in folder_names(spark, progress) if name.startswith("batch_id=")]
+    return max((n for n in started if n < batch_id and path_exists(spark, f"{_batch_folder(progress, n)}/_SUCCESS")),
+               default=None)
 
 
 def _state_after(spark: SparkSession, out: str, batch_id: int | None, schema: str) -> DataFrame:
@@ -217,32 +218,30 @@ def daily_region_batch(out: str, late_after_days: int = LATE_AFTER_DAYS):
         valid = (validate_lines(scan_landed_lines(batch)).where(F.col("reason").isNull())
                  .select(*LINE_COLUMNS, "order_day", "sales_value"))
         previous = _latest_batch_before(spark, out, batch_id)
-        prior = None
-        if previous is not None:
-            prior = (spark.read.parquet(_batch_folder(f"{out}/_progress", previous))
-                     .agg(F.max("max_day")).first()[0])
-        # One row per arrival of this micro-batch: the latest order day of all earlier arrivals.
-        arrivals = valid.groupBy("loaded_at").agg(F.max("order_day").alias("_arrival_max"))
+        # Latest order day per arrival: this micro-batch's arrivals, the newest one so far, which may
+        # go on in this micro-batch, and all before that one as a single row without landing time.
+        so_far = spark.createDataFrame([], PROGRESS_SCHEMA) if previous is None else \
+            spark.read.schema(PROGRESS_SCHEMA).parquet(_batch_folder(f"{out}/_progress", previous))
+        arrivals = (valid.select("loaded_at", F.col("order_day").alias("max_day")).unionByName(so_far)
+                    .groupBy("loaded_at").agg(F.max("max_day").alias("max_day")))
         earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        marks = arrivals.select(
-            "loaded_at",
-            F.date_sub(F.greatest(F.max("_arrival_max").over(earlier), F.lit(prior).cast("date")),
-                       late_after_days).alias("_watermark")).persist()
-        tagged = valid.join(broadcast_if_small(marks), "loaded_at").withColumn(
+        marks = arrivals.select("loaded_at", "max_day", F.max("max_day").over(earlier).alias("_before"),
+                                F.date_sub(F.max("max_day").over(earlier), late_after_days).alias("_watermark")).persist()
+        tagged = valid.join(broadcast_if_small(marks.select("loaded_at", "_watermark")), "loaded_at").withColumn(
             "_late", F.coalesce(F.col("order_day") < F.col("_watermark"), F.lit(False))).persist()
         tagged.where("_late").select(*LINE_COLUMNS, "order_day") \
             .write.mode("overwrite").parquet(_batch_folder(f"{out}/late_lines", batch_id))
         counted = (tagged.where(~F.col("_late")).groupBy("order_day", "region")
                    .agg(F.sum("sales_value").alias("revenue"), F.count(F.lit(1)).alias("lines")))
-        newest = tagged.agg(F.max("order_day")).first()[0]
-        latest = max([d for d in (prior, newest) if d is not None], default=None)
-        # Open days so far plus this batch's counts; days before the new watermark
-        # can receive no more lines, so they are emitted once and leave the state.
+        newest = marks.orderBy(F.desc("loaded_at")).first()
+        before = newest["_before"] if newest else None
+        # Open days so far plus this batch's counts; days before the newest arrival's
+        # watermark can receive no more lines, so they are emitted once and leave the state.
         merged = (_state_after(spark, out, previous, REGION_SCHEMA).unionByName(counted)
                   .groupBy("order_day", "region")
                   .agg(F.sum("revenue").cast("decimal(28,4)").alias("revenue"),
                        F.sum("lines").cast("bigint").alias("lines"))).persist()
-        closing = (F.col("order_day") < F.date_sub(F.lit(latest), late_after_days)) if latest is not None \
+        closing = (F.col("order_day") < F.date_sub(F.lit(before), late_after_days)) if before is not None \
             else F.lit(False)
         merged.where(closing).write.mode("overwrite").parquet(_batch_folder(f"{out}/closed_days", batch_id))
         merged.where(~closing).write.mode("overwrite").parquet(_batch_folder(f"{out}/_open_days", batch_id))
@@ -250,7 +249,8 @@ def daily_region_batch(out: str, late_after_days: int = LATE_AFTER_DAYS):
         tagged.unpersist()
         marks.unpersist()
         # Written last: a replayed batch finds the progress of the batch before it.
-        spark.createDataFrame([(latest,)], "max_day date").write.mode("overwrite") \
+        progress = [(None, before), (newest["loaded_at"], newest["max_day"])] if newest else []
+        spark.createDataFrame(progress, PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite") \
             .parquet(_batch_folder(f"{out}/_progress", batch_id))
 
     return step
@@ -262,7 +262,8 @@ def start_daily_region_sales(lines: DataFrame, out: str, checkpoint: str,
 
     An arrival's watermark is the latest order day of all earlier arrivals
     minus 7 days; its lines dated before the watermark are late and go to
-    ``late_lines``.  Spark's own watermark advances per micro-batch and drops
+    ``late_lines``.  Lines of equal ``loaded_at`` are one arrival, also when
+    they come in several micro-batches.  Spark's own watermark advances per micro-batch and drops
     late rows without a trace, so the watermark is kept explicitly.  The
     state is the table of still-open days only (days at or after the
     watermark), so each micro-batch touches its own lines and the few open
@@ -286,34 +287,49 @@ def late_lines(spark: SparkSession, out: str) -> DataFrame:
 
 # Re-delivered copies --------------------------------------------------------
 
-def _copy_filter(window_ms: int):
-    window = pd.Timedelta(milliseconds=window_ms)
+def line_dedupe_batch(out: str, window_days: int = DEDUPE_WINDOW_DAYS):
+    """The ``foreachBatch`` step of ``start_line_dedupe``."""
+    position = "struct<loaded_at:timestamp_ntz,source_file:string,source_line:bigint>"
+    keep = F.expr(f"""aggregate(
+        array_sort(positions),
+        named_struct('last', last, 'kept', cast(array() AS array<{position}>)),
+        (seen, p) -> if(seen.last IS NULL OR p.loaded_at > seen.last + INTERVAL '{int(window_days)}' DAY,
+                        named_struct('last', p.loaded_at, 'kept', concat(seen.kept, array(p))), seen),
+        seen -> seen.kept)""")
 
-    def keep(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        # Copies share every business column (the key); only their positions
-        # differ, so just the positions of a key's copies are gathered and sorted.
-        positions = sorted(p for b in batches for p in b[ARRIVAL_ORDER].itertuples(index=False, name=None))
-        if not positions:
-            return
-        last = pd.Timestamp(state.get[0], unit="ms") if state.exists else None
-        kept = []
-        for loaded_at, source_file, source_line in positions:
-            if last is None or loaded_at - last > window:
-                kept.append((loaded_at, source_file, source_line))
-                last = loaded_at
-        last_ms = int((last - pd.Timestamp(0)) // pd.Timedelta(milliseconds=1))
-        state.update((last_ms,))
-        state.setTimeoutTimestamp(last_ms + window_ms + 1)
-        if kept:
-            out = {column: [value] * len(kept) for column, value in zip(TEXT_COLUMNS, key)}
-            out["source_file"] = [k[1] for k in kept]
-            out["source_line"] = [k[2] for k in kept]
-            out["loaded_at"] = [k[0] for k in kept]
-            yield pd.DataFrame(out, columns=LINE_COLUMNS)
-    return keep
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # Of copies that landed together only the first can be kept, so a line repeated very often
+        # leaves one row per landing time.
+        firsts = first_by(scan_landed_lines(batch), [*TEXT_COLUMNS, "loaded_at"], ["source_file", "source_line"],
+                          ["source_file", "source_line"]).persist()
+        since = firsts.agg(F.min("loaded_at") - F.expr(f"INTERVAL '{int(window_days)}' DAY")).first()[0]
+        emitted = (_emitted_lines(spark, out).where(F.col("batch_id") < F.lit(batch_id))
+                   .where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")))
+        keys = broadcast_if_small(firsts.select(*[F.col(c).alias(f"_{c}") for c in TEXT_COLUMNS]).distinct())
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TEXT_COLUMNS])
+        known = emitted.join(keys, same, "left_semi").groupBy(*TEXT_COLUMNS).agg(F.max("loaded_at").alias("last"))
+        rows = firsts.select(*TEXT_COLUMNS, F.struct("loaded_at", "source_file", "source_line").alias("position"))
+        kept = (rows.unionByName(known, allowMissingColumns=True).groupBy(*TEXT_COLUMNS)
+                .agg(F.max("last").alias("last"), F.collect_list("position").alias("positions"))
+                .select(*TEXT_COLUMNS, F.explode(keep).alias("p"))
+                .select(*TEXT_COLUMNS, "p.source_file", "p.source_line", "p.loaded_at"))
+        kept.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+        firsts.unpersist()
+
+    return step
+
+
+def _emitted_lines(spark: SparkSession, out: str) -> DataFrame:
+    schema = schemas.struct_type(schemas.LANDED_LINES + ", batch_id bigint")
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out)
+
+
+def deduped_lines(spark: SparkSession, out: str) -> DataFrame:
+    """The lines emitted so far by ``start_line_dedupe``."""
+    return _emitted_lines(spark, out).select(*LINE_COLUMNS)
 
 
 def start_line_dedupe(lines: DataFrame, out: str, checkpoint: str, window_days: int = DEDUPE_WINDOW_DAYS,
@@ -321,16 +337,13 @@ def start_line_dedupe(lines: DataFrame, out: str, checkpoint: str, window_days:
     """Emit landed lines unless an equal line was emitted at most ``window_days`` earlier.
 
     Lines are equal when all eleven business columns agree (nulls equal).
-    Per line, the state is the landing time of its last emitted copy; it
-    expires by event-time timeout once the landing-time watermark passes
-    that time plus the window, since no later copy could then be dropped.
+    The lines emitted before are the only state: a micro-batch compares its
+    lines with those that landed at most ``window_days`` before its earliest
+    one.  A line without a copy is thus always emitted, however late its file
+    shows up.  A line that landed before an emitted copy counts as its copy.
+    Every micro-batch writes its own folder, so a replay rewrites the same rows.
     """
-    scanned = scan_landed_lines(lines).withColumn("_event", F.col("loaded_at").cast("timestamp"))
-    kept = (scanned.withWatermark("_event", "0 seconds").groupBy(*TEXT_COLUMNS)
-            .applyInPandasWithState(_copy_filter(window_days * _MS_PER_DAY),
-                                    schemas.struct_type(schemas.LANDED_LINES), "last_ms long", "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-    return _writer(kept, checkpoint, trigger).format("parquet").start(out)
+    return _writer(lines, checkpoint, trigger).foreachBatch(line_dedupe_batch(out, window_days)).start()
 
 
 # First sighting of each customer --------------------------------------------

@@ -69,7 +69,7 @@ def test_copies_within_thirty_days_are_dropped(spark, tmp_path):
     out = str(tmp_path / "out")
     run(ingest.start_line_dedupe(ingest.landed_line_stream(spark, str(tmp_path / "landing")), out,
                                  str(tmp_path / "checkpoint")))
-    got = sorted((r.order_id, r.source_file) for r in spark.read.parquet(out).collect())
+    got = sorted((r.order_id, r.source_file) for r in ingest.deduped_lines(spark, out).collect())
     assert got == [("O-1", "f0.csv"), ("O-1", "f40.csv"), ("O-1", "f81.csv"), ("O-2", "f20.csv")]
 
 
@@ -91,3 +91,31 @@ def test_fact_stream_keeps_first_line_across_restart(spark, tmp_path):
     rows = [(r.sale_id, r.product_id, float(r.total_sale_amount), r.store_id) for r in spark.read.parquet(fact).collect()]
     assert rows == [("O-1", "P-2", 2.0, 4)]
     assert [(r.order_id, r.reason) for r in spark.read.parquet(quarantine).collect()] == [("O-2", "bad_date")]
+
+
+def test_lines_without_copy_are_kept_however_their_files_arrive(spark, tmp_path):
+    t = dt.datetime(2021, 1, 10)
+    # Made-up lines: four files of one landing time, then one that landed earlier but shows up last.
+    arrivals = [[line(f"O-{i}", "2020-12-30", "10", "East", f"f{i}.csv", 2, t)] for i in range(4)]
+    arrivals.append([line("O-9", "2020-12-30", "10", None, "f9.csv", 2, t - dt.timedelta(days=60)),
+                     line("O-9", "2020-12-30", "10", None, "f9.csv", 3, t - dt.timedelta(days=60))])
+    stage(str(tmp_path / "landing"), arrivals)
+    out = str(tmp_path / "out")
+    run(ingest.start_line_dedupe(ingest.landed_line_stream(spark, str(tmp_path / "landing")), out,
+                                 str(tmp_path / "checkpoint")))
+    got = sorted((r.order_id, r.source_line) for r in ingest.deduped_lines(spark, out).collect())
+    assert got == [("O-0", 2), ("O-1", 2), ("O-2", 2), ("O-3", 2), ("O-9", 2)]
+
+
+def test_one_arrival_may_span_micro_batches(spark, tmp_path):
+    t = dt.datetime(2021, 2, 1)
+    arrivals = [[line("O-1", "2021-01-30", "10", "East", "a.csv", 2, t)],
+                [line("O-2", "2021-01-02", "20", "East", "b.csv", 2, t)],
+                [line("O-3", "2021-01-02", "5", "East", "c.csv", 2, t + dt.timedelta(days=1))]]
+    stage(str(tmp_path / "landing"), arrivals)
+    out = str(tmp_path / "out")
+    run(ingest.start_daily_region_sales(ingest.landed_line_stream(spark, str(tmp_path / "landing")), out,
+                                        str(tmp_path / "checkpoint")))
+    totals = {(r.order_day.isoformat(), float(r.revenue), r.lines) for r in ingest.daily_region_sales(spark, out).collect()}
+    assert totals == {("2021-01-30", 10.0, 1), ("2021-01-02", 20.0, 1)}
+    assert [r.order_id for r in ingest.late_lines(spark, out).collect()] == ["O-3"]
