@@ -242,13 +242,14 @@ def extend_inventory(spark: SparkSession, wh: Warehouse, new_stores: int = 10, r
     if wh.read("dim_product").where(F.col("product_id").isNotNull()).isEmpty():
         raise ValueError("cannot draw products from an empty product dimension")
     top_store = wh.read("dim_store").agg(F.max("store_id")).first()[0] or 0
-    stores = generators.generate_stores(spark, new_stores, lo=top_store + 1, hi=top_store + 1000, seed=seed)
+    stores = generators.generate_stores(spark, new_stores, lo=top_store + 1, hi=top_store + max(1000, 2 * new_stores),
+                                        seed=seed)
     if new_stores:
         wh.append("dim_store", stores)
     top_reading = wh.read("fact_inventory").agg(F.max("inventory_id")).first()[0] or 0
     stock = generators.generate_inventory(
         spark, wh.read("dim_product"), wh.read("dim_store"), readings, lo=top_reading + 1,
-        hi=top_reading + 10_000, as_of=as_of, min_stock=1, seed=seed)
+        hi=top_reading + max(10_000, 2 * readings), as_of=as_of, min_stock=1, seed=seed)
     stock = stock.checkpoint(eager=True)
     wh.append("fact_inventory", stock)
     return stock
@@ -293,7 +294,7 @@ def write_fact_sales_by_year(fact: DataFrame, path: str, writers_per_year: int |
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(spread_over))
     (with_year.repartition("sale_year", spread).sortWithinPartitions("sale_year", "time_id")
      .write.partitionBy("sale_year").parquet(path))
-    stored = fact.sparkSession.read.parquet(path)
+    stored = fact.sparkSession.read.schema(with_year.schema).parquet(path)
     return stored.groupBy("sale_year").agg(F.count(F.lit(1)).alias("rows"))
 
 

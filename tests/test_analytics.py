@@ -177,3 +177,14 @@ def test_segments_and_forecast_shapes(spark, data_dir):
     fc = analytics.demand_forecast(fact, wh.read("dim_time")).collect()
     keys = [(r.product_id, r.store_id) for r in fc]
     assert len(keys) == len(set(keys)) and all(r.forecast_units >= 0 for r in fc)
+
+
+def test_forecast_leaves_out_the_running_month(spark):
+    sales = [("P-1", 20210105, 1), ("P-1", 20210205, 2), ("P-1", 20210331, 3), ("P-1", 20210402, 100), (None, 20210331, 9)]
+    fact = spark.createDataFrame([(p, 1, t, q) for p, t, q in sales],
+                                 "product_id string, store_id bigint, time_id int, quantity_sold int")
+    time = fact.selectExpr("time_id", "to_date(cast(time_id AS string), 'yyyyMMdd') AS cal_date")
+    row, = analytics.demand_forecast(fact, time, history_months=3).collect()
+    # The line through 1, 2, 3 goes on to 4; the mean of the three is 2.
+    assert (row.product_id, str(row.forecast_month), row.history_units, row.last_month_units) == ("P-1", "2021-04-01", 6, 3)
+    assert abs(row.forecast_units - 3) < 1e-9 and abs(row.trend_slope - 1) < 1e-9

@@ -150,3 +150,14 @@ def test_extend_inventory(spark, data_dir, tmp_path):
     assert all(1 <= r.stock_level <= 500 for r in added)
     known = {r.store_id for r in base.read("dim_store").collect()} | {r.store_id for r in new_stores}
     assert all(r.store_id in known for r in added)
+
+
+def test_inventory_grows_by_any_number_of_readings(spark, data_dir, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), read_through=[f"{data_dir}/sf0.001"])
+    stock = loads.extend_inventory(spark, wh, new_stores=1, readings=10_500)
+    assert stock.select("inventory_id").distinct().count() == 10_500
+
+
+def test_year_folders_of_an_empty_fact(spark, tmp_path):
+    fact = Warehouse(spark, str(tmp_path / "none")).read("fact_sales")
+    assert loads.write_fact_sales_by_year(fact, str(tmp_path / "years")).collect() == []
