@@ -12,9 +12,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from starmart.plans import analytics, audits, builders, generators, inventory, landing, loads, reports
+from starmart.plans import (analytics, audits, builders, cube, generators, inventory, landed_history, landing, loads,
+                            reports, stockouts)
 
-MODULES = [reports, audits, inventory, landing, builders, generators, loads, analytics]
+MODULES = [reports, audits, inventory, landing, builders, generators, loads, analytics, stockouts, cube,
+           landed_history]
 
 
 def jobs() -> dict:
