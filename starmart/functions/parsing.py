@@ -19,10 +19,10 @@ def quantity_sql(column: str) -> str:
     return f"CASE WHEN {t} RLIKE {literal(QUANTITY_TEXT)} THEN try_cast({t} AS INT) END"
 
 
-def sales_sql(column: str) -> str:
-    """SQL: trimmed sales text as ``decimal(18,4)``; null when absent or malformed."""
+def sales_sql(column: str, type_name: str = "DECIMAL(18,4)") -> str:
+    """SQL: trimmed sales text as a decimal; null when absent, malformed or too wide for the type."""
     t = f"trim({ident(column)})"
-    return f"CASE WHEN {t} RLIKE {literal(SALES_TEXT)} THEN try_cast({t} AS DECIMAL(18,4)) END"
+    return f"CASE WHEN {t} RLIKE {literal(SALES_TEXT)} THEN try_cast({t} AS {type_name}) END"
 
 
 def parse_quantity(column: str) -> Column:
@@ -31,3 +31,8 @@ def parse_quantity(column: str) -> Column:
 
 def parse_sales(column: str) -> Column:
     return F.expr(sales_sql(column))
+
+
+def parse_revenue(column: str) -> Column:
+    """Like ``parse_sales``, for sums: also amounts that are wider than a stored sale's."""
+    return F.expr(sales_sql(column, "DECIMAL(28,4)"))

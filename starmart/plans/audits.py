@@ -26,18 +26,13 @@ def orphan_sales_audit(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
     """Sales that a dimension join drops, per dimension and key value.
 
     A sale is orphaned in a dimension when its key is null or matches no
-    stored key.  The fact is read once: one aggregation by grouping sets
-    yields per-key row counts and amounts for all four keys, and only those
-    small per-key tables meet the dimensions.
+    stored key.  Each dimension takes one grouped sum over its key and the
+    amounts, combined map-side, and only those per-key rows meet the dimension.
     """
-    keys = [key for _, key, _ in DIMENSION_KEYS]
-    per_key = (fact.select(*[F.col(k).cast("string").alias(k) for k in keys], "total_sale_amount")
-               .groupingSets([[k] for k in keys], *keys)
-               .agg(F.count(F.lit(1)).alias("sale_rows"), F.sum("total_sale_amount").alias("amount"),
-                    *[F.grouping(k).alias(f"_g_{k}") for k in keys]))
     parts = []
     for dimension, key, table in DIMENSION_KEYS:
-        rows = per_key.where(F.col(f"_g_{key}") == 0).select(F.col(key).alias("key_value"), "sale_rows", "amount")
+        rows = fact.groupBy(F.col(key).cast("string").alias("key_value")).agg(
+            F.count(F.lit(1)).alias("sale_rows"), F.sum("total_sale_amount").alias("amount"))
         stored = dims[table].select(F.col(key).cast("string").alias("key_value")).where(F.col("key_value").isNotNull())
         orphans = rows.join(stored, "key_value", "left_anti")
         parts.append(orphans.select(F.lit(dimension).alias("dimension"), "key_value", "sale_rows",

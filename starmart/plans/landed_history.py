@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from starmart.functions.parsing import parse_revenue
 from starmart.operators.first import first_by
 from starmart.plans.landing import SOURCE_ORDER, dedupe_lines, valid_lines
 from starmart.sources.landed import scan_landed_lines
@@ -23,11 +24,11 @@ def reconcile_landed_orders(scanned: DataFrame, fact: DataFrame) -> DataFrame:
     than a join of two grouped tables.
     """
     landed = valid_lines(dedupe_lines(scanned)).select(
-        "order_id", F.lit(1).alias("landed"), F.lit(0).alias("stored"), F.col("sales_value").alias("landed_amount"),
+        "order_id", F.lit(1).alias("landed"), F.lit(0).alias("stored"), parse_revenue("sales").alias("landed_amount"),
         F.lit(None).cast("decimal(18,4)").alias("stored_amount"))
     stored = fact.select(
         F.col("sale_id").alias("order_id"), F.lit(0).alias("landed"), F.lit(1).alias("stored"),
-        F.lit(None).cast("decimal(18,4)").alias("landed_amount"), F.col("total_sale_amount").alias("stored_amount"))
+        F.lit(None).cast("decimal(28,4)").alias("landed_amount"), F.col("total_sale_amount").alias("stored_amount"))
 
     def total(amount: str):
         return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,4)")

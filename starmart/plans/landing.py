@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.functions.dates import parse_order_day
-from starmart.functions.parsing import SALES_TEXT, parse_quantity, parse_sales
+from starmart.functions.parsing import SALES_TEXT, parse_quantity, parse_revenue, parse_sales
 from starmart.functions.sql import literal
 from starmart.operators.first import first_by
 from starmart.sources.landed import TEXT_COLUMNS, scan_landed_lines
@@ -78,7 +78,7 @@ def landed_sales_by_region(valid: DataFrame) -> DataFrame:
     """Revenue, lines and distinct orders per region and order month of valid lines."""
     return (valid
             .groupBy("region", F.year("order_day").alias("year"), F.month("order_day").alias("month"))
-            .agg(F.sum("sales_value").cast("decimal(28,4)").alias("revenue"),
+            .agg(F.sum(parse_revenue("sales")).cast("decimal(28,4)").alias("revenue"),
                  F.count(F.lit(1)).alias("lines"),
                  F.countDistinct("order_id").alias("orders")))
 
@@ -89,7 +89,7 @@ def order_size_distribution(scanned: DataFrame) -> DataFrame:
     Works on distinct valid lines.  ``first_line_revenue`` is what a load that
     keeps only each order's first line (by file, then line) would store.
     """
-    lines = valid_lines(dedupe_lines(scanned))
+    lines = valid_lines(dedupe_lines(scanned)).withColumn("sales_value", parse_revenue("sales"))
     per_order = (lines.groupBy("order_id")
                  .agg(F.count(F.lit(1)).alias("n_lines"),
                       F.sum("sales_value").alias("revenue"),

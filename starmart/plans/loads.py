@@ -8,16 +8,18 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from starmart import schemas
+from starmart.functions.dates import calendar_columns, date_key, day_from_key
 from starmart.operators.broadcast import broadcast_if_small
 from starmart.plans import builders, generators, reports
 from starmart.plans.landing import rejected_lines, validate_lines, valid_lines
-from starmart.session import checkpoint_root, scratch_path
-from starmart.sources.files import path_exists, replace_table
+from starmart.session import checkpoint_root, scratch_path, stage
+from starmart.sources.files import path_exists
 from starmart.sources.landed import scan_landed_lines
 from starmart.warehouse import Warehouse
 
@@ -125,7 +127,7 @@ def upsert_dimension(spark: SparkSession, lines: DataFrame, wh: Warehouse, kind:
     """
     checkpoint_root(spark)
     table = f"dim_{kind}"
-    new_rows = new_dimension_rows(valid_lines(scan_landed_lines(lines)), wh.read(table), kind, seed)
+    new_rows = new_dimension_rows(valid_lines(scan_landed_lines(lines)), wh.read_or_empty(table), kind, seed)
     new_rows = new_rows.checkpoint(eager=True)
     if not new_rows.isEmpty():
         wh.append(table, new_rows)
@@ -174,10 +176,10 @@ def incremental_load(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_i
     store = builders.batch_store_id(seed, run_id) if store_id is None else store_id
     firsts = builders.first_lines_per_order(valid, ["loaded_at", "source_file", "source_line"])
     new_sales = builders.fact_columns(firsts, store).join(
-        wh.read("fact_sales").select("sale_id").where(F.col("sale_id").isNotNull()), "sale_id", "left_anti")
+        wh.read_or_empty("fact_sales").select("sale_id").where(F.col("sale_id").isNotNull()), "sale_id", "left_anti")
     new_sales = new_sales.checkpoint(eager=True)
-    new_customers = new_dimension_rows(valid, wh.read("dim_customer"), "customer", seed).checkpoint(eager=True)
-    new_products = new_dimension_rows(valid, wh.read("dim_product"), "product", seed).checkpoint(eager=True)
+    new_customers = new_dimension_rows(valid, wh.read_or_empty("dim_customer"), "customer", seed).checkpoint(eager=True)
+    new_products = new_dimension_rows(valid, wh.read_or_empty("dim_product"), "product", seed).checkpoint(eager=True)
     for table, rows in (("dim_customer", new_customers), ("dim_product", new_products), ("fact_sales", new_sales)):
         if not rows.isEmpty():
             wh.append(table, rows)
@@ -239,16 +241,16 @@ def extend_inventory(spark: SparkSession, wh: Warehouse, new_stores: int = 10, r
     Returns the appended readings.
     """
     checkpoint_root(spark)
-    if wh.read("dim_product").where(F.col("product_id").isNotNull()).isEmpty():
+    if wh.read_or_empty("dim_product").where(F.col("product_id").isNotNull()).isEmpty():
         raise ValueError("cannot draw products from an empty product dimension")
-    top_store = wh.read("dim_store").agg(F.max("store_id")).first()[0] or 0
+    top_store = wh.read_or_empty("dim_store").agg(F.max("store_id")).first()[0] or 0
     stores = generators.generate_stores(spark, new_stores, lo=top_store + 1, hi=top_store + max(1000, 2 * new_stores),
                                         seed=seed)
     if new_stores:
         wh.append("dim_store", stores)
-    top_reading = wh.read("fact_inventory").agg(F.max("inventory_id")).first()[0] or 0
+    top_reading = wh.read_or_empty("fact_inventory").agg(F.max("inventory_id")).first()[0] or 0
     stock = generators.generate_inventory(
-        spark, wh.read("dim_product"), wh.read("dim_store"), readings, lo=top_reading + 1,
+        spark, wh.read_or_empty("dim_product"), wh.read_or_empty("dim_store"), readings, lo=top_reading + 1,
         hi=top_reading + max(10_000, 2 * readings), as_of=as_of, min_stock=1, seed=seed)
     stock = stock.checkpoint(eager=True)
     wh.append("fact_inventory", stock)
@@ -258,7 +260,7 @@ def extend_inventory(spark: SparkSession, wh: Warehouse, new_stores: int = 10, r
 def empty_tables(wh: Warehouse, tables: list[str] | None = None) -> DataFrame:
     """One ``(table_name, is_empty)`` row per table; each check reads at most one row."""
     names = tables or ["dim_customer", "dim_product", "dim_store", "dim_time", "fact_sales", "fact_inventory"]
-    return wh.spark.createDataFrame([(t, wh.read(t).isEmpty()) for t in names],
+    return wh.spark.createDataFrame([(t, wh.read_or_empty(t).isEmpty()) for t in names],
                                     "table_name string, is_empty boolean")
 
 
@@ -274,8 +276,38 @@ def dedupe_dim_time(time: DataFrame) -> DataFrame:
 
 def repair_table(wh: Warehouse, table: str, repair) -> DataFrame:
     """Replace ``table`` of ``wh`` by ``repair(stored rows)``, atomically; returns the new rows."""
-    replace_table(repair(wh.read(table)), wh.path(table))
-    return wh.spark.read.parquet(wh.path(table))
+    wh.replace(table, repair(wh.read(table)))
+    return wh.read(table)
+
+
+def repair_dimensions(wh: Warehouse, sales: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Make every filled key of ``sales`` and ``inventory`` match exactly one row of its dimension.
+
+    Of rows that share a key, one stays as it is.  A key without a row gets one
+    with a placeholder name, or with the day's calendar columns; a ``time_id``
+    that names no day gets none.  Returns one row per dimension with its rows
+    before, removed, added and after.  A second run changes nothing.
+    """
+    counts = []
+    for table in ("dim_customer", "dim_product", "dim_store", "dim_time"):
+        stored = wh.read(table)
+        key, name = stored.columns[:2]
+        kept = stored.dropDuplicates([key])
+        used = [facts.select(key).where(F.col(key).isNotNull()).distinct()
+                for facts in (sales, inventory) if key in facts.columns]
+        missing = reduce(DataFrame.union, used).distinct().join(stored.select(key), key, "left_anti")
+        if table == "dim_time":
+            day = day_from_key(F.col(key))
+            added = missing.where(date_key(day) == F.col(key)).select(*calendar_columns(day))
+        else:
+            added = missing.withColumn(name, F.concat(F.lit("Unknown "), F.col(key).cast("string")))
+        added = stage(added, f"added-{table}")
+        before, new, unique = stored.count(), added.count(), kept.count()
+        if new or unique < before:
+            wh.replace(table, kept.unionByName(added, allowMissingColumns=True))
+        counts.append((table, before, before - unique, new, unique + new))
+    return wh.spark.createDataFrame(
+        counts, "table_name string, rows_before bigint, rows_removed bigint, rows_added bigint, rows_after bigint")
 
 
 def write_fact_sales_by_year(fact: DataFrame, path: str, writers_per_year: int | None = None) -> DataFrame:
@@ -341,7 +373,7 @@ def run_incremental_csv_load(spark: SparkSession, root: str, first_files: int =
     lines = Warehouse(spark, root).read("order_lines")
     incremental_load(spark, lines, wh, run_id="run-first", max_files=first_files)
     load_all_pending(spark, lines, wh, max_files=max_files)
-    return Warehouse(spark, wh.root).read("fact_sales")
+    return Warehouse(spark, wh.root).read_or_empty("fact_sales")
 
 
 def _run_upsert(spark: SparkSession, root: str, kind: str) -> DataFrame:
@@ -349,7 +381,7 @@ def _run_upsert(spark: SparkSession, root: str, kind: str) -> DataFrame:
     lines = Warehouse(spark, root).read("order_lines")
     upsert_dimension(spark, lines, wh, kind)
     upsert_dimension(spark, lines, wh, kind)
-    return Warehouse(spark, wh.root).read(f"dim_{kind}")
+    return Warehouse(spark, wh.root).read_or_empty(f"dim_{kind}")
 
 
 def run_upsert_dim_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -380,6 +412,13 @@ def run_dedupe_dim_time(spark: SparkSession, root: str) -> DataFrame:
     return repair_table(target, "dim_time", dedupe_dim_time)
 
 
+def run_repair_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    stored, target = Warehouse(spark, root), Warehouse(spark, scratch_path(spark, "repair-dimensions"))
+    for table in ("dim_customer", "dim_product", "dim_store", "dim_time"):
+        target.append(table, stored.read(table))
+    return repair_dimensions(target, stored.read("fact_sales"), stored.read("fact_inventory"))
+
+
 def run_write_fact_sales_by_year(spark: SparkSession, root: str) -> DataFrame:
     return write_fact_sales_by_year(Warehouse(spark, root).read("fact_sales"),
                                     scratch_path(spark, "fact-by-year"))

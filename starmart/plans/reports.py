@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from starmart.operators.broadcast import broadcast_if_small
 from starmart.operators.topk import top_k_per_group
 from starmart.warehouse import Warehouse
 
@@ -70,6 +71,16 @@ def _by_day(fact: DataFrame, time: DataFrame, *cols: str) -> DataFrame:
     return per_day.join(time.select("time_id", *cols), "time_id")
 
 
+def sales_by_period(fact: DataFrame, time: DataFrame, key: str, *period: str) -> DataFrame:
+    """Sums per ``key`` and calendar ``period``.
+
+    Few sales share both a key and a day, so the small calendar is joined first
+    and the sums are taken per period, which leaves far fewer rows to shuffle.
+    """
+    days = broadcast_if_small(time.select("time_id", *period))
+    return sales_by_keys(fact.join(days, "time_id"), [key, *period])
+
+
 def sales_by_year(fact: DataFrame, time: DataFrame) -> DataFrame:
     """``(year, total_sales)`` in year order."""
     return (_by_day(fact, time, "year").groupBy("year").agg(_total().alias("total_sales"))
@@ -145,10 +156,9 @@ def sales_by_store(fact: DataFrame, store: DataFrame) -> DataFrame:
 
 def sales_by_category_month(fact: DataFrame, product: DataFrame, time: DataFrame) -> DataFrame:
     """Totals and pairing counts per (category, year, month)."""
-    per_pair = sales_by_keys(fact, ["product_id", "time_id"])
-    return (per_pair.join(product.select("product_id", F.col("product_category").alias("category")),
-                          "product_id")
-            .join(time.select("time_id", "year", "month"), "time_id")
+    per_month = sales_by_period(fact, time, "product_id", "year", "month")
+    return (per_month.join(product.select("product_id", F.col("product_category").alias("category")),
+                           "product_id")
             .groupBy("category", "year", "month")
             .agg(_total().alias("total_sales"), F.sum("_rows").cast("bigint").alias("sale_rows"))
             .orderBy("year", "month", F.asc_nulls_first("category")))
@@ -197,9 +207,8 @@ def sales_by_product_id(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 def year_over_year_product_sales(fact: DataFrame, product: DataFrame, time: DataFrame) -> DataFrame:
     """Each product name's yearly total beside the year before and the growth rate."""
-    per_pair = sales_by_keys(fact, ["product_id", "time_id"])
-    yearly = (per_pair.join(product.select("product_id", "product_name"), "product_id")
-              .join(time.select("time_id", "year"), "time_id")
+    per_year = sales_by_period(fact, time, "product_id", "year")
+    yearly = (per_year.join(product.select("product_id", "product_name"), "product_id")
               .groupBy("product_name", "year").agg(_total().alias("total_sales")))
     prior = yearly.select(F.col("product_name").alias("p_name"), (F.col("year") + 1).alias("p_year"),
                           F.col("total_sales").alias("prior_sales"))
@@ -222,9 +231,8 @@ def customer_lifetime_totals(fact: DataFrame) -> DataFrame:
 
 def top_customers_per_year(fact: DataFrame, customer: DataFrame, time: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` customer names with the largest totals in each year."""
-    per_pair = sales_by_keys(fact, ["customer_id", "time_id"])
-    totals = (per_pair.join(customer.select("customer_id", "customer_name"), "customer_id")
-              .join(time.select("time_id", "year"), "time_id")
+    per_year = sales_by_period(fact, time, "customer_id", "year")
+    totals = (per_year.join(customer.select("customer_id", "customer_name"), "customer_id")
               .groupBy("year", "customer_name").agg(_total().alias("total_sales"))
               .where(F.col("total_sales").isNotNull()))
     ranked = top_k_per_group(totals, ["year"], _largest_first("total_sales", "customer_name"), k)

@@ -1,16 +1,22 @@
 """A warehouse is a folder of Parquet tables, one ``<table>.parquet`` per table.
 
-Loads only append.  A warehouse may also *read through* to other roots:
+Loads only append.  A repair writes the whole table anew as the next version,
+``<table>.v<number>.parquet``.  Readers take the newest version that Spark has
+marked as complete, so they see the old table or the new one, also after a crash.
+
+A warehouse may also *read through* to other roots:
 rows stored there count as stored rows, while appends go to this root only.
 That lets a job extend a read-only snapshot without copying it.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
-from starmart.sources.files import path_exists
+from starmart.sources.files import folder_names, path_exists
 
 
 class Warehouse:
@@ -20,20 +26,44 @@ class Warehouse:
         self.read_through = [r.rstrip("/") for r in read_through]
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}.parquet"
+        """The folder of the current version of ``table`` in this root."""
+        return self._current(self.root, table)
+
+    def _versions(self, root: str, table: str) -> list[int]:
+        names = folder_names(self.spark, root) if path_exists(self.spark, root) else []
+        found = [re.fullmatch(re.escape(table) + r"\.v(\d+)\.parquet", name) for name in names]
+        return sorted(int(m[1]) for m in found if m)
+
+    def _current(self, root: str, table: str) -> str:
+        for number in reversed(self._versions(root, table)):
+            if path_exists(self.spark, f"{root}/{table}.v{number}.parquet/_SUCCESS"):
+                return f"{root}/{table}.v{number}.parquet"
+        return f"{root}/{table}.parquet"
+
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Make ``df``, which may read the table itself, its whole content; earlier versions stay on disk."""
+        number = max(self._versions(self.root, table), default=0) + 1
+        schemas.conform(df, schemas.TABLES[table]).write.parquet(f"{self.root}/{table}.v{number}.parquet")
+
+    def read_or_empty(self, table: str) -> DataFrame:
+        """Like ``read``, but without rows when the table isn't stored yet."""
+        try:
+            return self.read(table)
+        except FileNotFoundError:
+            return self.spark.createDataFrame([], schemas.struct_type(schemas.TABLES[table]))
 
     def read(self, table: str) -> DataFrame:
-        """All stored rows of ``table`` in its fixed schema; empty when none are stored.
+        """All stored rows of ``table`` in its fixed schema; an error when there is no such table.
 
         Tables are read with their declared schema, so planning needs no
         footer reads and the scan keeps Parquet's column pruning and filter
         pushdown.
         """
         schema = schemas.struct_type(schemas.TABLES[table])
-        paths = [p for p in (f"{root}/{table}.parquet" for root in [*self.read_through, self.root])
+        paths = [p for p in (self._current(root, table) for root in [*self.read_through, self.root])
                  if path_exists(self.spark, p)]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            raise FileNotFoundError(f"no table {table} in {self.root}")
         return self.spark.read.schema(schema).parquet(*paths)
 
     def append(self, table: str, df: DataFrame) -> None:

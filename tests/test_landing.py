@@ -93,3 +93,10 @@ def test_text_ending_in_a_line_break_is_not_a_value(spark):
 
     row = spark.createDataFrame([("13\n", "2.5\n")], "q string, s string").select(parse_quantity("q"), parse_sales("s"))
     assert tuple(row.first()) == (None, None)
+
+
+def test_wide_amounts_count_as_revenue(spark):
+    # Made-up line with an amount of sixteen whole digits.
+    row = ("O-1", "1/4/2020", "C-1", "A", "P-1", "B", "C", "D", "1", "1234567890123456.5", "West", "a.csv", 2, None)
+    scanned = spark.createDataFrame([row], schemas.struct_type(schemas.LANDED_LINES))
+    assert str(landing.landed_sales_by_region(landing.valid_lines(scanned)).first().revenue) == "1234567890123456.5000"

@@ -159,5 +159,36 @@ def test_inventory_grows_by_any_number_of_readings(spark, data_dir, tmp_path):
 
 
 def test_year_folders_of_an_empty_fact(spark, tmp_path):
-    fact = Warehouse(spark, str(tmp_path / "none")).read("fact_sales")
+    fact = Warehouse(spark, str(tmp_path / "none")).read_or_empty("fact_sales")
     assert loads.write_fact_sales_by_year(fact, str(tmp_path / "years")).collect() == []
+
+
+def test_repaired_dimensions_match_every_sale_once(spark, data_dir, tmp_path):
+    stored, wh = Warehouse(spark, f"{data_dir}/odd"), Warehouse(spark, str(tmp_path))
+    for table in ("dim_customer", "dim_product", "dim_store", "dim_time"):
+        wh.append(table, stored.read(table))
+    sales, stock = stored.read("fact_sales"), stored.read("fact_inventory")
+    first = loads.repair_dimensions(wh, sales, stock).collect()
+    assert all(r.rows_after == r.rows_before - r.rows_removed + r.rows_added for r in first)
+    for row in first:
+        keys = [r[0] for r in wh.read(row.table_name).collect()]
+        assert len(keys) == len(set(keys)) == row.rows_after
+    product = wh.read("dim_product").select("product_id")
+    filled = sales.where("product_id IS NOT NULL")
+    assert filled.join(product, "product_id").count() == filled.count()
+    assert all(r.rows_removed == r.rows_added == 0 for r in loads.repair_dimensions(wh, sales, stock).collect())
+
+
+def test_a_half_written_version_is_not_read(spark, data_dir, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    stores = Warehouse(spark, f"{data_dir}/sf0.001").read("dim_store")
+    wh.append("dim_store", stores)
+    (tmp_path / "dim_store.v1.parquet").mkdir()
+    assert wh.read("dim_store").count() == stores.count()
+    wh.replace("dim_store", wh.read("dim_store").limit(1))
+    assert wh.read("dim_store").count() == 1
+
+
+def test_a_mistyped_path_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Warehouse(spark, str(tmp_path / "typo")).read("fact_sales")
