@@ -14,7 +14,7 @@ Layout:
   parts, seeded draws and stand-in attributes.
 * ``operators`` - reusable table operators: first row by source order,
   top-k per group, distributed row numbering, connected components,
-  frequent itemsets and one-pass heavy hitters.
+  frequent itemsets.
 * ``plans``     - the jobs: reports, audits, inventory, builders, loads,
   generators and analytics.
 * ``streaming`` - Structured Streaming versions of the ingest jobs.
