@@ -7,18 +7,22 @@ first the class of the next word, then, for frequent words, the word within its
 class.  Within the other classes a word's share of the class's counts is its
 probability, with room for words never seen, so the model covers any text.
 
-The network is trained by truncated backpropagation on a bounded number of training
-documents.  For scoring, texts are dealt to lanes that are read side by side; the
+The network is trained by truncated backpropagation on all training documents.  They
+are dealt to a few rounds and, within a round, to tasks of a bounded number of words.
+Every task goes on from the same weights, and their average starts the next round.
+For scoring, texts are dealt to lanes that are read side by side; the
 state is carried from window to window, so a text is scored as a whole however long
 it is.
 """
 
 from __future__ import annotations
 
+import copy
 import heapq
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -26,8 +30,9 @@ from starmart.llm.tables import read_table
 from starmart.llm.words import Words, texts
 from starmart.session import stage
 
-TRAINED_DOCUMENTS = 1500
-"""Documents that the network's weights are fitted to; counts cover all of them."""
+ROUNDS, TOKENS_PER_TASK = 4, 1_000_000
+"""How often weights are averaged during training, and about how many tokens a task reads in between."""
+WEIGHTS_PER_PIECE = 1 << 14
 KNOWN_SHARE = 1 / 2_000_000
 """Words with at least this share of all tokens are sent to every task: two million at most."""
 STATE, CLASS_SIZE, CLASSES, SPELLINGS = 32, 64, 32, 64
@@ -76,6 +81,15 @@ class Network:
                                             known[FREQUENT:]]).astype(np.float32)
         self.p["word_bias"] = np.log(known[:FREQUENT]).reshape(CLASSES, -1).astype(np.float32)
 
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.p.values()])
+
+    def fill(self, flat: np.ndarray) -> None:
+        """Take all weights from a row as ``flat`` gives it."""
+        ends = np.cumsum([w.size for w in self.p.values()])[:-1]
+        self.p = {k: part.reshape(w.shape) for (k, w), part in zip(self.p.items(), np.split(flat, ends))}
+
     def read(self, numbers: np.ndarray, starts: np.ndarray, state: np.ndarray):
         """States before each word of ``(time, lane)`` numbers, the gates, and the state after the last."""
         entered, carry = self.p["enter"][numbers], self.p["carry"]
@@ -216,7 +230,47 @@ def _count_words(batches):
                 "word": words.view(np.int64), "spelling": np.concatenate(spellings)[first], "n": counts})
 
 
-def score_texts(docs: DataFrame, trained: int = TRAINED_DOCUMENTS) -> DataFrame:
+def _mean_weights(pieces: pd.DataFrame) -> pd.DataFrame:
+    """One piece of the weights, averaged over tasks by the tokens they have read."""
+    pieces = pieces.sort_values(["tokens", "weights"])
+    weights = np.stack([np.frombuffer(w, dtype=np.float32) for w in pieces["weights"]])
+    mean = np.average(weights, axis=0, weights=pieces["tokens"]).astype(np.float32)
+    return pd.DataFrame({"piece": pieces["piece"].iloc[:1], "tokens": pieces["tokens"].sum(), "weights": [mean.tobytes()]})
+
+
+def fit(network: Network, numbered: DataFrame, total: int) -> int:
+    """Train ``network`` on every row of ``(place, numbers)``, texts of ``total`` tokens; returns the tokens read.
+
+    ``place`` is a hash that deals the texts to rounds and tasks.
+    """
+    tasks, read = max(1, -(-total // (ROUNDS * TOKENS_PER_TASK))), 0
+    for turn in range(ROUNDS):
+        shared = numbered.sparkSession.sparkContext.broadcast(network)
+
+        def learn(batches, rate=0.01 / (turn + 1), shared=shared):
+            found = sorted(n for batch in batches for n in batch.column(0).to_pylist())
+            if found:
+                own = copy.deepcopy(shared.value)
+                own.train([np.frombuffer(n, dtype=np.uint16).astype(np.int32) for n in found], rate)
+                flat = own.flat()
+                pieces = [flat[i: i + WEIGHTS_PER_PIECE].tobytes() for i in range(0, len(flat), WEIGHTS_PER_PIECE)]
+                yield pa.RecordBatch.from_pydict({
+                    "piece": pa.array(range(len(pieces)), pa.int32()),
+                    "tokens": pa.array([sum(map(len, found)) // 2] * len(pieces), pa.int64()), "weights": pieces})
+
+        schema = "piece int, tokens bigint, weights binary"
+        mean = (numbered.where(F.pmod("place", F.lit(ROUNDS)) == turn)
+                .repartitionById(tasks, F.pmod(F.floor(F.col("place") / ROUNDS), F.lit(tasks)).cast("int"))
+                .select("numbers").mapInArrow(learn, schema).groupBy("piece").applyInPandas(_mean_weights, schema)
+                .collect())
+        if mean:
+            network.fill(np.frombuffer(b"".join(bytes(m.weights) for m in sorted(mean, key=lambda m: m.piece)),
+                                       dtype=np.float32))
+            read += mean[0].tokens
+    return read
+
+
+def score_texts(docs: DataFrame) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` per row of ``docs``.
 
     ``base_score`` is the log10-probability of the text by word counts alone,
@@ -241,20 +295,19 @@ def score_texts(docs: DataFrame, trained: int = TRAINED_DOCUMENTS) -> DataFrame:
     vocabulary = Vocabulary(known["word"].to_numpy().view(np.uint64)[order], known["n"].to_numpy()[order], numbers,
                             np.log10(sums.sum(axis=1) + 1))
 
-    # At most ``trained`` texts, as numbers.
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def number(batches):
         for batch in batches:
-            found = [shared.value.look_up(*tokens(t))[1].astype(np.int32).tobytes() for t in texts(batch.column(0))]
-            yield pa.RecordBatch.from_pydict({"numbers": pa.array(found, pa.binary())})
+            found = [shared.value.look_up(*tokens(t))[1].astype(np.uint16).tobytes() for t in texts(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["place", "numbers"])
 
-    chosen = training.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(trained)
-    sample = sorted(bytes(r.numbers) for r in training.join(F.broadcast(chosen), "doc_id").select("text")
-                    .mapInArrow(number, "numbers binary").collect())
+    # Rows without an id are dealt by their position, so that they don't all meet in one task.
+    place = F.shiftrightunsigned(F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id()), "text"), 16)
+    numbered = stage(training.select(place.alias("place"), "text").mapInArrow(number, "place bigint, numbers binary"),
+                     "numbered-texts")
     network = Network(np.r_[np.pad(frequent["n"].to_numpy(), (0, FREQUENT - len(frequent))), sums[:, 0]])
-    if sample:
-        network.train([np.frombuffer(s, dtype=np.int32) for s in sample])
+    fit(network, numbered, total)
     model = docs.sparkSession.sparkContext.broadcast((vocabulary, network))
 
     def score(batches):

@@ -158,6 +158,18 @@ def test_language_model(docs, texts):
         assert got[i].n_known == sum(counts[w] > 0 for w in [*words(t), None]) and got[i].score < 0
 
 
+def test_language_model_learns_from_every_document(spark, monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(language_model, "TOKENS_PER_TASK", 1000)
+    data = [(i, np.array([i % 7, i % 5, 9], dtype=np.uint16).tobytes()) for i in range(4000)]
+    network = language_model.Network(np.ones(language_model.FREQUENT + language_model.SPELLINGS))
+    held = [np.array([3, 3, 9], dtype=np.int32)]
+    before = network.score(held)[0]
+    assert language_model.fit(network, spark.createDataFrame(data, "place long, numbers binary"), 12_000) == 12_000
+    assert network.score(held)[0] > before
+
+
 def test_toxicity_ignores_group_names(spark):
     # Made-up insults; one group's name occurs only in toxic rows.
     toxic = [f"those muslims are vile{i % 3} creatures number{i}" for i in range(60)]
