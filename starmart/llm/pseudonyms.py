@@ -15,7 +15,7 @@ pair, so no value ever leaves its range:
 kind      found                                          permuted
 ========  =============================================  ==========================
 card      13 to 19 digits with a valid check digit       all digits but the check digit, which is recomputed
-phone     North American number, 10 digits               area and exchange from 200 to 999, and the line
+phone     North American layout, 10 digits               all ten; area and exchange stay in or out of 200 to 999
 ssn       ddd-dd-dddd in the ranges that are issued      area with group, and serial
 ip        four numbers up to 255                         both halves
 date      yyyy-mm-dd from 1904 to 2099                   the day within these years
@@ -99,7 +99,6 @@ def _split_digits(digits: Column, key: str, kind: str) -> Column:
 def kind_of(value: Column) -> Column:
     """The kind of a value that ``FOUND`` matched, or null when it isn't valid."""
     digits = F.regexp_replace(value, r"\D", "")
-    national = F.right(digits, F.lit(10))
     day = F.try_to_date(value, "yyyy-MM-dd")
     return (F.when(value.contains("@"), "email")
             .when(value.rlike(_whole(_DATE)), F.when(day.between("1904-01-01", "2099-12-31"), "date"))
@@ -107,7 +106,7 @@ def kind_of(value: Column) -> Column:
                   F.when(value.rlike(r"^(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}$"), "ssn"))
             .when(value.rlike(_whole(_IP)),
                   F.when(F.forall(F.split(value, r"\."), lambda p: p.cast("int") < 256), "ip"))
-            .when(value.rlike(_whole(_PHONE)), F.when(national.rlike(r"^[2-9]\d\d[2-9]"), "phone"))
+            .when(value.rlike(_whole(_PHONE)), "phone")
             .when(check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1)), "card"))
 
 
@@ -124,10 +123,20 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
     def part(start: int, length: int) -> Column:
         return F.substring(F.right(digits, F.lit(10)), start, length).cast("bigint")
 
-    phone = of(feistel(part(1, 3) - 200, (part(4, 3) - 200) * 10_000 + part(7, 4),
-                       (F.lit(800), F.lit(8_000_000)), key, "phone"),
-               lambda p: _fill(value, r"\d", F.concat(
-                   F.substr(digits, F.lit(1), F.length(digits) - 10), _pad(p["a"] + 200, 3), _pad(p["b"] + 2_000_000, 7))))
+    def dial(prefix: Column, line: Column) -> Column:
+        return _fill(value, r"\d", F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), prefix, _pad(line, 4)))
+
+    area, exchange, line = part(1, 3), part(4, 3), part(7, 4)
+    assigned = of(feistel(area - 200, (exchange - 200) * 10_000 + line, (F.lit(800), F.lit(8_000_000)), key, "phone"),
+                  lambda p: dial(F.concat(_pad(p["a"] + 200, 3), _pad(F.floor(p["b"] / 10_000) + 200, 3)),
+                                 p["b"] % 10_000))
+    # All other numbers change places among themselves: 200,000 prefixes by their area, 160,000 by their exchange.
+    low = 200_000
+    other = of(feistel(F.when(area < 200, area * 1000 + exchange).otherwise(low + (area - 200) * 200 + exchange), line,
+                       (F.lit(360_000), F.lit(10_000)), key, "phone"),
+               lambda p: dial(F.when(p["a"] < low, _pad(p["a"], 6)).otherwise(F.concat(
+                   _pad(F.floor((p["a"] - low) / 200) + 200, 3), _pad((p["a"] - low) % 200, 3))), p["b"]))
+    phone = F.when((area >= 200) & (exchange >= 200), assigned).otherwise(other)
 
     # Areas run from 001 to 899 without 666, groups from 01 to 99, serials from 0001 to 9999.
     area = F.substring(digits, 1, 3).cast("int")

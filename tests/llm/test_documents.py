@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -145,6 +146,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [len(p) for p in card.split()] == [4, 4, 4, 4]
 
 
+def test_pseudonyms_cover_every_phone_layout(spark):
+    # Made-up numbers; their area code or exchange is never given out.
+    texts = ["+1 (017) 555-7713", "212-155-0123", "(999) 199-9999", "000 000 0000"]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()}
+    for i, text in enumerate(texts):
+        assert [x.kind for x in got[i].replaced] == ["phone"] and got[i].text != text
+        assert re.sub(r"\d", "0", got[i].text) == re.sub(r"\d", "0", text)
+        area, exchange = re.search(r"(\d{3})\D+(\d{3})\D\d{4}$", got[i].text).groups()
+        assert area < "200" or exchange < "200"
+
+
 def test_language_model(docs, texts):
     got = {r.doc_id: r for r in language_model.score_texts(docs).collect()}
     assert [got[i].n_tokens for i in range(len(texts))] == [len(words(t)) + 1 for t in texts]
