@@ -36,8 +36,11 @@ _DATE = r"\d{4}-\d{2}-\d{2}"
 _SSN = r"\d{3}-\d{2}-\d{4}"
 _IP = r"\d{1,3}(?:\.\d{1,3}){3}"
 _PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-_CARD = r"\d(?:[ -]?\d){12,18}"
-FOUND = rf"(?<![\w.@+-])(?:{_EMAIL}|(?:{_DATE}|{_SSN}|{_IP}|{_PHONE}|{_CARD})(?![\w@-]|\.\d))"
+_OTHER = rf"(?:{_EMAIL}|(?:{_DATE}|{_SSN}|{_IP}|{_PHONE})(?![\w@-]|\.\d))"
+_DIGITS = r"\d++(?![\w@]|\.\d)"
+# A run of any length: what stands next to a card is told apart from it by ``cards_within``.
+_RUN = rf"(?=\d(?:[ -]?\d){{12}}){_DIGITS}(?:(?: (?!{_OTHER})|-){_DIGITS})*+"
+FOUND = rf"(?<![\w.@+-])(?:{_OTHER}|{_RUN})"
 FIRST_DAY, DAYS = "1904-01-01", (147, 487)
 """The 71,589 days of 1904 to 2099, as a product of two numbers."""
 
@@ -107,7 +110,55 @@ def kind_of(value: Column) -> Column:
             .when(value.rlike(_whole(_IP)),
                   F.when(F.forall(F.split(value, r"\."), lambda p: p.cast("int") < 256), "ip"))
             .when(value.rlike(_whole(_PHONE)), "phone")
-            .when(check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1)), "card"))
+            .when(_is_card(digits), "card"))
+
+
+def _is_card(digits: Column) -> Column:
+    return F.length(digits).between(13, 19) & (
+        check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1)))
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def cards_within(run: Column) -> Column:
+    """``run`` cut into pieces ``(value, kind)``, where cards begin and end at its separators.
+
+    Where possible cards overlap, the one with more digits counts, then the first.
+    """
+    def search(starts: Column) -> Column:
+        def from_(i: Column) -> Column:
+            last = F.least(i + 19, F.size(starts) - 1)
+            return F.transform(F.sequence(i + 1, last), lambda j: F.struct(
+                (starts[i] - starts[j] + j - i).alias("order"), starts[i].alias("at"),
+                (starts[j] - 1 - starts[i]).alias("size")))
+
+        spans = F.flatten(F.transform(F.sequence(F.lit(0), F.size(starts) - 2), from_))
+        valid = F.filter(spans, lambda c: c["size"].between(13, 37) & _is_card(
+            F.regexp_replace(F.substr(run, c["at"], c["size"]), r"\D", "")))
+        none = F.array().cast("array<struct<order:int,at:int,size:int>>")
+        apart = F.aggregate(F.array_sort(valid), none, lambda chosen, c: F.when(
+            F.exists(chosen, lambda x: (x["at"] < c["at"] + c["size"]) & (c["at"] < x["at"] + x["size"])), chosen)
+            .otherwise(F.concat(chosen, F.array(c))))
+        return F.array_sort(F.transform(apart, lambda c: F.struct(c["at"].alias("at"), c["size"].alias("size"))))
+
+    def cut(cards: Column) -> Column:
+        def end(k: Column) -> Column:
+            return F.when(k > 0, F.get(cards, k - 1)["at"] + F.get(cards, k - 1)["size"]).otherwise(1)
+
+        def piece(value: Column, kind: Column) -> Column:
+            return F.struct(value.alias("value"), kind.cast("string").alias("kind"))
+
+        pieces = F.transform(cards, lambda c, k: F.array(
+            piece(F.substr(run, end(k), c["at"] - end(k)), F.lit(None)),
+            piece(F.substr(run, c["at"], c["size"]), F.lit("card"))))
+        return F.concat(F.flatten(pieces), F.array(piece(F.substr(run, end(F.size(cards)), F.length(run)), F.lit(None))))
+
+    starts = F.aggregate(F.split(run, "[ -]"), F.array(F.lit(1)), lambda found, digits: F.concat(
+        found, F.array(F.element_at(found, -1) + F.length(digits) + 1)))
+    return _let(_let(starts, search), cut)
 
 
 def pseudonym(value: Column, kind: Column, key: str) -> Column:
@@ -189,12 +240,14 @@ def pseudonymise(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     rows = docs.select("doc_id", "text", found.alias("found"))
     kinds = F.transform("found", lambda v: F.struct(v.alias("value"), kind_of(v).alias("kind")))
     rows = rows.withColumn("found", kinds)
-    rows = rows.withColumn("found", F.transform("found", lambda f: F.struct(
-        f["kind"].alias("kind"), pseudonym(f["value"], f["kind"], key).alias("pseudonym"))))
+    rows = rows.withColumn("found", F.transform("found", lambda f: F.when(
+        f["kind"].isNull() & f["value"].rlike(r"^\d++(?:[ -]\d++)++$"), cards_within(f["value"])).otherwise(F.array(f))))
+    rows = rows.withColumn("found", F.transform("found", lambda pieces: F.transform(pieces, lambda f: F.struct(
+        f["kind"].alias("kind"), pseudonym(f["value"], f["kind"], key).alias("pseudonym")))))
     gaps = F.split("text", FOUND, -1)
-    text = F.array_join(F.zip_with(gaps, "found", lambda gap, f: F.concat(gap, F.coalesce(f["pseudonym"], F.lit("")))),
-                        "")
-    valid = F.filter("found", lambda f: f["kind"].isNotNull())
+    text = F.array_join(F.zip_with(gaps, "found", lambda gap, f: F.concat(
+        gap, F.coalesce(F.array_join(F.transform(f, lambda p: p["pseudonym"]), ""), F.lit("")))), "")
+    valid = F.filter(F.flatten("found"), lambda f: f["kind"].isNotNull())
     return rows.select("doc_id", F.when(F.col("found").isNull(), F.col("text")).otherwise(text).alias("text"),
                        F.coalesce(F.size(valid), F.lit(0)).alias("n_replaced"),
                        F.coalesce(valid, F.array().cast("array<struct<kind:string,pseudonym:string>>")).alias("replaced"))

@@ -157,6 +157,19 @@ def test_pseudonyms_cover_every_phone_layout(spark):
         assert area < "200" or exchange < "200"
 
 
+def test_pseudonyms_find_cards_next_to_other_digits(spark):
+    # Made-up card, phone and mail address.
+    card = "4111 1111 1111 1111"
+    texts = [f"{card} 12/27", "4111111111111111 123", f"77 {card}", f"{card} 12 27 123 {card}", f"{card} 212-555-0123",
+             f"{card} 12.jo@example.com", "12 " * 3000]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()}
+    kinds = [["card"], ["card"], ["card"], ["card", "card"], ["card", "phone"], ["card", "email"]]
+    assert [[x.kind for x in got[i].replaced] for i in range(6)] == kinds
+    same = got[0].replaced[0].pseudonym
+    assert got[0].text == f"{same} 12/27" and got[2].text == f"77 {same}" and got[3].text == f"{same} 12 27 123 {same}"
+    assert got[1].text == same.replace(" ", "") + " 123" and len(got[6].text) == len(texts[6])
+
+
 def test_language_model(docs, texts):
     got = {r.doc_id: r for r in language_model.score_texts(docs).collect()}
     assert [got[i].n_tokens for i in range(len(texts))] == [len(words(t)) + 1 for t in texts]
