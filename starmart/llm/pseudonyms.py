@@ -19,7 +19,7 @@ phone     North American layout, 10 digits               all ten; area and excha
 ssn       ddd-dd-dddd in the ranges that are issued      area with group, and serial
 ip        four numbers up to 255                         both halves
 date      yyyy-mm-dd from 1904 to 2099                   the day within these years
-email     name@host                                      letters and digits of the name's first 20 characters
+email     name@host                                      all letters and digits of the name
 ========  =============================================  ==========================
 """
 
@@ -45,7 +45,7 @@ FIRST_DAY, DAYS = "1904-01-01", (147, 487)
 """The 71,589 days of 1904 to 2099, as a product of two numbers."""
 
 
-def feistel(left: Column, right: Column, limits: tuple[Column, Column], key: str, kind: str) -> Column:
+def feistel(left: Column, right: Column, limits: tuple[Column, Column], key: str, kind: str | Column) -> Column:
     """The pair ``(left, right)`` permuted among all pairs below ``limits``; fields ``a`` and ``b``."""
     def keyed(i: Column, half: Column, limit: Column) -> Column:
         digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), i, half, *limits), 256)
@@ -207,21 +207,25 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
               lambda p: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (p["a"] * DAYS[1] + p["b"]).cast("int")),
                                       "yyyy-MM-dd"))
 
-    # Names are permuted as numbers in base 36, so they come out in lower case.
+    # Names are permuted as numbers in base 36, so they come out in lower case.  A piece has up to 20 signs,
+    # and its key depends on all before it.
     name = F.substring_index(value, "@", 1)
-    signs = F.lower(F.substring(F.regexp_replace(name, "[^A-Za-z0-9]", ""), 1, 20))
-    n = F.length(signs)
-    head = F.floor(n / 2)
-    limits = tuple(F.rpad(F.lit("1"), (x + 1).cast("int"), "0") for x in (head, n - head))
-    email = of(feistel(F.conv(F.concat(F.lit("0"), F.substr(signs, F.lit(1), head)), 36, 10),
-                       F.conv(F.substr(signs, head + 1), 36, 10),
-                       tuple(F.conv(x, 36, 10).cast("bigint") for x in limits), key, "email"),
-               lambda p: F.concat(
-                   _fill(name, "[A-Za-z0-9]", F.lower(F.concat(
-                       F.when(head > 0, _pad(F.conv(p["a"].cast("string"), 10, 36), head)).otherwise(""),
-                       _pad(F.conv(p["b"].cast("string"), 10, 36), n - head),
-                       F.substring(F.regexp_replace(name, "[^A-Za-z0-9]", ""), 21, 1_000_000)))),
-                   F.lit("@"), F.substring_index(value, "@", -1)))
+    all_signs = F.lower(F.regexp_replace(name, "[^A-Za-z0-9]", ""))
+
+    def permuted(signs: Column, before: Column) -> Column:
+        n = F.length(signs)
+        head = F.floor(n / 2)
+        limits = tuple(F.rpad(F.lit("1"), (x + 1).cast("int"), "0") for x in (head, n - head))
+        return of(feistel(F.conv(F.concat(F.lit("0"), F.substr(signs, F.lit(1), head)), 36, 10),
+                          F.conv(F.substr(signs, head + 1), 36, 10),
+                          tuple(F.conv(x, 36, 10).cast("bigint") for x in limits), key, F.concat(F.lit("email"), before)),
+                  lambda p: F.lower(F.concat(
+                      F.when(head > 0, _pad(F.conv(p["a"].cast("string"), 10, 36), head)).otherwise(""),
+                      _pad(F.conv(p["b"].cast("string"), 10, 36), n - head))))
+
+    pieces = F.transform(F.sequence(F.lit(0), F.floor((F.length(all_signs) - 1) / 20).cast("int")), lambda i: permuted(
+        F.substr(all_signs, i * 20 + 1, F.lit(20)), F.substr(all_signs, F.lit(1), i * 20)))
+    email = F.concat(_fill(name, "[A-Za-z0-9]", F.array_join(pieces, "")), F.lit("@"), F.substring_index(value, "@", -1))
     written = {"card": card, "phone": phone, "ssn": ssn, "ip": ip, "date": date, "email": email}
     out = F.when(kind.isNull(), value)
     for name_, expression in written.items():

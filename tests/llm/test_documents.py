@@ -170,6 +170,17 @@ def test_pseudonyms_find_cards_next_to_other_digits(spark):
     assert got[1].text == same.replace(" ", "") + " 123" and len(got[6].text) == len(texts[6])
 
 
+def test_pseudonyms_permute_whole_mail_names(spark):
+    # Made-up addresses that differ in one letter; the last two aren't longer than one piece.
+    names = ["maximiliana.alexandrina.featherstone", "maximilianb.alexandrina.featherstone", "jo.doe", "x"]
+    got = {r.doc_id: r.text for r in pseudonyms.pseudonymise(spark.createDataFrame(
+        rows_of([f"{n}@example.com" for n in names]), SCHEMA)).collect()}
+    ends = [got[i].split("@")[0].split(".")[-1] for i in (0, 1)]
+    assert ends[0] != ends[1] and "featherstone" not in ends and [len(e) for e in ends] == [12, 12]
+    assert [re.sub(r"[a-z0-9]", "x", got[i]) for i in range(4)] == [
+        re.sub(r"[a-z0-9]", "x", f"{n}@example.com") for n in names]
+
+
 def test_language_model(docs, texts):
     got = {r.doc_id: r for r in language_model.score_texts(docs).collect()}
     assert [got[i].n_tokens for i in range(len(texts))] == [len(words(t)) + 1 for t in texts]
