@@ -11,8 +11,8 @@ shard only.
 
 Shards with many vectors are cut into blocks, and each two blocks make a shard of
 their own, so that a dense group is spread over tasks.  The recall is measured
-against a brute-force search for some of the vectors; when it is too low, vectors go
-to more shards.
+against a brute-force search for some of the vectors, each of which counts alike; when
+it is too low, vectors go to more shards.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ from starmart.session import stage
 
 VECTORS_PER_CENTRE, MAX_CENTRES = 500, 2048
 VECTORS_PER_BLOCK = 1000
-AUDITED, LEAST_RECALL = 100, 0.95
+AUDITED, AUDITED_LINKED, LEAST_RECALL = 10_000, 1000, 0.95
+"""Vectors audited at a time, how many with links are enough, and the share of links to be found."""
+MOST_SHARDS = 64
 _DEGREE, _POOL, _SLACK = 24, 64, 1.2
 
 
@@ -215,25 +217,45 @@ def _search(least: float):
 
 
 def _recall(units: DataFrame, found: DataFrame, least: float) -> float:
-    """Of the links that ``AUDITED`` vectors have by brute force, the share found; 1 without any."""
-    queries = units.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED).collect()
-    shared = units.sparkSession.sparkContext.broadcast([(r.vec_id, r.label, bytes(r.unit)) for r in queries])
+    """The share of its links by brute force that is found, averaged over audited vectors that have links.
 
-    def count(batches):
-        for batch in batches:
-            ids, labels, rows = (c.to_pylist() for c in batch.columns)
-            totals = dict.fromkeys((q[0] for q in shared.value), 0)
-            for name, label, unit in shared.value:
-                same = [r for i, k, r in zip(ids, labels, rows) if k == label and i != name and len(r) == len(unit)]
-                if same:
-                    totals[name] += int((_matrix(same) @ np.frombuffer(unit) >= least).sum())
-            yield pa.RecordBatch.from_pydict({"vec_id": pa.array(totals, pa.int64()),
-                                              "truth": pa.array(totals.values(), pa.int64())})
-
-    truth = units.mapInArrow(count, "vec_id bigint, truth bigint").groupBy("vec_id").agg(F.sum("truth").alias("truth"))
-    both = truth.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
-    total, hits = both.agg(F.sum("truth"), F.sum(F.least("truth", F.coalesce("links", F.lit(0))))).first()
-    return hits / total if total else 1.0
+    Blocks of vectors are audited until enough have links, at most a hundredth of a
+    large table; 1 when none has.
+    """
+    blocks = max(1, -(-units.count() // AUDITED))
+    block = F.pmod(F.xxhash64("vec_id", F.lit("audit")), F.lit(blocks))
+    links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
+    linked, shares = 0, 0.0
+    for number in range(-(-blocks // 100)):
+        queries: dict[tuple[str, int], tuple[list[int], list[bytes]]] = {}
+        for row in units.where(block == number).collect():
+            ids, rows = queries.setdefault((row.label, len(row.unit)), ([], []))
+            ids.append(row.vec_id)
+            rows.append(bytes(row.unit))
+        shared = units.sparkSession.sparkContext.broadcast(
+            {k: (np.array(ids), b"".join(rows)) for k, (ids, rows) in queries.items()})
+
+        def count(batches, shared=shared):
+            for batch in batches:
+                rows = batch.to_pandas()
+                for group, same in rows.groupby([rows["label"], rows["unit"].map(len)]):
+                    if group not in shared.value:
+                        continue
+                    ids, packed = shared.value[group]
+                    wanted, truth = np.frombuffer(packed).reshape(len(ids), -1), np.zeros(len(ids), dtype=np.int64)
+                    for at in range(0, len(same), 500):
+                        part = same.iloc[at: at + 500]
+                        near = wanted @ _matrix(part["unit"]).T >= least
+                        truth += (near & (ids[:, None] != part["vec_id"].to_numpy())).sum(axis=1)
+                    yield pa.RecordBatch.from_pydict({"vec_id": ids[truth > 0], "truth": truth[truth > 0]})
+
+        truth = units.mapInArrow(count, "vec_id bigint, truth bigint").groupBy("vec_id").agg(F.sum("truth").alias("truth"))
+        more, share = truth.join(links, "vec_id", "left").agg(
+            F.count(F.lit(1)), F.sum(F.least("truth", F.coalesce("links", F.lit(0))) / F.col("truth"))).first()
+        linked, shares = linked + more, shares + (share or 0.0)
+        if linked >= AUDITED_LINKED:
+            break
+    return shares / linked if linked else 1.0
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 2) -> DataFrame:
@@ -242,6 +264,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 2) -> D
     Vectors link when their labels are equal and their cosine is at least
     ``least``.  Null labels and vectors that are null, empty, zero or hold null or
     non-finite numbers link with nothing; so do vectors of different lengths.
+    Raises an error when too many links stay lost.
     Rows without ``vec_id`` come back without links, and ``kept``.
     """
     units = stage(unit_vectors(vectors), "unit-vectors")
@@ -254,8 +277,11 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, overlap: int = 2) -> D
                                                    .alias("neighbours")), "neighbour-lists")
         found = stage(shards.join(united, "vec_id").groupBy(*keys).applyInPandas(
             _search(least), "vec_id bigint, links bigint, via bigint"), "vector-links")
-        if overlap > 32 or _recall(units, found, least) >= LEAST_RECALL:
+        recall = _recall(units, found, least)
+        if recall >= LEAST_RECALL:
             break
+        if overlap >= MOST_SHARDS:
+            raise RuntimeError(f"only {recall:.3f} of the links are found with {overlap} shards a vector")
         overlap *= 2
     groups = connected_components(found.select("vec_id"), found.select("vec_id", "via").unionByName(
         found.select(F.col("via").alias("vec_id"), "via")), "vec_id", "via")

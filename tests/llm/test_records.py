@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 import zipfile
 
 from starmart.llm import chat, near_vectors, web_archives
@@ -69,3 +70,20 @@ def test_chat_round_trip(spark):
     assert (got[1].loss_chars, got[1].loss_sha256) == (len(forged), hashlib.sha256(forged.encode()).hexdigest())
     assert got[2].turns_sha256 == digest(("assistant", ""), ("assistant", "late")) and got[2].first_wrong_turn == 0
     assert got[3].n_turns == 2 and got[4].turns_sha256 == digest(("a\\\nb", "")) and got[1].first_wrong_turn is None
+
+
+def test_recall_counts_vectors_alike(spark):
+    # All links of one large group are found, and none of 20 pairs.
+    directions = np.eye(21)
+    data = [(i, "a", directions[0].tobytes()) for i in range(60)]
+    data += [(60 + i, "a", directions[1 + i // 2].tobytes()) for i in range(40)]
+    units = spark.createDataFrame(data, "vec_id long, label string, unit binary")
+    found = spark.createDataFrame([(i, 59, 0) for i in range(60)], "vec_id long, links long, via long")
+    assert near_vectors._recall(units, found, 0.93) == pytest.approx(0.6)
+
+
+def test_lost_links_raise(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "_recall", lambda *_: 0.5)
+    vectors = spark.createDataFrame([(i, [1.0, 0.0], "a") for i in range(3)], "vec_id long, embedding array<double>, label string")
+    with pytest.raises(RuntimeError, match="links"):
+        near_vectors.near_vectors(vectors, overlap=near_vectors.MOST_SHARDS)
