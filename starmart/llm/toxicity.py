@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from starmart.llm.tables import read_table
 from starmart.llm.words import Words, mix, texts
 
-LABELLED_PER_CLASS = 2000
+LABELLED_PER_CLASS = 4000
 """Labelled documents used for fitting, for each of the two labels."""
 THRESHOLD = 0.7
 FEATURES = 1 << 20
@@ -80,6 +80,28 @@ class Classifier:
         return float(1 / (1 + np.exp(-(self.bias + self.weights[features(text)].sum(dtype=np.float64)))))
 
 
+@dataclass
+class Sparse:
+    """A matrix by the places of its entries; without ``values``, all are one."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray | None
+    shape: tuple[int, int]
+
+    def _sum(self, to: np.ndarray, entries: np.ndarray, size: int) -> np.ndarray:
+        entries = entries if self.values is None else entries * self.values
+        return np.bincount(to, weights=entries, minlength=size).astype(np.float32)
+
+    def times(self, v: np.ndarray) -> np.ndarray:
+        """The product with a column."""
+        return self._sum(self.rows, v[self.columns], self.shape[0])
+
+    def back(self, v: np.ndarray) -> np.ndarray:
+        """The product of the transposed matrix with a column."""
+        return self._sum(self.columns, v[self.rows], self.shape[1])
+
+
 def fit(rows: list[np.ndarray], labels: np.ndarray, changes: list[tuple[np.ndarray, np.ndarray]],
         fairness: float = 10.0, sparsity: float = 5e-4, steps: int = 400) -> Classifier:
     """Fit on the features of each row; ``changes`` are the pairs of ``swaps``.
@@ -101,17 +123,18 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, changes: list[tuple[np.ndarr
     place = np.full(FEATURES, -1)
     place[chosen] = np.arange(len(chosen))
     inside = place[flat] >= 0
-    x = np.zeros((len(rows), len(chosen)), dtype=np.float32)
-    x[owner[inside], place[flat[inside]]] = 1
-    swapped = np.zeros((len(changes), len(chosen)), dtype=np.float32)
-    for i, (before, after) in enumerate(changes):
-        for ids, sign in ((before, 1), (after, -1)):
-            at = place[ids]
-            swapped[i, at[at >= 0]] += sign
+    x = Sparse(owner[inside], place[flat[inside]], None, (len(rows), len(chosen)))
+    sides = [(i, place[ids], sign) for i, pair in enumerate(changes) for ids, sign in zip(pair, (1, -1))]
+    sides = [(i, at[at >= 0], sign) for i, at, sign in sides if (at >= 0).any()]
+    sizes = [len(at) for _, at, _ in sides]
+    swapped = Sparse(np.repeat(np.array([i for i, _, _ in sides], dtype=np.int64), sizes),
+                     np.concatenate([at for _, at, _ in sides] or [place[:0]]),
+                     np.repeat(np.array([sign for _, _, sign in sides], dtype=np.float64), sizes),
+                     (len(changes), len(chosen)))
     penalty = np.float32(fairness / max(1, len(changes)))
 
     def curvature(v: np.ndarray) -> np.ndarray:
-        return 0.25 * (x.T @ (weight * (x @ v))) + 2 * penalty * (swapped.T @ (swapped @ v))
+        return 0.25 * x.back(weight * x.times(v)) + 2 * penalty * swapped.back(swapped.times(v))
 
     v = np.ones(len(chosen), dtype=np.float32)
     for _ in range(20):
@@ -120,8 +143,8 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, changes: list[tuple[np.ndarr
     w = ahead = np.zeros(len(chosen), dtype=np.float32)
     bias, momentum = 0.0, 1.0
     for _ in range(steps):
-        error = weight * (1 / (1 + np.exp(-(x @ ahead + np.float32(bias)))) - labels).astype(np.float32)
-        gradient = x.T @ error + 2 * penalty * (swapped.T @ (swapped @ ahead))
+        error = weight * (1 / (1 + np.exp(-(x.times(ahead) + np.float32(bias)))) - labels).astype(np.float32)
+        gradient = x.back(error) + 2 * penalty * swapped.back(swapped.times(ahead))
         moved = ahead - step * gradient
         new = np.sign(moved) * np.maximum(np.abs(moved) - step * np.float32(sparsity), 0)
         bias -= float(error.sum())

@@ -218,6 +218,20 @@ def test_toxicity_ignores_group_names(spark):
     assert [got[i].predicted for i in (120, 121, 122)] == [0, 0, 0]
 
 
+def test_toxicity_fits_many_rows_in_little_memory():
+    import tracemalloc
+
+    import numpy as np
+
+    draw = np.random.default_rng(1)
+    rows = [np.unique(np.append(draw.integers(10, 3000, 20), i % 2)).astype(np.int32) for i in range(8000)]
+    tracemalloc.start()
+    model = toxicity.fit(rows, np.arange(8000) % 2, [(rows[0][1:3], rows[1][1:3])] * 100, steps=50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.weights[1] > 0 > model.weights[0] and peak < 60_000_000 and toxicity.LABELLED_PER_CLASS >= 4000
+
+
 def test_empty_tables(spark, none):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for result in (exact_copies.find_copies(none), shingle_join.similar_documents(none), source_mix.mix_report(none),
