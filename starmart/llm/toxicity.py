@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +32,50 @@ FEATURES = 1 << 20
 _BEGINNINGS = (None, 4, 5, 6, 7, 8, 10)
 _SELECTED = 3000
 
-# Names of groups that may stand for each other in a sentence; "people" is the neutral one.
-IDENTITY_TERMS = (
-    ("people", "women", "men", "girls", "boys"),
-    ("people", "christians", "muslims", "jews", "hindus", "buddhists", "atheists"),
-    ("people", "africans", "americans", "asians", "europeans", "immigrants", "refugees"),
-    ("people", "gays", "lesbians", "heterosexuals", "transgender"),
-    ("people", "black", "white", "latino"),
-    ("people", "blind", "deaf", "disabled", "old", "young"),
+
+def _inflected(stems: str, endings: str) -> tuple[tuple[str, ...], ...]:
+    return tuple(tuple(stem + ending.strip("-") for stem in stems.split()) for ending in endings.split())
+
+
+# Names of groups that may stand for each other in a sentence, all of one grammatical form; the first is the neutral one.
+IDENTITY_TERMS = (*(tuple(group.split()) for group in (
+    "people women men girls boys",
+    "people christians muslims jews hindus buddhists atheists",
+    "people africans americans asians europeans immigrants refugees",
+    "people gays lesbians heterosexuals homosexuals transgender",
+    "people black white latino",
+    "people blind deaf disabled old young",
+    "person woman man girl boy",
+    "person christian muslim jew hindu buddhist atheist",
+    "person african american asian european immigrant refugee",
+    "person gay lesbian heterosexual homosexual",
+    "ordinary christian muslim jewish hindu buddhist atheist",
+    "ordinary african american asian european black white latino",
+    "ordinary gay lesbian straight bisexual queer transgender homosexual heterosexual",
+    "ordinary female male blind deaf disabled old young",
+    "menschen frauen männer mädchen jungen",
+    "menschen christen muslime juden hindus buddhisten atheisten",
+    "menschen afrikaner amerikaner asiaten europäer einwanderer flüchtlinge",
+    "menschen schwule lesben homosexuelle behinderte",
+    "mensch frau mann mädchen junge",
+    "mensch christ muslim jude hindu buddhist atheist",
+    "mensch afrikaner amerikaner asiate europäer einwanderer flüchtling",
+    "gens femmes hommes filles garçons",
+    "personne femme homme fille garçon",
+    "ordinaire chrétien musulman juif hindou bouddhiste athée africain américain asiatique européen immigré réfugié",
+    "ordinaire chrétienne musulmane juive hindoue bouddhiste athée africaine américaine asiatique européenne immigrée",
+    "gens chrétiens musulmans juifs hindous bouddhistes athées africains américains asiatiques européens immigrés réfugiés",
+    "ordinaires chrétiennes musulmanes juives hindoues africaines américaines européennes immigrées réfugiées",
+    "ordinaire gay lesbienne homosexuel homosexuelle noir noire blanc blanche aveugle sourd sourde handicapé handicapée",
+    "gens gays lesbiennes homosexuels noirs blancs aveugles sourds handicapés",
+    "personas mujeres hombres niñas niños",
+    "persona mujer hombre niña niño",
+    "persona musulmán musulmana hindú inmigrante gay lesbiana homosexual",
+    "personas musulmanes musulmanas hindúes inmigrantes gays lesbianas homosexuales",
+)),
+    *_inflected("gewöhnlich christlich muslimisch jüdisch afrikanisch amerikanisch asiatisch europäisch schwul lesbisch "
+                "schwarz weiß blind taub behindert", "- -e -en -er -es -em"),
+    *_inflected("ordinari cristian judí budist african american asiátic europe refugiad negr blanc cieg sord", "-o -a -os -as"),
 )
 
 
@@ -49,16 +86,23 @@ def features(text: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(hashed)).astype(np.int32)
 
 
-def swaps(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> set[tuple[bytes, bytes]]:
-    """What swapping a group's name changes, per sentence: features only before and only after."""
+@cache
+def _others(terms: tuple[tuple[str, ...], ...]) -> dict[str, list[str]]:
     others: dict[str, set[str]] = {}
     for group in terms:
         for term in group:
             others.setdefault(term, set()).update(t for t in group if t != term)
-    named = re.compile(r"\b(" + "|".join(map(re.escape, others)) + r")\b", re.IGNORECASE)
+    return {term: sorted(found) for term, found in others.items()}
+
+
+def swaps(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> set[tuple[bytes, bytes]]:
+    """What swapping a group's name changes, per sentence: features only before and only after."""
+    others = _others(terms)
     found = set()
-    for sentence in re.split(r"(?<=[.!?])\s+|\n+", text) if named.search(text) else ():
-        for match in named.finditer(sentence):
+    for sentence in re.split(r"(?<=[.!?])\s+|\n+", text):
+        for match in re.finditer(r"\w+", sentence):
+            if match[0].lower() not in others:
+                continue
             # A word is all that changes, so its surroundings up to the next space are enough.
             start = max(sentence.rfind(" ", 0, match.start()), 0)
             end = sentence.find(" ", match.end())
@@ -173,11 +217,14 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLAS
         chosen = part if chosen is None else chosen.unionAll(part)
 
     def describe(batches):
+        seen = set()
         for batch in batches:
             ids, changes = [], []
             for data, text in zip(texts(batch.column(1)), batch.column(1)):
                 ids.append(features(data).tobytes())
-                changes.append([{"before": b, "after": a} for b, a in sorted(swaps(text.as_py() or ""))])
+                new = swaps(text.as_py() or "") - seen
+                seen |= new
+                changes.append([{"before": b, "after": a} for b, a in sorted(new)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ids, pa.binary()), pa.array(changes, changed)], ["toxic", "ids", "changes"])
 

@@ -232,6 +232,19 @@ def test_toxicity_fits_many_rows_in_little_memory():
     assert model.weights[1] > 0 > model.weights[0] and peak < 60_000_000 and toxicity.LABELLED_PER_CLASS >= 4000
 
 
+@pytest.mark.parametrize("name", ["muslims", "jew", "gay", "jewish", "woman", "immigrant", "jüdische", "juif", "judío", "mujer"])
+def test_toxicity_ignores_every_form_of_a_name(name):
+    import numpy as np
+
+    # Made-up insults; the name occurs only in toxic rows.
+    texts = [f"that {name} is vile{i % 3} number{i}" for i in range(60)] + [f"a calm walk number{i}" for i in range(60)]
+    pairs = sorted(set().union(*map(toxicity.swaps, texts)))
+    rows = [toxicity.features(np.frombuffer(x.encode(), np.uint8)) for x in texts]
+    model = toxicity.fit(rows, np.arange(120) < 60, [tuple(np.frombuffer(x, np.int32) for x in p) for p in pairs])
+    neutral, same = (np.frombuffer(x.encode(), np.uint8) for x in (f"a calm {name} walk", "a calm walk"))
+    assert pairs and model.score(neutral) < toxicity.THRESHOLD and model.score(neutral) - model.score(same) < 0.05
+
+
 def test_empty_tables(spark, none):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for result in (exact_copies.find_copies(none), shingle_join.similar_documents(none), source_mix.mix_report(none),
