@@ -12,7 +12,10 @@ Each module holds one operator with its own general interface, and a
 * ``near_vectors``   - links embeddings of nearly the same direction;
 * ``language_model`` - scores texts with a recurrent model;
 * ``byte_pairs``     - encodes and decodes text with a byte-pair vocabulary;
-* ``toxicity``       - a classifier that doesn't react to the mere mention of a group.
+* ``toxicity``       - a classifier that doesn't react to the mere mention of a group;
+* ``repeated_lines`` - removes lines that many documents share;
+* ``conversation_trie`` - a tree of the turns with which conversations begin;
+* ``ranked_search``  - ranks documents by the terms of queries.
 
 ``words`` and ``tables`` hold what several of them share.
 """

@@ -19,6 +19,9 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+NO_TERM = np.ones(256, dtype=bool)
+"""Bytes that stand between terms, as ``Words`` takes them: all of ASCII but letters and digits."""
+NO_TERM[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _VALUE = (_LOWER.astype(np.uint64) + 1)
@@ -43,12 +46,15 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The words of one buffer: where they start and end, and hashes of them."""
+    """The words of one buffer: where they start and end, and hashes of them.
 
-    def __init__(self, data: np.ndarray):
+    ``between`` tells for each byte whether it separates words.
+    """
+
+    def __init__(self, data: np.ndarray, between: np.ndarray = _SPACE):
         up, self._down = _tables(len(data) + 1)
         gap = np.ones(len(data) + 2, dtype=bool)
-        np.take(_SPACE, data, out=gap[1:-1])
+        np.take(between, data, out=gap[1:-1])
         edges = np.flatnonzero(gap[1:] != gap[:-1])
         self.starts, self.ends = edges[::2], edges[1::2]
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
