@@ -15,6 +15,7 @@ are scored.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
 
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.llm.tables import read_table
 from starmart.llm.words import Words, mix, texts
+from starmart.session import stage
 
 LABELLED_PER_CLASS = 4000
 """Labelled documents used for fitting, for each of the two labels."""
@@ -146,6 +148,20 @@ class Sparse:
         return self._sum(self.columns, v[self.rows], self.shape[1])
 
 
+def _telling(clean: np.ndarray, toxic: np.ndarray, rows: tuple[int, int]) -> np.ndarray:
+    """How well each feature tells the labels apart, from its number of rows among all ``rows`` of each label."""
+    shares = clean * (0.5 / rows[0]), toxic * (0.5 / rows[1])
+    return np.where(clean + toxic >= 3, np.abs(shares[1] - shares[0]) / np.sqrt(shares[0] + shares[1] + 1e-12), 0)
+
+
+def _count(rows: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
+    """How many rows of each label hold each feature."""
+    held = np.zeros((2, FEATURES), dtype=np.int32)
+    for label, ids in rows:
+        held[int(label), ids] += 1
+    return held
+
+
 def fit(rows: list[np.ndarray], labels: np.ndarray, changes: list[tuple[np.ndarray, np.ndarray]],
         fairness: float = 10.0, sparsity: float = 5e-4, steps: int = 400) -> Classifier:
     """Fit on the features of each row; ``changes`` are the pairs of ``swaps``.
@@ -158,16 +174,13 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, changes: list[tuple[np.ndarr
         return Classifier(np.zeros(FEATURES, dtype=np.float32), float(np.log(share / (1 - share))))
     # Rows of the rarer label weigh more, so that both labels count alike.
     weight = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum()).astype(np.float32)
-    flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
-    present = np.bincount(flat, minlength=FEATURES)
-    toxic = np.bincount(flat, weights=(weight * (labels == 1))[owner], minlength=FEATURES)
-    clean = np.bincount(flat, weights=(weight * (labels == 0))[owner], minlength=FEATURES)
-    telling = np.where(present >= 3, np.abs(toxic - clean) / np.sqrt(toxic + clean + 1e-12), 0)
-    chosen = np.argsort(-telling, kind="stable")[:_SELECTED]
-    place = np.full(FEATURES, -1)
+    clean, toxic = _count(zip(labels, rows))
+    chosen = np.argsort(-_telling(clean, toxic, (int((1 - labels).sum()), int(labels.sum()))), kind="stable")[:_SELECTED]
+    place = np.full(FEATURES, -1, dtype=np.int32)
     place[chosen] = np.arange(len(chosen))
-    inside = place[flat] >= 0
-    x = Sparse(owner[inside], place[flat[inside]], None, (len(rows), len(chosen)))
+    inside = [at[at >= 0] for at in (place[ids] for ids in rows)]
+    x = Sparse(np.repeat(np.arange(len(rows), dtype=np.int32), [len(at) for at in inside]), np.concatenate(inside), None,
+               (len(rows), len(chosen)))
     sides = [(i, place[ids], sign) for i, pair in enumerate(changes) for ids, sign in zip(pair, (1, -1))]
     sides = [(i, at[at >= 0], sign) for i, at, sign in sides if (at >= 0).any()]
     sizes = [len(at) for _, at, _ in sides]
@@ -208,7 +221,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLAS
     """Fit on up to ``per_class`` documents of each label in ``(doc_id, toxic)``, chosen by a hash of their id.
 
     Rows that ``score_documents`` marks as held out are never used, nor are
-    those without id or label.
+    those without id or label.  Only the features that tell the labels apart best are
+    gathered in one place, so the memory that takes doesn't grow with the texts.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & ~_held_out()).select("doc_id", "toxic")
     chosen = None
@@ -230,15 +244,53 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLAS
 
     changed = pa.list_(pa.struct([("before", pa.binary()), ("after", pa.binary())]))
     # At most twice per_class rows of two integers, so small enough to send to every task.
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select(F.col("toxic").cast("int").alias("toxic"), "text")
-            .mapInArrow(describe, "toxic int, ids binary, changes array<struct<before:binary,after:binary>>")
-            .collect())
+    described = stage(
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("toxic").cast("int").alias("toxic"), "text")
+        .mapInArrow(describe, "toxic int, ids binary, changes array<struct<before:binary,after:binary>>"), "labelled-texts")
+    sizes = {r.toxic: r.n for r in described.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    telling = _most_telling(described, (sizes.get(0, 0), sizes.get(1, 0))) if len(sizes) == 2 else np.zeros(0, dtype=np.int32)
+    rows = _only(described.select("toxic", "ids"), telling).collect()
+    changes = _only(described.select(F.explode("changes").alias("c")).select("c.before", "c.after").distinct(), telling).collect()
     rows.sort(key=lambda r: (r.toxic, bytes(r.ids)))
-    distinct = sorted({(bytes(c.before), bytes(c.after)) for r in rows for c in r.changes})
-    ids = [np.frombuffer(r.ids, dtype=np.int32) for r in rows]
-    return fit(ids, np.array([r.toxic for r in rows]),
-               [tuple(np.frombuffer(side, dtype=np.int32) for side in pair) for pair in distinct])
+    return fit([np.frombuffer(r.ids, dtype=np.int32) for r in rows], np.array([r.toxic for r in rows]),
+               [tuple(np.frombuffer(side, dtype=np.int32) for side in pair)
+                for pair in sorted((bytes(c.before), bytes(c.after)) for c in changes)])
+
+
+def _most_telling(described: DataFrame, sizes: tuple[int, int]) -> np.ndarray:
+    """The features that ``fit`` will choose, found where the rows are."""
+    def count(batches):
+        held = _count((label, np.frombuffer(ids, dtype=np.int32)) for batch in batches
+                      for label, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        present = np.flatnonzero(held.any(axis=0))
+        yield pa.RecordBatch.from_pydict({"feature": present.astype(np.int32), "clean": held[0, present], "toxic": held[1, present]})
+
+    def rate(batches):
+        for batch in batches:
+            rated = _telling(*(batch.column(i).to_numpy() for i in (1, 2)), sizes)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rated, pa.float64())], ["feature", "telling"])
+
+    counts = described.select("toxic", "ids").mapInArrow(count, "feature int, clean int, toxic int").groupBy("feature").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    best = counts.mapInArrow(rate, "feature int, telling double").orderBy(F.desc("telling"), "feature").limit(_SELECTED)
+    return np.array([r.feature for r in best.collect()], dtype=np.int32)
+
+
+def _only(rows: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """``rows`` with nothing but the ``wanted`` features in its binary columns."""
+    def restrict(batches):
+        known = np.zeros(FEATURES, dtype=bool)
+        known[wanted] = True
+        for batch in batches:
+            columns = []
+            for column in batch.columns:
+                if pa.types.is_binary(column.type):
+                    every = (np.frombuffer(ids, dtype=np.int32) for ids in column.to_pylist())
+                    column = pa.array([ids[known[ids]].tobytes() for ids in every], pa.binary())
+                columns.append(column)
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return rows.mapInArrow(restrict, rows.schema)
 
 
 def score_documents(docs: DataFrame, classifier: Classifier) -> DataFrame:
