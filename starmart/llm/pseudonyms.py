@@ -25,22 +25,27 @@ email     name@host                                      all letters and digits
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starmart.llm.tables import read_table
 
 ROUNDS = 8
-DEFAULT_KEY = "change-this-key"
-_EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+KEY_SETTING = "spark.starmart.pseudonyms.key"
+"""The session setting that holds the secret key."""
+# Names and hosts are taken whole, without a way back, so that the search stays linear in any text.
+_EMAIL = (r"(?=[._%+-]*+[A-Za-z0-9])[A-Za-z0-9._%+-]++@(?=[A-Za-z0-9.-]*\.[A-Za-z]{2})"
+          r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+")
 _DATE = r"\d{4}-\d{2}-\d{2}"
 _SSN = r"\d{3}-\d{2}-\d{4}"
 _IP = r"\d{1,3}(?:\.\d{1,3}){3}"
 _PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-_OTHER = rf"(?:{_EMAIL}|(?:{_DATE}|{_SSN}|{_IP}|{_PHONE})(?![\w@-]|\.\d))"
+_OTHER = rf"(?:{_DATE}|{_SSN}|{_IP}|{_PHONE})(?![\w@-]|\.\d)"
 _DIGITS = r"\d++(?![\w@]|\.\d)"
 # A run of any length: what stands next to a card is told apart from it by ``cards_within``.
-_RUN = rf"(?=\d(?:[ -]?\d){{12}}){_DIGITS}(?:(?: (?!{_OTHER})|-){_DIGITS})*+"
-FOUND = rf"(?<![\w.@+-])(?:{_OTHER}|{_RUN})"
+_RUN = rf"(?=\d(?:[ -]?\d){{12}}){_DIGITS}(?:(?: (?!{_EMAIL}|{_OTHER})|-){_DIGITS})*+"
+FOUND = rf"(?:(?<![\w.%+-]){_EMAIL}|(?<![\w.@+-])(?:{_OTHER}|{_RUN}))"
 FIRST_DAY, DAYS = "1904-01-01", (147, 487)
 """The 71,589 days of 1904 to 2099, as a product of two numbers."""
 
@@ -114,8 +119,7 @@ def kind_of(value: Column) -> Column:
 
 
 def _is_card(digits: Column) -> Column:
-    return F.length(digits).between(13, 19) & (
-        check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1)))
+    return F.length(digits).between(13, 19) & F.call_function("luhn_check", digits)
 
 
 def _let(value: Column, use) -> Column:
@@ -126,8 +130,51 @@ def _let(value: Column, use) -> Column:
 def cards_within(run: Column) -> Column:
     """``run`` cut into pieces ``(value, kind)``, where cards begin and end at its separators.
 
-    Where possible cards overlap, the one with more digits counts, then the first.
+    Long runs are searched in sections of 64 numbers, each together with the next one.  Where
+    possible cards of a section overlap, the one with more digits counts, then the first; a
+    card that reaches into the next section goes before those that begin there.
     """
+    def search(sections: Column) -> Column:
+        def in_section(own: Column, i: Column) -> Column:
+            text = F.concat(own, F.coalesce(F.get(sections, i + 1), F.lit("")))
+            return F.struct(text.alias("text"), F.length(own).alias("own"), _cards_from(text, F.length(own)).alias("cards"))
+
+        return F.transform(sections, in_section)
+
+    def piece(value: Column, kind: Column) -> Column:
+        return F.struct(value.alias("value"), kind.cast("string").alias("kind"))
+
+    def end(section: Column) -> Column:
+        """The place behind the section's own text, or behind its last card when that is longer."""
+        last = F.array_max(F.transform(section["cards"], lambda c: c["at"] + c["size"]))
+        return F.greatest(section["own"] + 1, F.coalesce(last, F.lit(1)))
+
+    def cut(sections: Column) -> Column:
+        def cut_section(section: Column, i: Column) -> Column:
+            before = F.get(sections, i - 1)
+            first = F.when(i > 0, end(before) - before["own"]).otherwise(1)
+            free = F.filter(section["cards"], lambda c: c["at"] >= first)
+
+            def cut_at(cards: Column) -> Column:
+                def behind(k: Column) -> Column:
+                    return F.when(k > 0, F.get(cards, k - 1)["at"] + F.get(cards, k - 1)["size"]).otherwise(first)
+
+                pieces = F.transform(cards, lambda c, k: F.array(
+                    piece(F.substr(section["text"], behind(k), c["at"] - behind(k)), F.lit(None)),
+                    piece(F.substr(section["text"], c["at"], c["size"]), F.lit("card"))))
+                rest = behind(F.size(cards))
+                return F.concat(F.flatten(pieces), F.array(
+                    piece(F.substr(section["text"], rest, end(section) - rest), F.lit(None))))
+
+            return _let(free, cut_at)
+
+        return F.flatten(F.transform(sections, cut_section))
+
+    return _let(_let(F.regexp_extract_all(run, F.lit(r"(?:\d++[ -]?+){1,64}+"), F.lit(0)), search), cut)
+
+
+def _cards_from(run: Column, own: Column) -> Column:
+    """Place and size of the cards in ``run`` that begin within its first ``own`` characters, in order."""
     def search(starts: Column) -> Column:
         def from_(i: Column) -> Column:
             last = F.least(i + 19, F.size(starts) - 1)
@@ -135,30 +182,20 @@ def cards_within(run: Column) -> Column:
                 (starts[i] - starts[j] + j - i).alias("order"), starts[i].alias("at"),
                 (starts[j] - 1 - starts[i]).alias("size")))
 
-        spans = F.flatten(F.transform(F.sequence(F.lit(0), F.size(starts) - 2), from_))
-        valid = F.filter(spans, lambda c: c["size"].between(13, 37) & _is_card(
-            F.regexp_replace(F.substr(run, c["at"], c["size"]), r"\D", "")))
+        firsts = F.filter(F.sequence(F.lit(0), F.size(starts) - 2), lambda i: starts[i] <= own)
+        # The order is the number of digits below zero.
+        spans = F.filter(F.flatten(F.transform(firsts, from_)), lambda c: c["order"].between(-19, -13))
+        valid = F.filter(spans, lambda c: _is_card(F.regexp_replace(F.substr(run, c["at"], c["size"]), r"\D", "")))
         none = F.array().cast("array<struct<order:int,at:int,size:int>>")
         apart = F.aggregate(F.array_sort(valid), none, lambda chosen, c: F.when(
             F.exists(chosen, lambda x: (x["at"] < c["at"] + c["size"]) & (c["at"] < x["at"] + x["size"])), chosen)
             .otherwise(F.concat(chosen, F.array(c))))
         return F.array_sort(F.transform(apart, lambda c: F.struct(c["at"].alias("at"), c["size"].alias("size"))))
 
-    def cut(cards: Column) -> Column:
-        def end(k: Column) -> Column:
-            return F.when(k > 0, F.get(cards, k - 1)["at"] + F.get(cards, k - 1)["size"]).otherwise(1)
-
-        def piece(value: Column, kind: Column) -> Column:
-            return F.struct(value.alias("value"), kind.cast("string").alias("kind"))
-
-        pieces = F.transform(cards, lambda c, k: F.array(
-            piece(F.substr(run, end(k), c["at"] - end(k)), F.lit(None)),
-            piece(F.substr(run, c["at"], c["size"]), F.lit("card"))))
-        return F.concat(F.flatten(pieces), F.array(piece(F.substr(run, end(F.size(cards)), F.length(run)), F.lit(None))))
-
-    starts = F.aggregate(F.split(run, "[ -]"), F.array(F.lit(1)), lambda found, digits: F.concat(
+    numbers = F.split(F.regexp_replace(run, "[ -]$", ""), "[ -]")
+    starts = F.aggregate(numbers, F.array(F.lit(1)), lambda found, digits: F.concat(
         found, F.array(F.element_at(found, -1) + F.length(digits) + 1)))
-    return _let(_let(starts, search), cut)
+    return _let(starts, search)
 
 
 def pseudonym(value: Column, kind: Column, key: str) -> Column:
@@ -233,13 +270,18 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
     return out
 
 
-def pseudonymise(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
     """``doc_id, text, n_replaced, replaced`` per row of ``docs``.
 
+    Whoever knows ``key`` can undo the replacement.  It is taken from the session's setting
+    ``spark.starmart.pseudonyms.key`` by default.  Without one, every call draws its own, so
+    pseudonyms are then the same within a result only.
+
     ``text`` has every valid value replaced; all else stays as it was.
     ``replaced`` lists the kind and the pseudonym of each, in the order of the
     text.  A null text stays null and has nothing to replace.
     """
+    key = key or docs.sparkSession.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     found = F.when(F.col("text").rlike(FOUND), F.regexp_extract_all("text", F.lit(FOUND), F.lit(0)))
     rows = docs.select("doc_id", "text", found.alias("found"))
     kinds = F.transform("found", lambda v: F.struct(v.alias("value"), kind_of(v).alias("kind")))

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -181,6 +182,39 @@ def test_pseudonyms_permute_whole_mail_names(spark):
         re.sub(r"[a-z0-9]", "x", f"{n}@example.com") for n in names]
 
 
+def test_pseudonyms_of_long_texts_take_little_time(spark):
+    # Made-up texts of a megabyte each: plain numbers, encoded signs, a host with very many parts, and a card at the end.
+    card = " 4111 1111 1111 1111"
+    texts = ["47 " * 350_000, "%2a" * 350_000, "jo@" + "a." * 500_000 + "com", "1-" * 500_000 + "x", "." * 1_000_000 + "jo@example.com"]
+    frame = spark.createDataFrame(rows_of([t + card for t in texts]), SCHEMA)
+    start = time.monotonic()
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(frame, "k").collect()}
+    assert time.monotonic() - start < 90
+    assert all(len(got[i].text) == len(t + card) and got[i].text[-19:] != card.strip() for i, t in enumerate(texts))
+
+
+def test_cards_across_sections_of_a_long_run(spark):
+    # Made-up cards among numbers that form none, at every distance from the start.
+    card = "4111 1111 1111 1111"
+    texts = [" ".join(["0"] * n + [card] + ["0"] * 90) for n in range(50, 70)]
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(spark.createDataFrame(rows_of(texts), SCHEMA), "k").collect()}
+    for i, text in enumerate(texts):
+        assert len(got[i].text) == len(text) and card not in got[i].text
+        assert re.sub(r"\d", "0", got[i].text) == re.sub(r"\d", "0", text)
+
+
+def test_pseudonyms_depend_on_the_key(spark):
+    frame = spark.createDataFrame(rows_of(["jo.doe@example.com"]), SCHEMA)
+
+    def of(**key):
+        return pseudonyms.pseudonymise(frame, **key).first().text
+
+    assert of(key="a") == of(key="a") != of(key="b") and of() != of()
+    spark.conf.set(pseudonyms.KEY_SETTING, "a")
+    assert of() == of(key="a")
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+
+
 def test_language_model(docs, texts):
     got = {r.doc_id: r for r in language_model.score_texts(docs).collect()}
     assert [got[i].n_tokens for i in range(len(texts))] == [len(words(t)) + 1 for t in texts]
