@@ -25,6 +25,42 @@ def test_near_vectors_match_brute_force(spark):
     found = np.array([got[i].n_links for i in range(240)])
     assert near.sum() > 100 and (found <= near.sum(axis=1)).all() and found.sum() >= 0.95 * near.sum()
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(300, 307))
+    if (found == near.sum(axis=1)).all():
+        assert [got[i].component_id for i in range(240)] == smallest_reachable(near)
+        assert all(got[i].kept == (got[i].component_id == i) for i in range(240))
+
+
+def smallest_reachable(near):
+    part = np.arange(len(near))
+    for _ in near:
+        part = np.where(near, part, part[:, None]).min(axis=1)
+    return part.tolist()
+
+
+def test_copies_and_repeated_ids_of_vectors(spark):
+    # Copies of one vector, one close to them, one far away, and an id that stands for two vectors.
+    rows = [(i, [1.0, 0.0, 0.0], "a") for i in range(10, 60)] + [
+        (5, [1.0, 0.1, 0.0], "a"), (6, [0.0, 0.0, 1.0], "a"), (7, [0.0, 1.0, 0.0], "a"), (7, [1.0, 0.0, 0.1], "a"),
+        (8, [1.0, 0.0, 0.0], "b"), (None, [1.0, 0.0, 0.0], "a")]
+    got = sorted((tuple(r) for r in near_vectors.near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()), key=str)
+    want = [(i, 51, 5, False) for i in range(10, 60)] + [
+        (5, 51, 5, True), (6, 0, 6, True), (7, 0, 7, True), (7, 51, 5, False), (8, 0, 8, True), (None, 0, None, True)]
+    assert got == sorted(want, key=str)
+    assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).collect() == []
+
+
+def test_dense_groups_take_little_memory():
+    import tracemalloc
+
+    draw = np.random.default_rng(1)
+    x = 1 + draw.normal(scale=0.01, size=(2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    tracemalloc.start()
+    a, _ = near_vectors.range_search(x, near_vectors.pruned_neighbours(x), 0.93)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(a) == 2000 * 1999 and peak < 400_000_000
 
 
 def test_web_archives(spark, tmp_path):
@@ -77,8 +113,8 @@ def test_recall_counts_vectors_alike(spark):
     directions = np.eye(21)
     data = [(i, "a", directions[0].tobytes()) for i in range(60)]
     data += [(60 + i, "a", directions[1 + i // 2].tobytes()) for i in range(40)]
-    units = spark.createDataFrame(data, "vec_id long, label string, unit binary")
-    found = spark.createDataFrame([(i, 59, 0) for i in range(60)], "vec_id long, links long, via long")
+    units = spark.createDataFrame(data, "node long, label string, unit binary")
+    found = spark.createDataFrame([(i, 59, 0) for i in range(60)], "node long, links long, via long")
     assert near_vectors._recall(units, found, 0.93) == pytest.approx(0.6)
 
 
