@@ -7,6 +7,7 @@ writes dimensions before facts, and reports one status row per table.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -17,9 +18,8 @@ from starmart import schemas
 from starmart.functions.dates import calendar_columns, date_key, day_from_key
 from starmart.operators.broadcast import broadcast_if_small
 from starmart.plans import builders, generators, reports
-from starmart.plans.landing import rejected_lines, validate_lines, valid_lines
+from starmart.plans.landing import validate_lines, valid_lines
 from starmart.session import checkpoint_root, scratch_path, stage
-from starmart.sources.files import path_exists
 from starmart.sources.landed import scan_landed_lines
 from starmart.warehouse import Warehouse
 
@@ -45,19 +45,30 @@ def _spread_if_narrow(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def observed_append(wh: Warehouse, table: str, df: DataFrame) -> tuple[str, str, int]:
-    """Append ``df`` to ``table``, counting rows while writing; ``failed`` on error."""
+def write_counted(wh: Warehouse, load: str, table: str, df: DataFrame) -> tuple[str, str, int]:
+    """Write a part of ``load``, counting its rows meanwhile; ``failed`` on error."""
     obs = Observation(f"rows_{table}")
     try:
-        wh.append(table, df.observe(obs, F.count(F.lit(1)).alias("rows")))
+        wh.write_part(load, table, df.observe(obs, F.count(F.lit(1)).alias("rows")))
         rows = int(obs.get["rows"])
-        log.info("loaded %d rows into %s", rows, table)
+        log.info("wrote %d rows for %s", rows, table)
         return table, "loaded", rows
     except Exception as exc:
         log.error("loading %s failed: %s", table, exc)
         return table, "failed", 0
 
 
+def not_stored(rows: DataFrame, key: str, stored: DataFrame, stored_key: str) -> DataFrame:
+    """``rows`` whose ``key`` isn't among the keys of ``stored``.
+
+    The new keys are looked up where the stored rows lie.  As long as they are few, the
+    stored table is read once, one column of it, and never shuffled.
+    """
+    keys = stage(rows.select(F.col(key).alias(stored_key)).distinct(), "new-keys")
+    known = stored.select(stored_key).join(broadcast_if_small(keys), stored_key, "left_semi").distinct()
+    return rows.join(known.withColumnRenamed(stored_key, key), key, "left_anti")
+
+
 def csv_to_warehouse(spark: SparkSession, lines: DataFrame, target: Warehouse, n_stores: int = 10,
                      store_id: int | None = None, seed=builders.DEFAULT_SEED) -> DataFrame:
     """Load one batch of landed lines into the five tables of ``target``.
@@ -88,16 +99,19 @@ def csv_to_warehouse(spark: SparkSession, lines: DataFrame, target: Warehouse, n
         ("dim_time", builders.build_dim_time(valid), has_valid),
         ("fact_sales", builders.build_fact_sales(valid, store_id, seed), has_valid),
     ]
-    def load(table):
+    # The writes are independent Spark jobs over the cached lines: submitted together they
+    # share the executors instead of queueing.  The tables then grow one after the other.
+    load = uuid.uuid4().hex
+
+    def write(table):
         name, df, non_empty = table
-        return observed_append(target, name, df) if non_empty else (name, "skipped", 0)
-
-    # The four dimension writes are independent Spark jobs over the cached
-    # lines: submitted together they share the executors instead of queueing.
-    # The fact table is written after all of them.
-    with ThreadPoolExecutor(max_workers=len(tables) - 1) as pool:
-        statuses = list(pool.map(load, tables[:-1]))
-    statuses.append(load(tables[-1]))
+        return write_counted(target, f"{load}-{name}", name, df) if non_empty else (name, "skipped", 0)
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        statuses = list(pool.map(write, tables))
+    for name, status, _ in statuses:
+        if status == "loaded":
+            target.publish(f"{load}-{name}", [name])
     rejected = (validated.where(F.col("reason").isNotNull())
                 .select("source_file", "source_line", "loaded_at", "order_id", "order_date", "reason"))
     if not rejected.isEmpty():
@@ -114,7 +128,13 @@ def new_dimension_rows(valid: DataFrame, stored: DataFrame, kind: str, seed=buil
         built, key = builders.build_dim_product(valid, seed), "product_id"
     else:
         raise ValueError(f"unknown dimension {kind!r}")
-    return built.join(stored.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+    return not_stored(built, key, stored, key)
+
+
+def new_rejects(validated: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines of a load that can't be loaded and aren't in the quarantine yet."""
+    return (validated.where("reason is not null")
+            .join(stored.select("source_file", "source_line"), ["source_file", "source_line"], "left_anti"))
 
 
 def upsert_dimension(spark: SparkSession, lines: DataFrame, wh: Warehouse, kind: str,
@@ -134,19 +154,11 @@ def upsert_dimension(spark: SparkSession, lines: DataFrame, wh: Warehouse, kind:
     return new_rows
 
 
-def _ledger(wh: Warehouse) -> DataFrame:
-    spark = wh.spark
-    schema = "source_file string, loaded_at timestamp_ntz, run_id string"
-    if path_exists(spark, wh.path(LEDGER_TABLE)):
-        return spark.read.schema(schemas.struct_type(schema)).parquet(wh.path(LEDGER_TABLE))
-    return spark.createDataFrame([], schemas.struct_type(schema))
-
-
 def _pending_files(lines: DataFrame, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The scanned lines, and ``(source_file, loaded_at)`` of files not in the ledger."""
     scanned = scan_landed_lines(lines)
     files = scanned.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
-    return scanned, files.join(_ledger(wh).select("source_file"), "source_file", "left_anti")
+    return scanned, files.join(wh.read_or_empty(LEDGER_TABLE).select("source_file"), "source_file", "left_anti")
 
 
 def incremental_load(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str,
@@ -157,38 +169,33 @@ def incremental_load(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_i
     Files are taken in order of ``loaded_at`` then name, at most
     ``max_files`` per run.  Each order becomes one sale from its first line
     (landing time, file, line); orders whose id is already a stored sale are
-    skipped.  New customers and products are appended first, then the sales,
-    and the ledger row of each file last: a run stopped before its ledger
-    write is simply redone, and the sale-id check keeps the redo from
-    appending twice.  Rejected lines go to the quarantine table.
+    skipped.  New customers and products, the sales, the rejected lines and the
+    ledger rows of the files become visible at once, so a run that was stopped
+    has changed nothing and is simply redone.
 
     The ledger alone decides what is new, so a file that shows up late, with an
     earlier ``loaded_at`` than others already loaded, is loaded too.
     """
-    checkpoint_root(spark)
     scanned, pending = _pending_files(lines, wh)
     if max_files is not None:
         chosen = pending.orderBy("loaded_at", "source_file").limit(int(max_files)).collect()
         pending = spark.createDataFrame([tuple(r) for r in chosen], "source_file string, loaded_at timestamp_ntz")
-    pending = pending.checkpoint(eager=True)
-    batch = scanned.join(broadcast_if_small(pending.select("source_file")), "source_file", "left_semi")
-    valid = valid_lines(batch)
+    pending = stage(pending, "pending-files")
+    batch = stage(validate_lines(scanned.join(broadcast_if_small(pending.select("source_file")), "source_file", "left_semi")),
+                  "validated-lines")
+    valid = batch.where("reason is null").drop("reason")
     store = builders.batch_store_id(seed, run_id) if store_id is None else store_id
     firsts = builders.first_lines_per_order(valid, ["loaded_at", "source_file", "source_line"])
-    new_sales = builders.fact_columns(firsts, store).join(
-        wh.read_or_empty("fact_sales").select("sale_id").where(F.col("sale_id").isNotNull()), "sale_id", "left_anti")
-    new_sales = new_sales.checkpoint(eager=True)
-    new_customers = new_dimension_rows(valid, wh.read_or_empty("dim_customer"), "customer", seed).checkpoint(eager=True)
-    new_products = new_dimension_rows(valid, wh.read_or_empty("dim_product"), "product", seed).checkpoint(eager=True)
-    for table, rows in (("dim_customer", new_customers), ("dim_product", new_products), ("fact_sales", new_sales)):
-        if not rows.isEmpty():
-            wh.append(table, rows)
-    rejected = rejected_lines(batch)
-    if not rejected.isEmpty():
-        _append_plain(wh, QUARANTINE_TABLE, rejected)
-    if not pending.isEmpty():
-        _append_plain(wh, LEDGER_TABLE, pending.withColumn("run_id", F.lit(run_id)))
-    return new_sales
+    new_sales = not_stored(builders.fact_columns(firsts, store), "sale_id", wh.read_or_empty("fact_sales"), "sale_id")
+    load = f"{run_id}-{uuid.uuid4().hex}"
+    rows = {"dim_customer": new_dimension_rows(valid, wh.read_or_empty("dim_customer"), "customer", seed),
+            "dim_product": new_dimension_rows(valid, wh.read_or_empty("dim_product"), "product", seed),
+            "fact_sales": new_sales, QUARANTINE_TABLE: new_rejects(batch, wh.read_or_empty(QUARANTINE_TABLE)),
+            LEDGER_TABLE: pending.withColumn("run_id", F.lit(run_id))}
+    for table, df in rows.items():
+        wh.write_part(load, table, df)
+    wh.publish(load, list(rows))
+    return wh.read_part(load, "fact_sales")
 
 
 def load_all_pending(spark: SparkSession, lines: DataFrame, wh: Warehouse, max_files: int | None = None,
@@ -276,7 +283,7 @@ def dedupe_dim_time(time: DataFrame) -> DataFrame:
 
 def repair_table(wh: Warehouse, table: str, repair) -> DataFrame:
     """Replace ``table`` of ``wh`` by ``repair(stored rows)``, atomically; returns the new rows."""
-    wh.replace(table, repair(wh.read(table)))
+    wh.replace(table, repair)
     return wh.read(table)
 
 
@@ -402,13 +409,13 @@ def run_extend_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def run_remove_duplicate_fact_rows(spark: SparkSession, root: str) -> DataFrame:
     target = Warehouse(spark, scratch_path(spark, "repair-fact"))
-    target.append("fact_sales", remove_duplicate_fact_rows(Warehouse(spark, root).read("fact_sales")))
+    target.append("fact_sales", Warehouse(spark, root).read("fact_sales"))
     return repair_table(target, "fact_sales", remove_duplicate_fact_rows)
 
 
 def run_dedupe_dim_time(spark: SparkSession, root: str) -> DataFrame:
     target = Warehouse(spark, scratch_path(spark, "repair-time"))
-    target.append("dim_time", dedupe_dim_time(Warehouse(spark, root).read("dim_time")))
+    target.append("dim_time", Warehouse(spark, root).read("dim_time"))
     return repair_table(target, "dim_time", dedupe_dim_time)
 
 

@@ -43,6 +43,11 @@ FACT_INVENTORY = (
     "inventory_id bigint, product_id string, store_id bigint, stock_level int, "
     "last_updated date"
 )
+ORDER_FILES = "file_path string, content string, landed_at timestamp_ntz"
+ORDER_LINES_REJECTED = (
+    "source_file string, source_line bigint, loaded_at timestamp_ntz, order_id string, order_date string, reason string"
+)
+LOAD_LEDGER = "source_file string, loaded_at timestamp_ntz, run_id string"
 
 TABLES = {
     "dim_customer": DIM_CUSTOMER,
@@ -52,6 +57,9 @@ TABLES = {
     "fact_sales": FACT_SALES,
     "fact_inventory": FACT_INVENTORY,
     "order_lines": LANDED_LINES,
+    "order_files": ORDER_FILES,
+    "order_lines_rejected": ORDER_LINES_REJECTED,
+    "load_ledger": LOAD_LEDGER,
 }
 
 

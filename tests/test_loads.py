@@ -31,10 +31,10 @@ def test_incremental_load_survives_restarts(spark, data_dir, tmp_path):
     lines = base.read("order_lines")
     loads.incremental_load(spark, lines, wh, "run-a", max_files=2)
     # A run that stops after appending its sales but before its ledger rows is redone.
-    ledger_before = spark.read.parquet(wh.path(loads.LEDGER_TABLE)).count()
+    ledger_before = wh.read(loads.LEDGER_TABLE).count()
     loads.incremental_load(spark, lines, wh, "run-b", max_files=3)
     redo = Warehouse(spark, str(tmp_path), read_through=[base.root])
-    ledger_files = spark.read.parquet(wh.path(loads.LEDGER_TABLE))
+    ledger_files = wh.read(loads.LEDGER_TABLE)
     total_files = scan_landed_lines(lines).select("source_file").distinct().count()
     assert ledger_before == min(2, total_files)
     assert ledger_files.count() == min(ledger_before + 3, total_files)
@@ -47,15 +47,75 @@ def test_incremental_load_survives_restarts(spark, data_dir, tmp_path):
     assert stores <= set(range(1, 11))
 
 
-def test_redo_without_ledger_appends_nothing_twice(spark, data_dir, tmp_path):
+def test_redo_after_a_crash_appends_nothing_twice(spark, data_dir, tmp_path, monkeypatch):
     base = Warehouse(spark, f"{data_dir}/sf0.001")
     lines = base.read("order_lines")
     wh = Warehouse(spark, str(tmp_path), read_through=[base.root])
-    first = loads.incremental_load(spark, lines, wh, "r1").count()
-    # Forget the ledger, as if the run had died before writing it: the redo skips stored sale ids.
-    os.rename(wh.path(loads.LEDGER_TABLE), str(tmp_path / "ledger-moved-by-test"))
+
+    def crash(*_):
+        raise RuntimeError("stopped by the test")
+
+    # The run dies after its last write, before anything is published.
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "publish", crash)
+        with pytest.raises(RuntimeError, match="by the test"):
+            loads.incremental_load(spark, lines, wh, "r0")
+    own = Warehouse(spark, str(tmp_path))
+    tables = ["fact_sales", "dim_customer", "dim_product", loads.QUARANTINE_TABLE]
+    assert all(own.read_or_empty(t).isEmpty() for t in [*tables, loads.LEDGER_TABLE])
+    assert loads.incremental_load(spark, lines, wh, "r1").count() == sum(expected_incremental(spark, base).values())
+    counts = {t: own.read(t).count() for t in tables}
+    assert counts[loads.QUARANTINE_TABLE] == landing.rejected_lines(scan_landed_lines(lines)).count()
+    # Even when the ledger is lost, everything else is known.
+    wh.replace(loads.LEDGER_TABLE, wh.read(loads.LEDGER_TABLE).limit(0))
     assert loads.incremental_load(spark, lines, wh, "r2").count() == 0
-    assert Warehouse(spark, str(tmp_path)).read("fact_sales").count() == first
+    assert {t: own.read(t).count() for t in tables} == counts
+
+
+def test_tables_grow_in_order(spark, data_dir, tmp_path, monkeypatch):
+    seen, publish = [], Warehouse.publish
+    monkeypatch.setattr(Warehouse, "publish", lambda self, load, tables: (seen.extend(tables), publish(self, load, tables)))
+    write = Warehouse.write_part
+
+    def write_all_but_days(self, load, table, df):
+        if table == "dim_time":
+            raise OSError("no space, says the test")
+        write(self, load, table, df)
+
+    monkeypatch.setattr(Warehouse, "write_part", write_all_but_days)
+    wh = Warehouse(spark, str(tmp_path))
+    status = {r.table_name: r.status for r in
+              loads.csv_to_warehouse(spark, Warehouse(spark, f"{data_dir}/sf0.001").read("order_lines"), wh).collect()}
+    assert seen == ["dim_customer", "dim_product", "dim_store", "fact_sales"]
+    assert status == {t: "loaded" for t in seen} | {"dim_time": "failed"}
+    assert wh.read("fact_sales").count() > 0 and wh.read_or_empty("dim_time").isEmpty()
+
+
+@pytest.mark.parametrize("through_log", [True, False])
+def test_rows_that_land_during_a_repair_stay(spark, data_dir, tmp_path, through_log):
+    stores = Warehouse(spark, f"{data_dir}/sf0.001").read("dim_store").limit(4)
+    wh = Warehouse(spark, str(tmp_path))
+    wh.append("dim_store", stores.limit(2))
+    wh.write_part("a", "dim_store", stores.limit(2))
+    wh.publish("a", ["dim_store"])
+    calls = []
+
+    def repair(stored):
+        if not calls:
+            # Another job adds a store that nobody has seen yet.
+            late = stores.limit(1).withColumn("store_id", F.lit(7777))
+            if through_log:
+                wh.write_part("b", "dim_store", late)
+                wh.publish("b", ["dim_store"])
+            else:
+                wh.append("dim_store", late)
+        calls.append(1)
+        return stored.distinct()
+
+    assert loads.repair_table(wh, "dim_store", repair).count() == 3
+    assert wh.read("dim_store").where("store_id = 7777").count() == 1
+    wh.replace("dim_store", lambda stored: stored)
+    assert wh.read("dim_store").count() == 3
 
 
 def test_upserts_are_idempotent(spark, data_dir, tmp_path):
