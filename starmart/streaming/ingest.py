@@ -13,10 +13,8 @@ repeating rows:
 * ``start_new_customers``      - each customer id once, flagged if already stored.
 * ``start_landing_monitor``    - hourly counts of files, lines and problems.
 
-Jobs whose outcome depends on the order of lines *within* an arrival (first
-line of an order, first sighting of a customer)
-use ``applyInPandasWithState``: the rows of one key in one micro-batch are
-sorted by landing time, file and line before the state is consulted.
+All but the two running tables work in ``foreachBatch``: a micro-batch is an ordinary
+DataFrame there, reduced to one row per key before it meets what earlier ones have written.
 """
 
 from __future__ import annotations
@@ -24,18 +22,18 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starmart import schemas
-from starmart.functions.dates import date_key
+from starmart.functions.parsing import parse_revenue
 from starmart.operators.broadcast import broadcast_if_small
 from starmart.operators.first import first_by
-from starmart.plans.builders import DEFAULT_SEED, batch_store_id
+from starmart.plans.builders import DEFAULT_SEED, batch_store_id, fact_columns, first_lines_per_order
 from starmart.plans.landing import validate_lines
-from starmart.sources.files import delete_own, folder_names, path_exists, replace_table
+from starmart.plans.loads import not_stored
+from starmart.session import stage
+from starmart.sources.files import delete_own, folder_names, path_exists
 from starmart.sources.landed import TEXT_COLUMNS, eligible_file, scan_landed_lines
 
 ARRIVAL_ORDER = ["loaded_at", "source_file", "source_line"]
@@ -57,49 +55,31 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
     return w.trigger(**(trigger or {"availableNow": True}))
 
 
-def _first_row(rows: pd.DataFrame, values: list[str]) -> pd.DataFrame:
-    """The first row by landing time, file and line; rows tied there are ordered by
-    ``values`` with nulls first, as the batch builders break such ties."""
-    return rows.sort_values(ARRIVAL_ORDER + values, kind="mergesort", na_position="first").iloc[[0]]
-
-
-def _first_of_batches(batches, values: list[str]) -> pd.DataFrame | None:
-    """The first row over a key's Arrow batches, holding one batch at a time.
-
-    A key with very many rows in a micro-batch (a wholesale customer) is thus
-    reduced batch by batch instead of being gathered whole in memory.
-    """
-    best = None
-    for batch in batches:
-        if len(batch) == 0:
-            continue
-        candidate = _first_row(batch, values)
-        best = candidate if best is None else _first_row(pd.concat([best, candidate], ignore_index=True), values)
-    return best
+def _new_keys(firsts: DataFrame, key: str, path: str, path_key: str, batch_id: int) -> DataFrame:
+    """``firsts`` whose ``key`` no earlier micro-batch has written to ``path``; only the new keys are looked up."""
+    spark = firsts.sparkSession
+    if not path_exists(spark, path):
+        return firsts
+    schema = schemas.struct_type(f"{path_key} string, batch_id bigint")
+    written = spark.read.schema(schema).parquet(path).where(F.col("batch_id") < F.lit(batch_id))
+    return not_stored(firsts, key, written, path_key)
 
 
 # One sale per order ---------------------------------------------------------
 
-FACT_SCHEMA = schemas.struct_type(schemas.FACT_SALES)
+def fact_batch(fact_path: str, quarantine_path: str, store_id: int):
+    """The ``foreachBatch`` step of ``start_fact_stream``."""
 
+    def step(batch: DataFrame, batch_id: int) -> None:
+        checked = validate_lines(scan_landed_lines(batch)).persist()
+        firsts = first_lines_per_order(checked.where("reason is null"), ARRIVAL_ORDER)
+        new = _new_keys(fact_columns(firsts, store_id), "sale_id", fact_path, "sale_id", batch_id)
+        schemas.conform(new, schemas.FACT_SALES).write.mode("overwrite").parquet(_batch_folder(fact_path, batch_id))
+        schemas.conform(checked.where("reason is not null"), schemas.ORDER_LINES_REJECTED).write.mode("overwrite").parquet(
+            _batch_folder(quarantine_path, batch_id))
+        checked.unpersist()
 
-def _first_line_of_new_order(store_id: int):
-    def emit(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        first = _first_of_batches(batches, ["product_id", "customer_id", "time_id", "quantity_value", "sales_value"])
-        if first is None:
-            return
-        state.update((True,))
-        yield pd.DataFrame({
-            "sale_id": first["order_id"].values, "product_id": first["product_id"].values,
-            "store_id": [store_id], "customer_id": first["customer_id"].values,
-            "time_id": first["time_id"].values, "quantity_sold": first["quantity_value"].values,
-            "total_sale_amount": first["sales_value"].values,
-        })
-    return emit
+    return step
 
 
 def start_fact_stream(lines: DataFrame, fact_path: str, quarantine_path: str, checkpoint: str,
@@ -107,51 +87,50 @@ def start_fact_stream(lines: DataFrame, fact_path: str, quarantine_path: str, ch
                       trigger: dict | None = None) -> list[StreamingQuery]:
     """Append one sale per order to ``fact_path`` and rejected lines to ``quarantine_path``.
 
-    An order is loaded from its first valid line (landing time, file, line);
-    the set of loaded order ids is streaming state, so a restart never loads
-    an order twice.  Returns the fact query and the quarantine query.
+    An order is loaded from its first valid line (landing time, file, line).  The orders
+    loaded before are the only state: a micro-batch looks up its own ids among them.
+    Every micro-batch writes its own folders, so a replay rewrites the same rows and a
+    restart never loads an order twice.
     """
     store = batch_store_id(seed, "stream") if store_id is None else store_id
-    checked = validate_lines(scan_landed_lines(lines))
-    valid = (checked.where(F.col("reason").isNull())
-             .select("order_id", "product_id", "customer_id", "source_file", "source_line", "loaded_at",
-                     date_key(F.col("order_day")).alias("time_id"), "quantity_value", "sales_value"))
-    facts = valid.groupBy("order_id").applyInPandasWithState(
-        _first_line_of_new_order(store), FACT_SCHEMA, "loaded boolean", "append", GroupStateTimeout.NoTimeout)
-    fact_query = _writer(facts, f"{checkpoint}/fact", trigger).format("parquet").start(fact_path)
-    rejected = (checked.where(F.col("reason").isNotNull())
-                .select("source_file", "source_line", "loaded_at", "order_id", "order_date", "reason"))
-    quarantine_query = _writer(rejected, f"{checkpoint}/quarantine", trigger).format("parquet").start(quarantine_path)
-    return [fact_query, quarantine_query]
+    return [_writer(lines, checkpoint, trigger).foreachBatch(fact_batch(fact_path, quarantine_path, store)).start()]
+
+
+def streamed_rows(spark: SparkSession, path: str, schema: str = schemas.FACT_SALES) -> DataFrame:
+    """What the micro-batches of a stream have written to ``path`` so far."""
+    return _read_batches(spark, path, schema)
 
 
 # Running totals per product -------------------------------------------------
 
 class _Snapshots:
-    """Replaces a result table after each micro-batch.
+    """Keeps a result table as complete versions, one for each micro-batch.
 
-    Each replacement sets the previous version aside; the version set aside
-    by this writer in an earlier micro-batch of the same run is deleted once
-    the next replacement is in place, so only the current table and the
-    latest previous version remain.
+    Readers take the newest complete one, see ``latest_result``.  Versions that this writer
+    has made are deleted once two newer ones are in place.
     """
 
     def __init__(self, path: str):
-        self.path = path
-        self.set_aside = None
+        self.path, self.made = path, []
+
+    def replace(self, df: DataFrame, batch_id: int) -> None:
+        version = _batch_folder(self.path, batch_id)
+        df.write.mode("overwrite").parquet(version)
+        self.made.append(version)
+        if len(self.made) > 2:
+            delete_own(df.sparkSession, self.made.pop(0))
+
 
-    def replace(self, df: DataFrame) -> None:
-        previous = replace_table(df, self.path)
-        if self.set_aside is not None:
-            delete_own(df.sparkSession, self.set_aside)
-        self.set_aside = previous
+def latest_result(spark: SparkSession, path: str) -> DataFrame:
+    """The result table at ``path`` after the last finished micro-batch."""
+    return spark.read.parquet(_batch_folder(path, _latest_complete(spark, path, 1 << 62)))
 
 
 def _snapshot_writer(path: str):
     snapshots = _Snapshots(path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        snapshots.replace(batch)
+        snapshots.replace(batch, batch_id)
     return write
 
 
@@ -161,13 +140,13 @@ def start_product_totals(lines: DataFrame, result_path: str, checkpoint: str,
 
     A line is identified by ``(source_file, source_line)``; re-delivered
     copies are dropped by streaming deduplication, whose state remembers
-    every line seen (use the RocksDB state store for large histories).  The
-    whole result table is replaced after every micro-batch.
+    every line seen (use the RocksDB state store for large histories).  Every
+    micro-batch gives a new version of the result, see ``latest_result``.
     """
     valid = validate_lines(scan_landed_lines(lines)).where(F.col("reason").isNull())
     totals = (valid.dropDuplicates(["source_file", "source_line"])
               .groupBy("product_id")
-              .agg(F.sum("sales_value").cast("decimal(28,4)").alias("revenue"),
+              .agg(F.sum(parse_revenue("sales")).cast("decimal(28,4)").alias("revenue"),
                    F.count(F.lit(1)).alias("lines")))
     return (_writer(totals, checkpoint, trigger).outputMode("complete")
             .foreachBatch(_snapshot_writer(result_path)).start())
@@ -192,7 +171,11 @@ PROGRESS_SCHEMA = "loaded_at timestamp_ntz, max_day date"
 
 def _latest_batch_before(spark: SparkSession, out: str, batch_id: int) -> int | None:
     """Id of the latest micro-batch below ``batch_id`` whose progress was committed."""
-    progress = f"{out}/_progress"
+    return _latest_complete(spark, f"{out}/_progress", batch_id)
+
+
+def _latest_complete(spark: SparkSession, progress: str, batch_id: int) -> int | None:
+    """The highest number below ``batch_id`` of a folder in ``progress`` that was written completely."""
     # Usually the batch just before: checked directly, so a long-running stream
     # does not list every earlier batch's folder at each micro-batch.
     if batch_id > 0 and path_exists(spark, f"{_batch_folder(progress, batch_id - 1)}/_SUCCESS"):
@@ -216,7 +199,7 @@ def daily_region_batch(out: str, late_after_days: int = LATE_AFTER_DAYS):
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         valid = (validate_lines(scan_landed_lines(batch)).where(F.col("reason").isNull())
-                 .select(*LINE_COLUMNS, "order_day", "sales_value"))
+                 .select(*LINE_COLUMNS, "order_day", parse_revenue("sales").alias("sales_value")))
         previous = _latest_batch_before(spark, out, batch_id)
         # Latest order day per arrival: this micro-batch's arrivals, the newest one so far, which may
         # go on in this micro-batch, and all before that one as a single row without landing time.
@@ -348,32 +331,31 @@ def start_line_dedupe(lines: DataFrame, out: str, checkpoint: str, window_days:
 
 # First sighting of each customer --------------------------------------------
 
-def _first_sighting(key, batches, state):
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    first = _first_of_batches(batches, ["customer_name"])
-    if first is None:
-        return
-    state.update((True,))
-    yield first[["customer_id", "loaded_at", "customer_name"]].rename(columns={"loaded_at": "first_seen"})
+CUSTOMER_SIGHTINGS = "customer_id string, first_seen timestamp_ntz, customer_name string, known boolean"
+
+
+def new_customers_batch(stored_customers: DataFrame, out: str):
+    """The ``foreachBatch`` step of ``start_new_customers``."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        valid = validate_lines(scan_landed_lines(batch)).where("reason is null")
+        firsts = first_by(valid, ["customer_id"], ARRIVAL_ORDER, ["customer_name", "loaded_at"])
+        new = stage(_new_keys(firsts, "customer_id", out, "customer_id", batch_id), "new-customers")
+        unknown = not_stored(new, "customer_id", stored_customers, "customer_id").select("customer_id", F.lit(False).alias("known"))
+        flagged = new.join(unknown, "customer_id", "left").select(
+            "customer_id", F.col("loaded_at").alias("first_seen"), "customer_name", F.coalesce("known", F.lit(True)).alias("known"))
+        flagged.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+
+    return step
 
 
 def start_new_customers(lines: DataFrame, stored_customers: DataFrame, out: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Emit each customer id once, at its first valid line, flagged when already stored."""
-    valid = validate_lines(scan_landed_lines(lines)).where(F.col("reason").isNull())
-    firsts = (valid.select("customer_id", "customer_name", "source_file", "source_line", "loaded_at")
-              .groupBy("customer_id")
-              .applyInPandasWithState(_first_sighting,
-                                      "customer_id string, first_seen timestamp_ntz, customer_name string",
-                                      "seen boolean", "append", GroupStateTimeout.NoTimeout))
-    known = (stored_customers.select("customer_id").where(F.col("customer_id").isNotNull())
-             .distinct().withColumn("known", F.lit(True)))
-    flagged = firsts.join(known, "customer_id", "left").select(
-        "customer_id", "first_seen", "customer_name", F.coalesce("known", F.lit(False)).alias("known"))
-    return _writer(flagged, checkpoint, trigger).format("parquet").start(out)
+    """Emit each customer id once, at its first valid line, flagged when already stored.
+
+    The ids emitted before are the only state, as for ``start_fact_stream``.
+    """
+    return _writer(lines, checkpoint, trigger).foreachBatch(new_customers_batch(stored_customers, out)).start()
 
 
 # Landing monitor ------------------------------------------------------------
@@ -398,7 +380,7 @@ def _monitor_writer(path: str):
             F.count(F.lit(1)).alias("files"), F.sum("lines").cast("bigint").alias("lines"),
             F.sum("ignored").cast("bigint").alias("ignored"), F.sum("rejected").cast("bigint").alias("rejected"),
             F.sum("late").cast("bigint").alias("late"))
-        snapshots.replace(per_hour)
+        snapshots.replace(per_hour, batch_id)
     return write
 
 
@@ -407,7 +389,7 @@ def start_landing_monitor(lines: DataFrame, result_path: str, checkpoint: str,
     """Hourly files, lines, ignored, rejected and late rows of everything that lands.
 
     The streaming state is one row per (hour, file); after each micro-batch
-    the hour table is recomputed from it and replaces the result table.
+    the hour table is recomputed from it as a new version, see ``latest_result``.
     """
     per_file = landing_flags(lines).groupBy("hour", "source_file").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("_ignored").alias("ignored"),

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pandas as pd
 import pyarrow as pa
@@ -119,3 +120,48 @@ def test_one_arrival_may_span_micro_batches(spark, tmp_path):
     totals = {(r.order_day.isoformat(), float(r.revenue), r.lines) for r in ingest.daily_region_sales(spark, out).collect()}
     assert totals == {("2021-01-30", 10.0, 1), ("2021-01-02", 20.0, 1)}
     assert [r.order_id for r in ingest.late_lines(spark, out).collect()] == ["O-3"]
+
+
+def arrivals_with_repeats():
+    t = dt.datetime(2021, 2, 1, 10, 30)
+    return t, [
+        [line("O-1", "2021-01-30", "10", "East", "a.csv", 2, t), line("O-2", "TBD", "7", "East", "a.csv", 3, t),
+         line("O-3", "2021-01-02", "123456789012345678.5", "East", "a.csv", 4, t, product="P-2")],
+        [line("O-1", "2021-01-30", "10", "East", "a.csv", 2, t + dt.timedelta(days=1)),
+         {**line("O-4", "2021-01-31", "5", None, "b.csv", 2, t + dt.timedelta(days=1)), "customer_id": "C-2", "customer_name": None},
+         line("O-5", "2021-01-31", "5", None, "old/b.csv", 2, t + dt.timedelta(days=1))],
+        [{**line("O-6", "2021-01-31", None, None, "c.csv", 2, t + dt.timedelta(days=2), product="P-3"), "customer_id": "C-2"}],
+    ]
+
+
+def test_product_totals_after_each_arrival(spark, tmp_path):
+    _, arrivals = arrivals_with_repeats()
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    wide = Decimal("123456789012345678.5")
+    wanted = [{"P-1": (10, 1), "P-2": (wide, 1)}, {"P-1": (15, 2), "P-2": (wide, 1)},
+              {"P-1": (15, 2), "P-2": (wide, 1), "P-3": (None, 1)}]
+    for n, want in enumerate(wanted, 1):
+        stage(landing, arrivals[:n])
+        run(ingest.start_product_totals(ingest.landed_line_stream(spark, landing), out, str(tmp_path / "checkpoint")))
+        assert {r.product_id: (r.revenue, r.lines) for r in ingest.latest_result(spark, out).collect()} == want
+
+
+def test_each_customer_is_new_once(spark, tmp_path):
+    t, arrivals = arrivals_with_repeats()
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    stored = spark.createDataFrame([("C-2",), (None,)], "customer_id string")
+    for n in (1, 3):
+        stage(landing, arrivals[:n])
+        run(ingest.start_new_customers(ingest.landed_line_stream(spark, landing), stored, out, str(tmp_path / "checkpoint")))
+    rows = [tuple(r) for r in ingest.streamed_rows(spark, out, ingest.CUSTOMER_SIGHTINGS).collect()]
+    assert sorted(rows) == [("C-1", t, "Ada", False), ("C-2", t + dt.timedelta(days=1), None, True)]
+
+
+def test_landing_monitor(spark, tmp_path):
+    t, arrivals = arrivals_with_repeats()
+    stage(str(tmp_path / "landing"), arrivals)
+    out = str(tmp_path / "out")
+    run(ingest.start_landing_monitor(ingest.landed_line_stream(spark, str(tmp_path / "landing")), out, str(tmp_path / "checkpoint")))
+    hour = t.replace(minute=0)
+    got = {r.hour: (r.files, r["lines"], r.ignored, r.rejected, r.late) for r in ingest.latest_result(spark, out).collect()}
+    assert got == {hour: (1, 3, 0, 1, 1), hour + dt.timedelta(days=1): (3, 3, 1, 0, 0), hour + dt.timedelta(days=2): (1, 1, 0, 0, 0)}
