@@ -170,9 +170,16 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row with a larger ``doc_id`` repeats."""
-    dropped = stage(find_copies(docs).where(~F.col("kept")).select("doc_id"), "dropped-copies")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text another row with a larger ``doc_id`` repeats.
+
+    Another text under the same ``doc_id`` stays, and so do rows that repeat both.
+    """
+    dropped = stage(find_copies(docs).where(~F.col("kept")).select(
+        F.col("doc_id").alias("_dropped_id"), F.col("text_sha256").alias("_dropped_text")).distinct(), "dropped-copies")
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    text = F.sha2(F.translate(F.coalesce(docs["text"], F.lit("")), upper, upper.lower()), 256)
+    return docs.join(broadcast_if_small(dropped), docs["doc_id"].eqNullSafe(F.col("_dropped_id")) &
+                     (text == F.col("_dropped_text")), "left_anti")
 
 
 def run_exact_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -351,7 +351,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
 
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without those that are linked to one with a smaller ``doc_id``."""
+    """``docs`` without those that are linked to one with a smaller ``doc_id``.
+
+    Rows that share a ``doc_id`` go or stay together, and rows without one stay.
+    """
     found = similar_documents(docs, words, percent)
     dropped = stage(found.where("component_id < doc_id").select("doc_id"), "dropped-similar")
     return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)

@@ -34,6 +34,8 @@ from starmart.llm.tables import read_table
 from starmart.session import scratch_path, stage
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
+BYTES_PER_READ = 8 << 20
+"""Stored bytes that are read back next to each other, and about what one task reads."""
 PACKAGE_BYTES = 1 << 30
 """A writer starts a new package beyond this many bytes."""
 _EPOCH = "1970-01-01T00:00:00Z"
@@ -230,9 +232,11 @@ def read_packages(packages: DataFrame) -> DataFrame:
     Records are spread over tasks by their place, so one large package is read
     by many tasks at once.
     """
-    places = packages.select("path").mapInArrow(_locate, "path string, offset bigint, length bigint")
-    near = (F.col("offset") / F.lit(8 << 20)).cast("bigint")
-    return (places.repartition("path", near).sortWithinPartitions("path", "offset")
+    places = stage(packages.select("path").mapInArrow(_locate, "path string, offset bigint, length bigint"), "record-places")
+    near = (F.col("offset") / F.lit(BYTES_PER_READ)).cast("bigint")
+    # The rows are small, but each stands for a record to read, so their bytes decide on the number of tasks.
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // BYTES_PER_READ + 1
+    return (places.repartition(tasks, "path", near).sortWithinPartitions("path", "offset")
             .mapInArrow(_fetch, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, "
                                 "refers_to bigint, url string, payload binary"))
 
