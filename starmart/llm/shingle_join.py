@@ -8,9 +8,9 @@ are one set from the start; the others are compared in two ways, by size:
   other size needs in common.  Sets that share such a subset are linked, and no
   further check is needed.
 * **Large sets** would have too many subsets.  A link allows only so many elements
-  to differ, so when both sets are cut by hash into one part more than that, one
-  part at least is the same in both.  Inverted lists, from the content of a part to
-  the sets that have it, give groups of candidates.  Within a group, the shortest
+  to differ, so when both sets are cut by hash into more parts than that, some
+  parts are the same in both.  Inverted lists, from the content of a set's fullest
+  parts to the sets that have it, give groups of candidates.  Within a group, the shortest
   lists from a set's elements to other sets are scanned, and the elements in common
   with each set found are counted.
 
@@ -110,13 +110,21 @@ def subset_keys(elements: np.ndarray, percent: int) -> dict[int, tuple[int, int]
 
 
 def part_keys(elements: np.ndarray, percent: int) -> np.ndarray:
-    """A key for the content of each part, in the set's own size class and in the next."""
+    """Keys for the content of the fullest parts, in the set's own size class and in the next.
+
+    There are ``spare`` more parts than needed, so linked sets have ``spare + 1`` in common at
+    least.  The fullest of these stays in both sets when each leaves out its ``spare`` emptiest
+    parts.  Parts with no element or a single one would make candidates of unrelated sets.
+    """
     hashed, out = mix(elements + _SALT), []
     for number, largest in _classes(len(elements), percent):
-        parts = part_count(largest, percent)
-        content = np.arange(parts, dtype=np.uint64) + np.uint64(number << 32)
-        np.add.at(content, (elements % np.uint64(parts)).astype(np.int64), hashed)
-        out.append(mix(content))
+        needed = part_count(largest, percent)
+        spare = needed // 2
+        part = (elements % np.uint64(needed + spare)).astype(np.int64)
+        content = np.arange(needed + spare, dtype=np.uint64) + np.uint64(number << 32)
+        np.add.at(content, part, hashed)
+        fullest = np.argsort(np.bincount(part, minlength=len(content)), kind="stable")[spare:]
+        out.append(mix(content[fullest]))
     return np.concatenate(out)
 
 

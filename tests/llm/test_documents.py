@@ -87,6 +87,25 @@ def test_shingle_join(docs, texts, size, percent):
     assert [got[i] for i in range(len(texts))] == linked(texts, size, percent)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_only_similar_sets_become_candidates(percent):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    owners = Counter()
+    for n in rng.integers(30, 300, 400):
+        elements = rng.integers(0, 1 << 63, n).astype(np.uint64)
+        keys = set(shingle_join.part_keys(elements, percent).tolist())
+        owners.update(keys)
+        # As many elements left out and added as a link allows.
+        changed = next(d for d in range(n, -1, -1) if 100 * (n - d) >= percent * (n + d))
+        other = np.r_[elements[changed:], rng.integers(0, 1 << 63, changed).astype(np.uint64)]
+        shorter = elements[n - -(-percent * n // 100):]
+        assert keys & set(shingle_join.part_keys(other, percent).tolist())
+        assert keys & set(shingle_join.part_keys(shorter, percent).tolist())
+    assert max(owners.values()) == 1
+
+
 def test_source_mix(spark):
     data = [(i, " ".join(["w"] * (i % 17)), None, f"s{i % 5}" if i % 6 else None, None, 1, "") for i in range(600)]
     docs = spark.createDataFrame(data, SCHEMA)
