@@ -373,9 +373,12 @@ def run_csv_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_incremental_csv_load(spark: SparkSession, root: str, first_files: int = 8,
-                             max_files: int = 64) -> DataFrame:
-    """A first run over the earliest ``first_files`` landed files, then runs of
-    up to ``max_files`` files until the landing is loaded; the appended sales."""
+                             max_files: int | None = None) -> DataFrame:
+    """A first run over the earliest ``first_files`` landed files, then one over all others,
+    or runs of up to ``max_files`` files until the landing is loaded; the appended sales.
+
+    Every run looks for its ids in the stored sales, so the number of runs mustn't grow
+    with the landing."""
     wh = _scratch(spark, root, "incremental")
     lines = Warehouse(spark, root).read("order_lines")
     incremental_load(spark, lines, wh, run_id="run-first", max_files=first_files)

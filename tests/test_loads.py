@@ -1,5 +1,6 @@
 """Loads, repairs and sinks: restart safety, idempotence, layouts and round trips."""
 
+import datetime as dt
 import json
 import os
 from collections import Counter
@@ -7,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import schemas
 from starmart.plans import builders, landing, loads
 from starmart.sources.landed import scan_landed_lines
 from starmart.warehouse import Warehouse
@@ -47,6 +49,17 @@ def test_incremental_load_survives_restarts(spark, data_dir, tmp_path):
     assert stores <= set(range(1, 11))
 
 
+def test_runs_do_not_grow_with_landed_files(spark, tmp_path, monkeypatch):
+    names, t = schemas.column_names(schemas.LANDED_LINES), dt.datetime(2021, 2, 1)
+    rows = [{**dict.fromkeys(names, "x"), "order_id": f"O-{n}", "order_date": "2021-01-30", "quantity": "1", "sales": "2",
+             "source_file": f"{n}.csv", "source_line": 2, "loaded_at": t + dt.timedelta(hours=n)} for n in range(100)]
+    spark.createDataFrame([tuple(r[c] for c in names) for r in rows], schemas.struct_type(schemas.LANDED_LINES)).write.parquet(
+        f"{tmp_path}/order_lines.parquet")
+    runs, load = [], loads.incremental_load
+    monkeypatch.setattr(loads, "incremental_load", lambda *a, **k: runs.append(k["run_id"]) or load(*a, **k))
+    assert loads.run_incremental_csv_load(spark, str(tmp_path)).count() == 100 and len(runs) == 2
+
+
 def test_redo_after_a_crash_appends_nothing_twice(spark, data_dir, tmp_path, monkeypatch):
     base = Warehouse(spark, f"{data_dir}/sf0.001")
     lines = base.read("order_lines")
