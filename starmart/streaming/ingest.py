@@ -13,7 +13,7 @@ repeating rows:
 * ``start_new_customers``      - each customer id once, flagged if already stored.
 * ``start_landing_monitor``    - hourly counts of files, lines and problems.
 
-All but the two running tables work in ``foreachBatch``: a micro-batch is an ordinary
+All but the landing monitor work in ``foreachBatch``: a micro-batch is an ordinary
 DataFrame there, reduced to one row per key before it meets what earlier ones have written.
 """
 
@@ -126,30 +126,59 @@ def latest_result(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(_batch_folder(path, _latest_complete(spark, path, 1 << 62)))
 
 
-def _snapshot_writer(path: str):
-    snapshots = _Snapshots(path)
+COUNTED_LINES = "source_file string, source_line bigint, loaded_at timestamp_ntz, product_id string, revenue decimal(28,4)"
+PRODUCT_TOTALS = "product_id string, revenue decimal(28,4), lines bigint"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        snapshots.replace(batch, batch_id)
-    return write
+
+def product_totals_batch(path: str):
+    """The ``foreachBatch`` step of ``start_product_totals``."""
+    snapshots, counted = _Snapshots(path), f"{path}/lines"
+    sums = [F.sum("revenue").cast("decimal(28,4)").alias("revenue"), F.sum("lines").cast("bigint").alias("lines")]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        valid = validate_lines(scan_landed_lines(batch)).where("reason is null").withColumn("revenue", parse_revenue("sales"))
+        # Of copies that landed together the first one read counts.
+        new = first_by(valid.withColumn("_read", F.monotonically_increasing_id()), ["source_file", "source_line"],
+                       ["loaded_at", "_read"], ["loaded_at", "product_id", "revenue"])
+        if path_exists(spark, counted):
+            # Only lines of files that come again can have been counted.
+            files = broadcast_if_small(stage(batch.select("source_file").distinct(), "landed-files"))
+            before = (spark.read.schema(schemas.struct_type(COUNTED_LINES + ", batch_id bigint")).parquet(counted)
+                      .where(F.col("batch_id") < F.lit(batch_id)).select("source_file", "source_line"))
+            new = new.join(before.join(files, "source_file", "left_semi"), ["source_file", "source_line"], "left_anti")
+        schemas.conform(new, COUNTED_LINES).write.mode("overwrite").parquet(_batch_folder(counted, batch_id))
+        arrived = (spark.read.schema(schemas.struct_type(COUNTED_LINES)).parquet(_batch_folder(counted, batch_id))
+                   .groupBy("product_id", "loaded_at").agg(F.sum("revenue").cast("decimal(28,4)").alias("revenue"),
+                                                           F.count(F.lit(1)).alias("lines")))
+        previous = _latest_complete(spark, path, batch_id)
+        totals = spark.createDataFrame([], schemas.struct_type(PRODUCT_TOTALS)) if previous is None else \
+            spark.read.schema(schemas.struct_type(PRODUCT_TOTALS)).parquet(_batch_folder(path, previous))
+        changes = totals.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")).unionByName(arrived)
+        so_far = Window.partitionBy("product_id").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, 0)
+        (changes.select("product_id", "loaded_at", *[F.sum(c).over(so_far).cast(t).alias(c) for c, t in
+                                                     (("revenue", "decimal(28,4)"), ("lines", "bigint"))])
+         .where("loaded_at is not null").write.mode("overwrite").parquet(_batch_folder(f"{path}/updates", batch_id)))
+        snapshots.replace(changes.groupBy("product_id").agg(*sums), batch_id)
+
+    return step
 
 
 def start_product_totals(lines: DataFrame, result_path: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Keep ``(product_id, revenue, lines)`` over valid lines, each file line counted once.
 
-    A line is identified by ``(source_file, source_line)``; re-delivered
-    copies are dropped by streaming deduplication, whose state remembers
-    every line seen (use the RocksDB state store for large histories).  Every
-    micro-batch gives a new version of the result, see ``latest_result``.
+    A line is identified by ``(source_file, source_line)``; of re-delivered copies the
+    first to land counts.  The lines counted before are the only state besides the totals.
+    Every micro-batch gives a new version of the result, see ``latest_result``; what each
+    arrival in it has changed is kept too, see ``product_total_updates``.
     """
-    valid = validate_lines(scan_landed_lines(lines)).where(F.col("reason").isNull())
-    totals = (valid.dropDuplicates(["source_file", "source_line"])
-              .groupBy("product_id")
-              .agg(F.sum(parse_revenue("sales")).cast("decimal(28,4)").alias("revenue"),
-                   F.count(F.lit(1)).alias("lines")))
-    return (_writer(totals, checkpoint, trigger).outputMode("complete")
-            .foreachBatch(_snapshot_writer(result_path)).start())
+    return _writer(lines, checkpoint, trigger).foreachBatch(product_totals_batch(result_path)).start()
+
+
+def product_total_updates(spark: SparkSession, path: str) -> DataFrame:
+    """The totals of each product after every arrival that has changed them."""
+    return _read_batches(spark, f"{path}/updates", PRODUCT_TOTALS + ", loaded_at timestamp_ntz")
 
 
 # Daily region revenue behind a watermark ------------------------------------

@@ -146,6 +146,18 @@ def test_product_totals_after_each_arrival(spark, tmp_path):
         assert {r.product_id: (r.revenue, r.lines) for r in ingest.latest_result(spark, out).collect()} == want
 
 
+def test_product_totals_of_many_arrivals_at_once(spark, tmp_path):
+    t, arrivals = arrivals_with_repeats()
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    stage(landing, arrivals)
+    run(ingest.start_product_totals(ingest.landed_line_stream(spark, landing, files_per_batch=3), out,
+                                    str(tmp_path / "checkpoint")))
+    days = {(r.product_id, (r.loaded_at - t).days): (r.revenue, r.lines)
+            for r in ingest.product_total_updates(spark, out).collect()}
+    wide = Decimal("123456789012345678.5")
+    assert days == {("P-1", 0): (10, 1), ("P-2", 0): (wide, 1), ("P-1", 1): (15, 2), ("P-3", 2): (None, 1)}
+
+
 def test_each_customer_is_new_once(spark, tmp_path):
     t, arrivals = arrivals_with_repeats()
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
