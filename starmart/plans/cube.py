@@ -11,27 +11,35 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.operators.broadcast import broadcast_if_small
+from starmart.operators.dealing import deal_by, tasks_for
 from starmart.warehouse import Warehouse
 
 DIMENSIONS = {"by_category": ["category"], "by_store": ["store_name"], "by_month": ["year", "month"]}
 CELL = [column for columns in DIMENSIONS.values() for column in columns]
 
 
-def _levels(cells: DataFrame, *keys: str):
-    """``cells`` grouped by each subset of the dimensions, and by ``keys`` each time."""
-    subsets = [s for n in range(len(DIMENSIONS) + 1) for s in combinations(DIMENSIONS.values(), n)]
-    return cells.groupingSets([[c for columns in s for c in columns] + list(keys) for s in subsets], *CELL, *keys)
+SUBSETS = [s for n in range(len(DIMENSIONS) + 1) for s in combinations(DIMENSIONS, n)]
 
 
-def _grouped_by() -> list:
-    return [(F.grouping(columns[0]) == 0).alias(name) for name, columns in DIMENSIONS.items()]
+def _totals(cells: DataFrame) -> DataFrame:
+    """The amounts of ``cells`` grouped by each subset of the dimensions."""
+    sets = [[c for name in s for c in DIMENSIONS[name]] for s in SUBSETS]
+    grouped_by = [(F.grouping(columns[0]) == 0).alias(name) for name, columns in DIMENSIONS.items()]
+    return cells.groupingSets(sets, *CELL).agg(*grouped_by, F.sum("amount").cast("decimal(28,4)").alias("total_sales"))
 
 
-def _distinct(sales: DataFrame, key: str, name: str) -> DataFrame:
-    """Distinct values of ``key`` at every level; rows are distinct before they are repeated for the levels."""
-    once = sales.where(F.col(key).isNotNull()).select(*CELL, key).distinct()
-    return (_levels(once, key).agg(*_grouped_by()).groupBy(*DIMENSIONS, *CELL)
-            .agg(F.count(F.lit(1)).alias(name)))
+def _distinct(sales: DataFrame, key: str, name: str, tasks: int) -> DataFrame:
+    """Distinct values of ``key`` at every level.
+
+    Rows are distinct before they are repeated for the levels, so a key has one row per cell
+    at most when all of its rows meet in one of the ``tasks``.
+    """
+    once = deal_by(sales.where(F.col(key).isNotNull()).select(*CELL, key), tasks, *CELL, key).distinct()
+    levels = F.array(*[F.struct(*[F.lit(d in s).alias(d) for d in DIMENSIONS],
+                                *[F.when(F.lit(d in s), F.col(c)).alias(c) for d, columns in DIMENSIONS.items() for c in columns])
+                       for s in SUBSETS])
+    return (deal_by(once, tasks, key).select(key, F.inline(levels)).distinct()
+            .groupBy(*DIMENSIONS, *CELL).agg(F.count(F.lit(1)).alias(name)))
 
 
 def sales_cube(fact: DataFrame, product: DataFrame, store: DataFrame, time: DataFrame) -> DataFrame:
@@ -50,8 +58,8 @@ def sales_cube(fact: DataFrame, product: DataFrame, store: DataFrame, time: Data
              .join(versions(time, "time_id", {"year": "year", "month": "month"}, "days"), "time_id"))
     amount = F.col("total_sale_amount") * (F.col("products") * F.col("stores") * F.col("days"))
     cells = sales.groupBy(*CELL).agg(F.sum(amount).cast("decimal(28,4)").alias("amount"))
-    totals = _levels(cells).agg(*_grouped_by(), F.sum("amount").cast("decimal(28,4)").alias("total_sales"))
-    parts = [totals, _distinct(sales, "sale_id", "sales"), _distinct(sales, "customer_id", "customers")]
+    tasks = tasks_for(fact.count())
+    parts = [_totals(cells), _distinct(sales, "sale_id", "sales", tasks), _distinct(sales, "customer_id", "customers", tasks)]
     together = parts[0]
     for part in parts[1:]:
         together = together.unionByName(part, allowMissingColumns=True)
