@@ -8,6 +8,7 @@ each block are kept, so no table of all customers and products ever exists.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,10 +21,31 @@ from starmart.session import checkpoint_root, stage
 from starmart.warehouse import Warehouse
 
 PRODUCTS_PER_BLOCK = 100_000
-CUSTOMERS_AT_ONCE = 200
+SCORES_AT_ONCE = 2_000_000
 _BEST = "customer int, product int, score double"
 
 
+def best_products(customers: pa.RecordBatch, numbers: np.ndarray, products: np.ndarray, best: int) -> Iterator[pa.RecordBatch]:
+    """The ``best`` of ``products`` for each row of ``(customer, features, bought)``; ``numbers`` are the products' own.
+
+    The more products there are, the fewer customers are compared with them at once.
+    """
+    at_once, n = max(1, SCORES_AT_ONCE // len(numbers)), min(best, len(numbers))
+    for at in range(0, len(customers), at_once):
+        part = customers.slice(at, at_once)
+        scores = np.array(part.column(1).to_pylist(), dtype=np.float32) @ products.T
+        for row, bought in zip(scores, part.column(2)):
+            bought = bought.values.to_numpy()
+            places = np.minimum(np.searchsorted(numbers, bought), len(numbers) - 1)
+            row[places[numbers[places] == bought]] = -np.inf
+        chosen = np.argpartition(-scores, n - 1, axis=1)[:, :n]
+        found = np.take_along_axis(scores, chosen, axis=1)
+        open_ = np.isfinite(found)
+        yield pa.RecordBatch.from_pydict({
+            "customer": np.repeat(part.column(0).to_numpy(), n)[open_.ravel()], "product": numbers[chosen[open_]],
+            "score": found[open_].astype(np.float64)})
+
+
 def _best_of_block(likely: DataFrame, vectors: DataFrame, low: int, high: int, best: int) -> DataFrame:
     """The best products numbered ``low`` to ``high - 1`` for each row of ``(customer, features, bought)``."""
     rows = vectors.where(F.col("id").between(low, high - 1)).orderBy("id").toArrow()
@@ -31,21 +53,8 @@ def _best_of_block(likely: DataFrame, vectors: DataFrame, low: int, high: int, b
     shared = likely.sparkSession.sparkContext.broadcast((ids, np.array(rows["features"].to_pylist(), dtype=np.float32)))
 
     def score(batches):
-        numbers, products = shared.value
         for batch in batches:
-            for at in range(0, len(batch), CUSTOMERS_AT_ONCE):
-                part = batch.slice(at, CUSTOMERS_AT_ONCE)
-                scores = np.array(part.column(1).to_pylist(), dtype=np.float32) @ products.T
-                for row, bought in zip(scores, part.column(2).to_pylist()):
-                    places = np.minimum(np.searchsorted(numbers, bought), len(numbers) - 1)
-                    row[places[numbers[places] == bought]] = -np.inf
-                n = min(best, len(numbers))
-                chosen = np.argpartition(-scores, n - 1, axis=1)[:, :n]
-                found = np.take_along_axis(scores, chosen, axis=1)
-                open_ = np.isfinite(found)
-                yield pa.RecordBatch.from_pydict({
-                    "customer": np.repeat(part.column(0).to_numpy(), n)[open_.ravel()], "product": numbers[chosen[open_]],
-                    "score": found[open_].astype(np.float64)})
+            yield from best_products(batch, *shared.value, best)
 
     return likely.mapInArrow(score, _BEST)
 

@@ -1,10 +1,14 @@
 """Recommended products, on made-up customers with a taste."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from starmart.plans import recommendations
-from starmart.plans.recommendations import product_recommendations
+from starmart.plans.recommendations import best_products, product_recommendations
 
 SALES = "customer_id string, product_id string, sale_id int"
 
@@ -38,3 +42,19 @@ def test_recommendations_beat_the_best_sellers(spark, monkeypatch):
 
 def test_no_sales_give_no_recommendations(spark):
     assert product_recommendations(spark.createDataFrame([(None, "p", 1)], SALES)).collect() == []
+
+
+def test_many_products_take_little_memory():
+    draw, products = np.random.default_rng(3), 100_000
+    vectors = draw.normal(size=(products, 4)).astype(np.float32)
+    customers = pa.RecordBatch.from_pydict({"customer": pa.array(range(200), pa.int32()), "features": vectors[:200].tolist(),
+                                            "bought": pa.array([[i, 7] for i in range(200)], pa.list_(pa.int32()))})
+    tracemalloc.start()
+    found = pa.Table.from_batches(best_products(customers, np.arange(products), vectors, best=3)).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6 and len(found) == 600
+    scores = vectors[:200] @ vectors.T
+    for customer, own in found.groupby("customer"):
+        scores[customer, [customer, 7]] = -np.inf
+        assert set(own["product"]) == set(np.argsort(-scores[customer])[:3])
