@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import dealing
 from starmart.operators.components import connected_components
 from starmart.operators.itemsets import frequent_itemsets
 from starmart.operators.numbering import global_row_index, ntile_from_index
@@ -188,3 +189,13 @@ def test_forecast_leaves_out_the_running_month(spark):
     # The line through 1, 2, 3 goes on to 4; the mean of the three is 2.
     assert (row.product_id, str(row.forecast_month), row.history_units, row.last_month_units) == ("P-1", "2021-04-01", 6, 3)
     assert abs(row.forecast_units - 3) < 1e-9 and abs(row.trend_slope - 1) < 1e-9
+
+
+def test_forecast_tasks_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
+    fact = spark.range(1000).selectExpr("concat('P-', id % 300) AS product_id", "id % 7 AS store_id", "20210331 AS time_id",
+                                        "1 AS quantity_sold")
+    time = spark.sql("SELECT 20210331 AS time_id, DATE'2021-03-31' AS cal_date")
+    forecast = analytics.demand_forecast(fact, time)
+    assert forecast.rdd.getNumPartitions() == 10
+    assert forecast.agg({"history_units": "sum"}).first()[0] == 1000
