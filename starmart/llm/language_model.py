@@ -85,111 +85,202 @@ class Network:
         """All weights in one row."""
         return np.concatenate([w.ravel() for w in self.p.values()])
 
+    def parts(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """Views of a row as ``flat`` gives it, in the shapes of the weights."""
+        ends = np.cumsum([w.size for w in self.p.values()])[:-1]
+        return {k: part.reshape(w.shape) for (k, w), part in zip(self.p.items(), np.split(flat, ends))}
+
     def fill(self, flat: np.ndarray) -> None:
         """Take all weights from a row as ``flat`` gives it."""
-        ends = np.cumsum([w.size for w in self.p.values()])[:-1]
-        self.p = {k: part.reshape(w.shape) for (k, w), part in zip(self.p.items(), np.split(flat, ends))}
+        self.p = self.parts(flat)
+
+    def _carry(self) -> np.ndarray:
+        """The weights from state to state, one matrix for each gate."""
+        return np.ascontiguousarray(self.p["carry"].reshape(STATE, 3, STATE).swapaxes(0, 1))
 
     def read(self, numbers: np.ndarray, starts: np.ndarray, state: np.ndarray):
-        """States before each word of ``(time, lane)`` numbers, the gates, and the state after the last."""
-        entered, carry = self.p["enter"][numbers], self.p["carry"]
-        before = np.zeros((*numbers.shape, STATE), dtype=np.float32)
-        gates = np.zeros((*numbers.shape, 4 * STATE), dtype=np.float32)
-        h = STATE
+        """States before each word of ``(time, lane)`` numbers, the gates, and the state after the last.
+
+        Gates are ``(gate, time, lane, state)``, so that every step works on whole blocks of memory.
+        """
+        carry, begins = self._carry(), starts.any(axis=1)
+        before = np.empty((*numbers.shape, STATE), dtype=np.float32)
+        gates = np.empty((4, *numbers.shape, STATE), dtype=np.float32)
+        np.take(self.p["enter"].reshape(-1, STATE), numbers * 3 + np.arange(3)[:, None, None], axis=0, out=gates[:3],
+                mode="clip")
         for t in range(len(numbers)):
-            state = state * ~starts[t][:, None]
-            before[t] = state
-            a, x = state @ carry, entered[t]
-            rz = 1 / (1 + np.exp(-(a[:, : 2 * h] + x[:, : 2 * h])))
-            new = np.tanh(x[:, 2 * h:] + rz[:, :h] * a[:, 2 * h:])
-            gates[t, :, : 2 * h], gates[t, :, 2 * h: 3 * h], gates[t, :, 3 * h:] = rz, new, a[:, 2 * h:]
-            state = new + rz[:, h:] * (state - new)
+            now, rz, new = before[t], gates[:2, t], gates[2, t]
+            now[:] = state
+            if begins[t]:
+                now[starts[t]] = 0
+            a = now @ carry
+            rz += a[:2]
+            # The logistic function, by the hyperbolic tangent.
+            rz *= 0.5
+            np.tanh(rz, out=rz)
+            rz *= 0.5
+            rz += 0.5
+            gates[3, t] = a[2]
+            new += rz[0] * a[2]
+            np.tanh(new, out=new)
+            state = now - new
+            state *= rz[1]
+            state += new
         return before, gates, state
 
     @staticmethod
-    def _softmax(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        x = x - x.max(axis=1, keepdims=True)
-        e = np.exp(x)
-        total = e.sum(axis=1, keepdims=True)
-        return e / total, x - np.log(total)
+    def _softmax(x: np.ndarray, wanted: np.ndarray, shares: bool) -> np.ndarray:
+        """Log-probability of the wanted column of each row; with ``shares``, leaves those of all columns in ``x``."""
+        rows = np.arange(len(x))
+        if len(x) and max(x.max(), -x.min()) > 60:  # Beyond, sums of powers may leave the range of floats.
+            x -= x.max(axis=1, keepdims=True)
+        chosen = x[rows, wanted]
+        np.exp(x, out=x)
+        total = x @ np.ones(x.shape[1], dtype=np.float32)
+        if shares:
+            x *= (1 / total)[:, None]
+        return chosen - np.log(total)
 
     def predict(self, states: np.ndarray, numbers: np.ndarray, gradients: dict | None = None):
-        """Natural log-probability of each number; with ``gradients``, adds to them and returns the states' too."""
+        """Natural log-probability of each number; with ``gradients``, sets them and returns the states' too."""
         frequent = numbers < FREQUENT
-        group = np.where(frequent, numbers // CLASS_SIZE, numbers - FREQUENT + CLASSES)
-        shares, logs = self._softmax(states @ self.p["classes"] + self.p["class_bias"])
-        rows = np.arange(len(numbers))
-        out = logs[rows, group]
-        back = None
+        group = np.where(frequent, numbers // CLASS_SIZE, numbers - FREQUENT + CLASSES).astype(np.uint8)
+        shares = states @ self.p["classes"]
+        shares += self.p["class_bias"]
+        out, back = self._softmax(shares, group, gradients is not None), None
         if gradients is not None:
-            shares[rows, group] -= 1
-            gradients["classes"] += states.T @ shares
-            gradients["class_bias"] += shares.sum(axis=0)
+            ones = np.ones(len(shares), dtype=np.float32)
+            shares[np.arange(len(shares)), group] -= 1
+            np.matmul(states.T, shares, out=gradients["classes"])
+            np.matmul(ones, shares, out=gradients["class_bias"])
             back = shares @ self.p["classes"].T
-        order = np.argsort(group, kind="stable")
+        # Frequent words by class: only the products need the weights of one class, the rest is done for all at once.
+        order = np.argsort(group, kind="stable")[: np.count_nonzero(frequent)]
         ends = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            at = order[ends[c]: ends[c + 1]]
-            if len(at):
-                shares, logs = self._softmax(states[at] @ self.p["words"][c] + self.p["word_bias"][c])
-                within = numbers[at] % CLASS_SIZE
-                out[at] += logs[np.arange(len(at)), within]
-                if gradients is not None:
-                    shares[np.arange(len(at)), within] -= 1
-                    gradients["words"][c] += states[at].T @ shares
-                    gradients["word_bias"][c] += shares.sum(axis=0)
-                    back[at] += shares @ self.p["words"][c].T
+        members = [(c, slice(ends[c], ends[c + 1])) for c in range(CLASSES) if ends[c] < ends[c + 1]]
+        inner, within = states[order], numbers[order] % CLASS_SIZE
+        shares = np.empty((len(inner), CLASS_SIZE), dtype=np.float32)
+        for c, at in members:
+            np.matmul(inner[at], self.p["words"][c], out=shares[at])
+        shares += self.p["word_bias"][group[order]]
+        out[order] += self._softmax(shares, within, gradients is not None)
+        if gradients is not None:
+            shares[np.arange(len(shares)), within] -= 1
+            gradients["words"][:], gradients["word_bias"][:] = 0, 0
+            for c, at in members:
+                own, by = inner[at], shares[at]
+                np.matmul(own.T, by, out=gradients["words"][c])
+                np.matmul(ones[at], by, out=gradients["word_bias"][c])
+                np.matmul(by, self.p["words"][c].T, out=own)
+            back[order] += inner
         return out, back
 
+    def _trace_back(self, numbers: np.ndarray, starts: np.ndarray, before: np.ndarray, gates: np.ndarray,
+                    wanted: np.ndarray, gradients: dict) -> tuple[np.ndarray, np.ndarray]:
+        """Set the gradient of ``carry``, given those of the states before each word.
+
+        Returns the numbers that occur and the gradients of their rows in ``enter``.
+        """
+        r, z, new, a = gates
+        rest, slopes = 1 - z, np.empty((*numbers.shape, 3, STATE), dtype=np.float32)
+        by_new = new * new
+        np.subtract(1, by_new, out=by_new)
+        by_new *= rest
+        through_new = by_new * r
+        np.multiply(through_new * a, 1 - r, out=slopes[:, :, 0])
+        rest *= z
+        np.multiply(before - new, rest, out=slopes[:, :, 1])
+        slopes[:, :, 2] = through_new
+        carry, begins = np.ascontiguousarray(self.p["carry"].T), starts.any(axis=1)
+        later = np.zeros_like(before)
+        for t in range(len(numbers) - 1, -1, -1):
+            slopes[t] *= later[t][:, None]
+            if t:
+                now = np.matmul(slopes[t].reshape(-1, 3 * STATE), carry, out=later[t - 1])
+                now += later[t] * z[t]
+                now += wanted[t]
+                if begins[t]:
+                    now[starts[t]] = 0
+        rows = slopes.reshape(-1, 3 * STATE)
+        np.matmul(before.reshape(-1, STATE).T, rows, out=gradients["carry"])
+        np.multiply(by_new, later, out=slopes[:, :, 2])
+        return _sum_rows(numbers.ravel(), rows)
+
     def train(self, texts_: list[np.ndarray], rate: float = 0.01) -> None:
         """One pass of truncated backpropagation over ``texts_``, with Adam."""
         numbers, starts, owner = deal(texts_, LANES)
         state = np.zeros((numbers.shape[1], STATE), dtype=np.float32)
-        mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        h, carry = STATE, self.p["carry"]
+        weights = self.flat()
+        self.fill(weights)
+        gradient, mean, square = (np.zeros_like(weights) for _ in range(3))
+        gradients, entered = self.parts(gradient), self.p["enter"].size
         for step, at in enumerate(range(0, len(numbers), WINDOW), 1):
-            n, s, o = (a[at: at + WINDOW] for a in (numbers, starts, owner))
+            n, s, o, state = _busy(numbers, starts, owner, state, at)
             before, gates, state = self.read(n, s, state)
-            gradients = {k: np.zeros_like(v) for k, v in self.p.items()}
             real = (o >= 0).ravel()
-            if not real.any():
-                break
-            wanted = np.zeros((n.size, h), dtype=np.float32)
-            wanted[real] = self.predict(before.reshape(-1, h)[real], n.ravel()[real], gradients)[1]
-            wanted, later = wanted.reshape(*n.shape, h), np.zeros_like(state)
-            entered = np.zeros((*n.shape, 3 * h), dtype=np.float32)
-            for t in range(len(n) - 1, -1, -1):
-                r, z, new, a = (gates[t, :, i * h: (i + 1) * h] for i in range(4))
-                by_new = later * (1 - z) * (1 - new ** 2)
-                by_z = later * (before[t] - new) * z * (1 - z)
-                by_r = by_new * a * r * (1 - r)
-                entered[t] = np.concatenate([by_r, by_z, by_new], axis=1)
-                through = np.concatenate([by_r, by_z, by_new * r], axis=1)
-                gradients["carry"] += before[t].T @ through
-                later = (later * z + through @ carry.T + wanted[t]) * ~s[t][:, None]
-            np.add.at(gradients["enter"], n.ravel()[real], entered.reshape(-1, 3 * h)[real])
-            for k, g in gradients.items():
-                g /= real.sum()
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                self.p[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-6)
+            wanted = np.zeros((n.size, STATE), dtype=np.float32)
+            wanted[real] = self.predict(before.reshape(-1, STATE)[real], n.ravel()[real], gradients)[1]
+            words, rows = self._trace_back(n, s, before, gates, wanted.reshape(before.shape), gradients)
+            # A window holds few of the words, so only their rows are touched.
+            for part, which, g in ((slice(entered), words, rows),
+                                   (slice(entered, None), slice(None), gradient[entered:, None])):
+                g = g / np.float32(real.sum())
+                mean[part].reshape(-1, g.shape[1])[which] += g * np.float32(0.1 / 0.9)
+                square[part].reshape(-1, g.shape[1])[which] += g * g * np.float32(0.01 / 0.99)
+            _adam(weights, mean, square, step, rate)
 
     def score(self, texts_: list[np.ndarray], lanes: int = 128) -> np.ndarray:
         """The natural log-probability of each text, from its numbers."""
         numbers, starts, owner = deal(texts_, lanes)
         state, out = np.zeros((numbers.shape[1], STATE), dtype=np.float32), np.zeros(len(texts_))
         for at in range(0, len(numbers), WINDOW):
-            n, s, o = (a[at: at + WINDOW] for a in (numbers, starts, owner))
-            # Lanes are sorted by length, so those that are done are cut off.
-            busy = int((o[0] >= 0).sum())
-            n, s, o = n[:, :busy], s[:, :busy], o[:, :busy]
-            before, _, state = self.read(n, s, state[:busy])
+            n, s, o, state = _busy(numbers, starts, owner, state, at)
+            before, _, state = self.read(n, s, state)
             real = (o >= 0).ravel()
             logs, _ = self.predict(before.reshape(-1, STATE)[real], n.ravel()[real])
             out += np.bincount(o.ravel()[real], weights=logs, minlength=len(out))
         return out
 
 
+def _busy(numbers: np.ndarray, starts: np.ndarray, owner: np.ndarray, state: np.ndarray, at: int):
+    """One window of what ``deal`` returns, and the state before it, without the lanes that are done."""
+    busy = int((owner[at] >= 0).sum())  # Lanes are sorted by length.
+    return *(a[at: at + WINDOW, :busy] for a in (numbers, starts, owner)), state[:busy]
+
+
+def _sum_rows(numbers: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers and the sum of each one's ``rows``, which are overwritten.
+
+    Rows of the same number are added up in pairs, then the sums in pairs, and so on.
+    """
+    order = np.argsort(numbers.astype(np.uint16), kind="stable")
+    _, first, n = np.unique(numbers[order], return_index=True, return_counts=True)
+    place = np.arange(len(order)) - np.repeat(first, n)
+    while place.any():
+        odd = np.flatnonzero(place & 1)
+        rows[order[odd - 1]] += rows[order[odd]]
+        even = place & 1 == 0
+        order, place = order[even], place[even] >> 1
+    return numbers[order], rows[order]
+
+
+def _adam(weights: np.ndarray, mean: np.ndarray, square: np.ndarray, step: int, rate: float, block: int = 1 << 13) -> None:
+    """One step of Adam in place, in blocks that stay in the cache.
+
+    The gradient's part has been added to ``mean`` and ``square`` before they fade.
+    """
+    for at in range(0, len(weights), block):
+        w, m, q = (x[at: at + block] for x in (weights, mean, square))
+        m *= 0.9
+        q *= 0.99
+        by = np.sqrt(q)
+        by *= (1 - 0.99 ** step) ** -0.5
+        by += 1e-6
+        np.divide(m, by, out=by)
+        by *= rate / (1 - 0.9 ** step)
+        w -= by
+
+
 def deal(texts_: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts one behind the other in lanes of similar length, the longest lane first.
 
@@ -295,7 +386,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     vocabulary = Vocabulary(known["word"].to_numpy().view(np.uint64)[order], known["n"].to_numpy()[order], numbers,
                             np.log10(sums.sum(axis=1) + 1))
 
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    # Only frequent words have numbers of their own, and few words are looked up faster.
+    own = vocabulary.numbers >= 0
+    shared = docs.sparkSession.sparkContext.broadcast(
+        Vocabulary(vocabulary.words[own], vocabulary.counts[own], vocabulary.numbers[own], vocabulary.log_spelling))
 
     def number(batches):
         for batch in batches:

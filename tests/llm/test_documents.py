@@ -259,6 +259,44 @@ def test_language_model_learns_from_every_document(spark, monkeypatch):
     assert network.score(held)[0] > before
 
 
+@pytest.mark.parametrize("scale", [1, 30])
+def test_language_model_scores_as_word_by_word(scale):
+    import numpy as np
+
+    draw, size = np.random.default_rng(2), language_model.CLASS_SIZE
+    network = language_model.Network(draw.integers(0, 50, language_model.FREQUENT + language_model.SPELLINGS))
+    for name in ("classes", "class_bias", "words", "word_bias"):  # Large ones leave the range of plain powers.
+        network.p[name] = network.p[name] * np.float32(scale)
+    texts = [draw.integers(0, language_model.FREQUENT + language_model.SPELLINGS, n) for n in (1, 3, 200, 40)]
+    p = {k: w.astype(float) for k, w in network.p.items()}
+
+    def log_share(x, i):
+        return x[i] - x.max() - np.log(np.exp(x - x.max()).sum())
+
+    for text, got in zip(texts, network.score(texts)):
+        state, want = np.zeros(language_model.STATE), 0.0
+        for n in text:
+            group = n // size if n < language_model.FREQUENT else n - language_model.FREQUENT + language_model.CLASSES
+            want += log_share(state @ p["classes"] + p["class_bias"], group)
+            if n < language_model.FREQUENT:
+                want += log_share(state @ p["words"][group] + p["word_bias"][group], n % size)
+            a, x = np.split(state @ p["carry"], 3), np.split(p["enter"][n], 3)
+            r, z = (0.5 + 0.5 * np.tanh((a[i] + x[i]) / 2) for i in (0, 1))
+            new = np.tanh(x[2] + r * a[2])
+            state = new + z * (state - new)
+        assert got == pytest.approx(want, rel=1e-3)
+
+
+def test_language_model_trains_without_finished_lanes(monkeypatch):
+    import numpy as np
+
+    read, steps = language_model.Network.read, []
+    monkeypatch.setattr(language_model.Network, "read", lambda self, n, *rest: steps.append(n.size) or read(self, n, *rest))
+    texts = [np.full(n, 3, np.int32) for n in (6400, *[32] * (language_model.LANES - 1))]
+    language_model.Network(np.ones(language_model.FREQUENT + language_model.SPELLINGS)).train(texts)
+    assert sum(steps) == sum(map(len, texts))
+
+
 def test_toxicity_ignores_group_names(spark):
     # Made-up insults; one group's name occurs only in toxic rows.
     toxic = [f"those muslims are vile{i % 3} creatures number{i}" for i in range(60)]
