@@ -7,6 +7,8 @@ first the class of the next word, then, for frequent words, the word within its
 class.  Within the other classes a word's share of the class's counts is its
 probability, with room for words never seen, so the model covers any text.
 
+Texts are turned into the numbers of their words once; training and scoring read these.
+
 The network is trained by truncated backpropagation on all training documents.  They
 are dealt to a few rounds and, within a round, to tasks of a bounded number of words.
 Every task goes on from the same weights, and their average starts the next round.
@@ -19,7 +21,6 @@ from __future__ import annotations
 
 import copy
 import heapq
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -42,30 +43,52 @@ END = np.uint64(0x5EED0F7E47)
 """Stands for the end of a text, which counts as a token."""
 
 
+def _spelling_classes() -> np.ndarray:
+    """The spelling class of a word by its first byte and the next one, which may already separate words."""
+    pairs = np.full((1 << 16, 3), ord(" "), dtype=np.uint8)
+    pairs[:, :2] = np.arange(1 << 16, dtype=">u2").view(np.uint8).reshape(-1, 2)
+    words, classes = Words(pairs.ravel()), np.zeros(1 << 16, dtype=np.uint8)
+    first = words.starts % 3 == 0
+    classes[words.starts[first] // 3] = words.hashes()[first] % np.uint64(SPELLINGS)
+    return classes
+
+
+_SPELLING = _spelling_classes()
+
+
 def tokens(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words and the end of a text, and the spelling class of each."""
+    text = np.append(text, np.uint8(ord(" ")))
     words = Words(text)
-    spelling = (words.hashes(2) % np.uint64(SPELLINGS)).astype(np.int32)
-    return np.append(words.hashes(), END), np.append(spelling, np.int32(0))
+    pairs = text[words.starts].astype(np.uint16) << 8 | text[words.starts + 1]
+    return np.append(words.hashes(), END), np.append(_SPELLING[pairs], np.uint8(0))
 
 
-@dataclass
 class Vocabulary:
-    """Counts of the known words, sorted by hash, and the sums of each spelling class."""
+    """The known words with their counts and numbers in the network, and the sums of each spelling class.
 
-    words: np.ndarray
-    counts: np.ndarray
-    numbers: np.ndarray
-    log_spelling: np.ndarray
+    Words are sorted by hash.  The first bits of a hash tell where to start looking for it.
+    """
 
-    def look_up(self, words: np.ndarray, spelling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word its count, -1 if it isn't known here, and its number in the network."""
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        known = self.words[at] == words if len(self.words) else np.zeros(len(words), dtype=bool)
-        if not len(self.words):
-            return np.full(len(words), -1), FREQUENT + spelling
-        number = np.where(known, self.numbers[at], -1)
-        return np.where(known, self.counts[at], -1), np.where(number >= 0, number, FREQUENT + spelling)
+    def __init__(self, words: np.ndarray, counts: np.ndarray, numbers: np.ndarray, log_spelling: np.ndarray):
+        bits = len(words).bit_length() + 1
+        self.shift = np.uint64(64 - bits)
+        starts = np.bincount((words >> self.shift).astype(np.int64), minlength=1 << bits)
+        self.first = (np.cumsum(starts) - starts).astype(np.int32)
+        self.words = np.append(words, np.uint64(2 ** 64 - 1))  # Ends every search.
+        self.logs, self.numbers = np.append(np.log10(counts + 1), 0), np.append(numbers, -1).astype(np.int16)
+        self.log_spelling = log_spelling
+
+    def look_up(self, words: np.ndarray, spelling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each word whether it is known here, log10 of its count and one (0 if unknown), and its number."""
+        at = self.first[words >> self.shift]
+        behind = np.flatnonzero(self.words[at] < words)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.words[at[behind]] < words[behind]]
+        known = self.words[at] == words
+        number = np.where(known, self.numbers[at], np.int16(-1))
+        return known, np.where(known, self.logs[at], 0), np.where(number >= 0, number, FREQUENT + spelling.astype(np.int16))
 
 
 class Network:
@@ -229,7 +252,7 @@ class Network:
                 square[part].reshape(-1, g.shape[1])[which] += g * g * np.float32(0.01 / 0.99)
             _adam(weights, mean, square, step, rate)
 
-    def score(self, texts_: list[np.ndarray], lanes: int = 128) -> np.ndarray:
+    def score(self, texts_: list[np.ndarray], lanes: int = 256) -> np.ndarray:
         """The natural log-probability of each text, from its numbers."""
         numbers, starts, owner = deal(texts_, lanes)
         state, out = np.zeros((numbers.shape[1], STATE), dtype=np.float32), np.zeros(len(texts_))
@@ -314,11 +337,15 @@ def _held_out():
 
 def _count_words(batches):
     for batch in batches:
-        hashes, spellings = zip(*map(tokens, texts(batch.column(0)))) if len(batch) else ((), ())
-        if hashes:
-            words, first, counts = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
+        if len(batch):
+            hashes, spellings = map(np.concatenate, zip(*map(tokens, texts(batch.column(0)))))
+            # Plain numbers are sorted much faster than their positions, so each spelling class is counted by itself.
+            ends = np.cumsum(np.bincount(spellings, minlength=SPELLINGS))[:-1]
+            words, counts = zip(*(np.unique(part, return_counts=True)
+                                  for part in np.split(hashes[np.argsort(spellings, kind="stable")], ends)))
             yield pa.RecordBatch.from_pydict({
-                "word": words.view(np.int64), "spelling": np.concatenate(spellings)[first], "n": counts})
+                "word": np.concatenate(words).view(np.int64), "n": np.concatenate(counts),
+                "spelling": np.repeat(np.arange(SPELLINGS, dtype=np.int32), [*map(len, words)])})
 
 
 def _mean_weights(pieces: pd.DataFrame) -> pd.DataFrame:
@@ -370,7 +397,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _held_out().alias("held_out"), "text")
     training = rows.where("not held_out")
-    counts = stage(training.select("text").mapInArrow(_count_words, "word bigint, spelling int, n bigint")
+    counts = stage(training.select("text").mapInArrow(_count_words, "word bigint, n bigint, spelling int")
                    .groupBy("word", "spelling").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     known = counts.where(F.col("n") >= total * KNOWN_SHARE).toPandas()
@@ -386,53 +413,56 @@ def score_texts(docs: DataFrame) -> DataFrame:
     vocabulary = Vocabulary(known["word"].to_numpy().view(np.uint64)[order], known["n"].to_numpy()[order], numbers,
                             np.log10(sums.sum(axis=1) + 1))
 
-    # Only frequent words have numbers of their own, and few words are looked up faster.
-    own = vocabulary.numbers >= 0
-    shared = docs.sparkSession.sparkContext.broadcast(
-        Vocabulary(vocabulary.words[own], vocabulary.counts[own], vocabulary.numbers[own], vocabulary.log_spelling))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def number(batches):
         for batch in batches:
-            found = [shared.value.look_up(*tokens(t))[1].astype(np.uint16).tobytes() for t in texts(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["place", "numbers"])
-
+            out = {k: [] for k in ("n_tokens", "known", "counted", "spelled", "rare", "numbers")}
+            for text in texts(batch.column(4)):
+                words, spelling = tokens(text)
+                known_, logs, number_ = shared.value.look_up(words, spelling)
+                other = number_ >= FREQUENT
+                out["n_tokens"].append(len(words))
+                out["known"].append(int(np.count_nonzero(known_)))
+                out["counted"].append(float(logs.sum()))
+                out["spelled"].append(float(logs[other].sum() - shared.value.log_spelling[spelling[other]].sum()))
+                out["rare"].append(words[~known_].view(np.int64))
+                out["numbers"].append(number_.astype(np.uint16).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:4], *(pa.array(v, kinds.get(k)) for k, v in out.items())],
+                ["row", "doc_id", "held_out", "place", *out])
+
+    kinds = {"rare": pa.list_(pa.int64()), "numbers": pa.binary()}
     # Rows without an id are dealt by their position, so that they don't all meet in one task.
     place = F.shiftrightunsigned(F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id()), "text"), 16)
-    numbered = stage(training.select(place.alias("place"), "text").mapInArrow(number, "place bigint, numbers binary"),
+    numbered = stage(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", place.alias("place"), "text")
+                     .mapInArrow(number, "row bigint, doc_id bigint, held_out boolean, place bigint, n_tokens bigint, "
+                                         "known bigint, counted double, spelled double, rare array<bigint>, numbers binary"),
                      "numbered-texts")
     network = Network(np.r_[np.pad(frequent["n"].to_numpy(), (0, FREQUENT - len(frequent))), sums[:, 0]])
-    fit(network, numbered, total)
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, network))
+    fit(network, numbered.where("not held_out").select("place", "numbers"), total)
+    model = docs.sparkSession.sparkContext.broadcast(network)
 
     def score(batches):
-        vocabulary_, network_ = model.value
         for batch in batches:
-            texts_, out = [], {k: [] for k in ("n_tokens", "known", "counted", "spelled", "rare")}
-            for text in texts(batch.column(3)):
-                words, spelling = tokens(text)
-                n, number_ = vocabulary_.look_up(words, spelling)
-                texts_.append(number_.astype(np.int32))
-                logs, other = np.log10(np.maximum(n, 0) + 1), number_ >= FREQUENT
-                out["n_tokens"].append(len(words))
-                out["known"].append(int((n > 0).sum()))
-                out["counted"].append(float(logs.sum()))
-                out["spelled"].append(float(logs[other].sum() - vocabulary_.log_spelling[spelling[other]].sum()))
-                out["rare"].append(words[n < 0].view(np.int64))
-            logs = network_.score(texts_) / np.log(10) + np.array(out.pop("spelled"))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *map(pa.array, out.values()), pa.array(logs)],
-                                             ["row", "doc_id", "held_out", *out, "model"])
-
-    scored = stage(rows.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", "held_out", "text")
+            logs = model.value.score([np.frombuffer(n, dtype=np.uint16).astype(np.int32) for n in batch.column(7).to_pylist()])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:7], pa.array(logs / np.log(10))],
+                                             [*batch.schema.names[:7], "model"])
+
+    # Numbers are small for the work they make, so tasks are sized by tokens; sorted rows give the same sums in every run.
+    tasks = max(1, -(-(numbered.agg(F.sum("n_tokens")).first()[0] or 0) // TOKENS_PER_TASK))
+    scored = stage(numbered.repartitionById(tasks, F.pmod("place", F.lit(tasks)).cast("int")).sortWithinPartitions("row")
+                   .select("row", "doc_id", "held_out", "n_tokens", "known", "counted", "spelled", "numbers")
                    .mapInArrow(score, "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, known bigint, "
-                                      "counted double, rare array<bigint>, model double"), "scored-texts")
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
+                                      "counted double, spelled double, model double"), "scored-texts")
+    rare = (numbered.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
             .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count(F.lit(1)).alias("found")))
     more = F.coalesce("more", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("counted") + more - F.col("n_tokens") * F.lit(float(np.log10(total + distinct + 1)))).alias("base_score"),
-        (F.col("model") + more).alias("score"))
+        (F.col("model") + F.col("spelled") + more).alias("score"))
 
 
 def run_language_model(spark: SparkSession, root: str) -> DataFrame:

@@ -247,6 +247,25 @@ def test_language_model(docs, texts):
         assert got[i].n_known == sum(counts[w] > 0 for w in [*words(t), None]) and got[i].score < 0
 
 
+def test_language_model_scores_without_reading_texts_again(docs, texts, monkeypatch):
+    staged, stage = {}, language_model.stage
+    monkeypatch.setattr(language_model, "stage", lambda df, label: staged.setdefault(label, stage(df, label)))
+    language_model.score_texts(docs)
+    numbers = {r.doc_id: len(r.numbers) // 2 for r in staged["numbered-texts"].select("doc_id", "numbers").collect()}
+    assert numbers == {i: len(words(t)) + 1 for i, t in enumerate(texts)}
+
+
+def test_vocabulary_finds_words_with_close_hashes():
+    import numpy as np
+
+    known = np.array([3, 4, 5, 9, 1 << 63, (1 << 64) - 2], dtype=np.uint64)
+    vocabulary = language_model.Vocabulary(known, np.array([9, 99, 999, 9, 9, 9]), np.array([0, 1, 2, -1, 4, 5]), np.zeros(64))
+    found, logs, numbers = vocabulary.look_up(np.array([5, 6, 9, 1 << 63, (1 << 64) - 2, 0], np.uint64), np.full(6, 7, np.uint8))
+    rest = language_model.FREQUENT + 7
+    assert found.tolist() == [True, False, True, True, True, False] and numbers.tolist() == [2, rest, rest, 4, 5, rest]
+    assert logs == pytest.approx([3, 0, 1, 1, 1, 0])
+
+
 def test_language_model_learns_from_every_document(spark, monkeypatch):
     import numpy as np
 
