stream_dedupe_order_lines: look up copies by hash among recent lines

Symptom: Each micro-batch read all lines ever emitted, and shuffled its own lines three more times to find their copies.
Evidence: Parquet files aren't skipped by timestamps without time zone, so the 30-day filter saved no reading; the distinct lines were computed once to count them and again for the join, on eleven text columns.
Fix: Emitted lines are stored with their landing day, by which old files are skipped, and copies are looked up by a hash of the line; the final grouping still compares all columns.
Effect: at 1 GB of input CPU 2433 -> 2005 s, shuffle 13.48 -> 7.53 GB, spill 0.00 -> 0.00 GB, read 12.47 -> 10.83 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 12139 -> 9378 s, shuffle 93.40 -> 57.19 GB, spill 0.00 -> 0.00 GB, read 141.06 -> 67.69 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2701 -> 2083 s, shuffle 13.41 -> 7.53 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 10.57 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -19,8 +19,7 @@ DataFrame there, reduced to one row per key before it meets what earlier ones ha
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -316,16 +315,16 @@ def line_dedupe_batch(out: str, window_days: int = DEDUPE_WINDOW_DAYS):
         firsts = first_by(scan_landed_lines(batch), [*TEXT_COLUMNS, "loaded_at"], ["source_file", "source_line"],
                           ["source_file", "source_line"]).persist()
         since = firsts.agg(F.min("loaded_at") - F.expr(f"INTERVAL '{int(window_days)}' DAY")).first()[0]
-        emitted = (_emitted_lines(spark, out).where(F.col("batch_id") < F.lit(batch_id))
-                   .where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")))
-        keys = broadcast_if_small(firsts.select(*[F.col(c).alias(f"_{c}") for c in TEXT_COLUMNS]).distinct())
-        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TEXT_COLUMNS])
-        known = emitted.join(keys, same, "left_semi").groupBy(*TEXT_COLUMNS).agg(F.max("loaded_at").alias("last"))
+        # Equal lines have equal hashes.  Others that share one are told apart by the grouping below.
+        line_hash = F.xxhash64(*TEXT_COLUMNS).alias("_hash")
+        hashes = broadcast_if_small(firsts.select(line_hash))
+        known = (_emitted_since(spark, out, batch_id, since).select("*", line_hash).join(hashes, "_hash", "left_semi")
+                 .select(*TEXT_COLUMNS, F.col("loaded_at").alias("last")))
         rows = firsts.select(*TEXT_COLUMNS, F.struct("loaded_at", "source_file", "source_line").alias("position"))
         kept = (rows.unionByName(known, allowMissingColumns=True).groupBy(*TEXT_COLUMNS)
                 .agg(F.max("last").alias("last"), F.collect_list("position").alias("positions"))
                 .select(*TEXT_COLUMNS, F.explode(keep).alias("p"))
-                .select(*TEXT_COLUMNS, "p.source_file", "p.source_line", "p.loaded_at"))
+                .select(*TEXT_COLUMNS, "p.source_file", "p.source_line", "p.loaded_at", F.to_date("p.loaded_at").alias("landed_day")))
         kept.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
         firsts.unpersist()
 
@@ -333,12 +332,24 @@ def line_dedupe_batch(out: str, window_days: int = DEDUPE_WINDOW_DAYS):
 
 
 def _emitted_lines(spark: SparkSession, out: str) -> DataFrame:
-    schema = schemas.struct_type(schemas.LANDED_LINES + ", batch_id bigint")
+    schema = schemas.struct_type(schemas.LANDED_LINES + ", landed_day date, batch_id bigint")
     if not path_exists(spark, out):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(out)
 
 
+def _emitted_since(spark: SparkSession, out: str, batch_id: int, since: datetime | None) -> DataFrame:
+    """The lines that micro-batches before ``batch_id`` have emitted and that landed at ``since`` or later.
+
+    Parquet files are skipped by their days, but not by timestamps without time zone, so lines are
+    stored with their landing day.  Files written without that column are read whole.
+    """
+    start = F.lit(since).cast("timestamp_ntz")
+    return (_emitted_lines(spark, out).where(F.col("batch_id") < F.lit(batch_id))
+            .where(F.col("landed_day").isNull() | (F.col("landed_day") >= F.to_date(start)))
+            .where(F.col("loaded_at") >= start))
+
+
 def deduped_lines(spark: SparkSession, out: str) -> DataFrame:
     """The lines emitted so far by ``start_line_dedupe``."""
     return _emitted_lines(spark, out).select(*LINE_COLUMNS)

@@ -108,6 +108,32 @@ def test_lines_without_copy_are_kept_however_their_files_arrive(spark, tmp_path)
     assert got == [("O-0", 2), ("O-1", 2), ("O-2", 2), ("O-3", 2), ("O-9", 2)]
 
 
+def test_copies_are_looked_up_among_recent_lines(spark, tmp_path):
+    t, out = dt.datetime(2021, 1, 10), str(tmp_path / "out")
+    step = ingest.line_dedupe_batch(out)
+    days = [0, 100, 120]
+    for n, day in enumerate(days):
+        landed = [line(f"O-{i}", "2020-12-30", "10", "East", f"f{n}.csv", i, t + dt.timedelta(days=day)) for i in range(5 - n)]
+        # Made-up lines without a value, each in another column, are no copies of each other.
+        landed.append({**landed[0], "region": "X", ("category", "sub_category", "quantity")[n]: None})
+        stage(str(tmp_path / f"landing-{n}"), [landed])
+        step(spark.read.parquet(str(tmp_path / f"landing-{n}")), n)
+    assert [ingest.deduped_lines(spark, out).where(f"source_file = 'f{n}.csv'").count() for n in range(3)] == [6, 5, 1]
+    recent = ingest._emitted_since(spark, out, 2, t + dt.timedelta(days=90))
+    assert recent.count() == 5
+    plan = recent._jdf.queryExecution().executedPlan()
+    plan.executeCollect()
+    assert plan.collectLeaves().head().metrics().apply("numOutputRows").value() == 5
+
+
+def test_copies_of_lines_stored_without_their_day_are_dropped(spark, tmp_path):
+    t, out = dt.datetime(2021, 1, 10), str(tmp_path / "out")
+    stage(f"{out}/batch_id=0", [[line("O-1", "2020-12-30", "10", None, "a.csv", 2, t)]])
+    stage(str(tmp_path / "landing"), [[line(f"O-{n}", "2020-12-30", "10", None, "b.csv", n, t + dt.timedelta(days=1)) for n in (1, 2)]])
+    ingest.line_dedupe_batch(out)(spark.read.parquet(str(tmp_path / "landing")), 1)
+    assert sorted((r.order_id, r.source_file) for r in ingest.deduped_lines(spark, out).collect()) == [("O-1", "a.csv"), ("O-2", "b.csv")]
+
+
 def test_one_arrival_may_span_micro_batches(spark, tmp_path):
     t = dt.datetime(2021, 2, 1)
     arrivals = [[line("O-1", "2021-01-30", "10", "East", "a.csv", 2, t)],
